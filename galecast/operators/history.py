@@ -400,3 +400,60 @@ def approx_damage_quantiles_by_type(shards: DataFrame, accuracy: int = 10_000) -
 
 def strip_event_type(c="event_type"):
     return strip_ws(c)
+
+
+def _affected(events: DataFrame) -> DataFrame:
+    return events.where(F.col("cz_fips_code").isNotNull()).select(
+        F.col("cz_fips_code").alias("county_fips"), F.col("cz_name").alias("county_name"), "state"
+    ).distinct()
+
+
+def build_history_store(spark, store_root: str, events: DataFrame,
+                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Start a history store: raw events split by ``shard_year`` plus the history table."""
+    from galecast.sources.tables import VersionedTable
+
+    events.write.mode("overwrite").partitionBy("shard_year").parquet(f"{store_root}/events")
+    raw = spark.read.parquet(f"{store_root}/events")
+    return VersionedTable(spark, f"{store_root}/history").write(
+        historical_risk_master(raw.where(F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR)), as_of),
+        0)
+
+
+def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Fold one delivered yearly shard into the stored history, replacing any earlier delivery.
+
+    Only counties with rows in the old or the new delivery are recomputed
+    (from the stored raw events, so late rows that fall into earlier months
+    also refresh the trend columns of later months); every other county keeps
+    its stored rows. Applying the same shard again yields the same table.
+    """
+    from galecast.session import ensure_checkpoint_dir
+    from galecast.sources.tables import VersionedTable
+
+    ensure_checkpoint_dir(spark)
+    events_dir = f"{store_root}/events"
+    table = VersionedTable(spark, f"{store_root}/history")
+    stored = table.read()
+    shard = shard.where(F.col("shard_year") == shard_year)
+    raw = spark.read.schema(shard.schema).parquet(events_dir)
+    old_rows = raw.where(F.col("shard_year") == shard_year)
+    # The affected counties are fixed before the old delivery is replaced.
+    affected = _affected(old_rows).unionByName(_affected(shard)).distinct().checkpoint()
+    (shard.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard_year").parquet(events_dir))
+    raw = spark.read.schema(shard.schema).parquet(events_dir).where(
+        F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR))
+    keys = affected.select(F.col("county_fips").alias("cz_fips_code"),
+                           F.col("county_name").alias("cz_name"), "state")
+    fresh = historical_risk_master(raw.join(keys, ["cz_fips_code", "cz_name", "state"], "left_semi"), as_of)
+    kept = stored.join(affected, KEY, "left_anti")
+    return table.write(kept.unionByName(fresh.select(*stored.columns)))
+
+
+APPEND_COLUMNS = [
+    "county_fips", "county_name", "state", "state_fips_code", "year_month", "event_type",
+    "event_count", "total_damage", "rolling_3yr_avg_damage", "previous_year_damage",
+    "cumulative_historical_damage",
+]

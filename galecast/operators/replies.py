@@ -134,15 +134,19 @@ def upsert_latest_outputs(spark: SparkSession, root: str, batch: DataFrame,
     """
     log = AppendLog(spark, f"{root}/replies")
     table = VersionedTable(spark, f"{root}/latest")
-    current_log = log.read(batch.schema)
+    if batch_id is None:
+        done = log.batches()
+        batch_id = (done[-1] + 1) if done else 0
+    # A replayed batch is compared only with the batches before it, so it rewrites itself.
+    current_log = log.read(batch.schema, before=batch_id)
     new = batch.dropDuplicates(["reply_id"])
     if current_log is not None:
         new = new.join(current_log.select("reply_id"), "reply_id", "left_anti")
     written = log.append(new, batch_id)
-    all_replies = log.read(batch.schema)
-    touched = spark.read.parquet(log._dir(written)).select(*KEY, "task").distinct()
+    all_replies = log.read(batch.schema, before=written + 1)
+    touched = spark.read.schema(batch.schema).parquet(log._dir(written)).select(*KEY, "task").distinct()
     fresh = latest_model_outputs(reply_texts(all_replies.join(touched, [*KEY, "task"], "left_semi")))
-    previous = table.read()
+    previous = table.read(before=written)
     if previous is not None:
         kept = previous.join(touched, [*KEY, "task"], "left_anti")
         fresh = kept.unionByName(fresh)

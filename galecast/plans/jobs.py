@@ -313,3 +313,86 @@ def batch_document_generation(spark, root, backend=None):
 def batch_document_embedding(spark, root, backend=None):
     return inference.batch_document_embedding(
         Tables(spark, root).documents(), backend or inference.HashingEmbeddingBackend())
+
+
+# Stateful and streaming jobs; they write under the session's checkpoint folder ----
+
+def _scratch(spark, name):
+    from galecast.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def append_storm_shard(spark, root, shard_year: int = 2025):
+    """Store the history without ``shard_year``, then fold that shard in."""
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, root)
+    store = _scratch(spark, "history-store")
+    events = t.storm_events()
+    history.build_history_store(spark, store, events.where(F.col("shard_year") != shard_year))
+    out = history.append_storm_shard(spark, store, events.where(F.col("shard_year") == shard_year),
+                                     shard_year)
+    return out.select(*history.APPEND_COLUMNS)
+
+
+def nightly_risk_refresh(spark, root, use_replies: bool = False):
+    from galecast.plans.nightly import nightly_risk_refresh as refresh
+
+    return refresh(spark, root, _scratch(spark, "nightly"), use_replies=use_replies)
+
+
+def latest_model_outputs_table(spark, root):
+    """The latest-output table built by upserting all stored replies into a keyed table."""
+    return replies.upsert_latest_outputs(spark, _scratch(spark, "latest-outputs"),
+                                         Tables(spark, root).model_replies())
+
+
+def _report_stream(spark, root, max_files=None):
+    from galecast.streaming.reports import report_stream
+
+    t = Tables(spark, root)
+    return report_stream(spark, t.path("hail_reports"), t.path("tornado_reports"),
+                         t.path("wind_reports"), max_files)
+
+
+def stream_standardized_reports(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-reports")
+    return s.stream_standardized_reports(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
+def stream_county_activity_upsert(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-activity")
+    return s.stream_county_activity_upsert(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
+def stream_daily_grid_density(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-grid")
+    return s.stream_daily_grid_density(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
+def stream_county_activity_30d(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-30d")
+    return s.stream_county_activity_30d(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
+def stream_storm_system_sessions(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-sessions")
+    return s.stream_storm_system_sessions(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
+def stream_model_reply_upsert(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-replies")
+    return s.stream_model_reply_upsert(spark, Tables(spark, root).path("model_replies"),
+                                       f"{d}/table", f"{d}/checkpoint")

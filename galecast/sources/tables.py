@@ -59,8 +59,13 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
+    def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
+        """The newest committed version, or a given one, or the newest below ``before``."""
+        if version is not None:
+            v = version
+        else:
+            older = [x for x in self.versions() if before is None or x < before]
+            v = older[-1] if older else None
         if v is None:
             return None
         return self.spark.read.parquet(self._dir(v))
@@ -94,8 +99,9 @@ class AppendLog:
                     out.append(b)
         return sorted(out)
 
-    def read(self, schema=None) -> DataFrame | None:
-        paths = [self._dir(b) for b in self.batches()]
+    def read(self, schema=None, before: int | None = None) -> DataFrame | None:
+        """Rows of the committed batches (only those numbered below ``before`` if given)."""
+        paths = [self._dir(b) for b in self.batches() if before is None or b < before]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -107,3 +113,20 @@ class AppendLog:
             batch = (b[-1] + 1) if b else 0
         df.write.mode("overwrite").parquet(self._dir(batch))
         return batch
+
+
+def publish(spark: SparkSession, df: DataFrame, final_dir: str, staging_root: str) -> DataFrame:
+    """Write ``df`` to a private staging folder, then rename it to ``final_dir``.
+
+    Readers see either no table or the whole table: the rename happens only
+    after Spark committed every task. Returns the published table re-read.
+    """
+    import uuid
+
+    fs, final, jvm = _fs(spark, final_dir)
+    staging = f"{staging_root.rstrip('/')}/{final.getName()}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs.mkdirs(final.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
+        raise RuntimeError(f"could not publish {final_dir}")
+    return spark.read.parquet(final_dir)
