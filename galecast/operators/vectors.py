@@ -76,8 +76,19 @@ def complete_embeddings(vectors: DataFrame, prep: DataFrame, dim: int = EMBEDDIN
         "risk_summary", "preliminary_risk_classification", "total_historical_damage")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialise a county-sized table once in the shared checkpoint folder.
+
+    The search reads its base three times (queries, candidates, returned
+    fields); storing it keeps the upstream profile from being rebuilt each time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _ranked_search(requests: DataFrame, base: DataFrame, vec: str, k: int = 10) -> DataFrame:
     """Per request: first ``k`` base counties by rounded cosine distance then triple; self dropped after."""
+    base = _stored(base)
     b = base.select(*[F.col(a).alias(b) for a, b in zip(KEY, B_KEY)], F.col(vec).alias("_bv"),
                     F.size(vec).alias("_dim"))
     qv = base.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)], F.col(vec).alias("_qv"),
@@ -136,7 +147,7 @@ def _sides(base: DataFrame, vec: str):
 
 def all_pairs_similar_counties(complete: DataFrame, k: int = 10) -> DataFrame:
     """Exact ten nearest other counties for every valid county."""
-    q, b = _sides(valid_base(complete), "risk_embedding_vector")
+    q, b = _sides(_stored(valid_base(complete)), "risk_embedding_vector")
     cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim"],
                         exclude=list(zip(Q_KEY, B_KEY)))
     return _pairs_output(cand, k)
@@ -153,7 +164,7 @@ def approx_similar_counties(complete: DataFrame, k: int = 10, tables: int = 8,
     exact cosines.
     """
     base = valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v"))
-    hashed = lsh_buckets(base, "v", tables, bits, seed)
+    hashed = _stored(lsh_buckets(base, "v", tables, bits, seed))
     q = hashed.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)], F.col("v").alias("_qv"),
                       F.size("v").alias("_dim"), "lsh_table", "lsh_bucket")
     b = hashed.select(*[F.col(a).alias(b) for a, b in zip(KEY, B_KEY)], F.col("v").alias("_bv"),
@@ -195,8 +206,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, label_cols: list[st
 
 def similarity_groups(complete: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Families of counties linked by chains of risk-vector cosine >= ``threshold``."""
-    base = valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v"),
-                                       F.size("risk_embedding_vector").alias("_dim"))
+    base = _stored(valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v"),
+                                               F.size("risk_embedding_vector").alias("_dim")))
     links = similarity_links(base, KEY, "v", threshold, pkey=["_dim"])
     edges = links.select(F.struct(*[F.col(f"src_{c}").alias(c) for c in KEY]).alias("src"),
                          F.struct(*[F.col(f"dst_{c}").alias(c) for c in KEY]).alias("dst"))
