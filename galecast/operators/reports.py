@@ -123,6 +123,9 @@ def event_reports_master(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
         F.col("timestamp").asc_nulls_first(), F.col("report_type").asc_nulls_first(),
         F.col("location").asc_nulls_first(), F.col("latitude").asc_nulls_first(),
         F.col("longitude").asc_nulls_first(), F.col("comments").asc_nulls_first(),
+        # Remaining columns only make repeated-time ties deterministic.
+        F.col("county").asc_nulls_first(), F.col("severity_measure").asc_nulls_first(),
+        F.col("report_hour_utc").asc_nulls_first(), F.col("report_point").asc_nulls_first(),
     )
     density = Window.partitionBy("state", "report_date", cell("latitude"), cell("longitude"))
     out = reports.withColumns({

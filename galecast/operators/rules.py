@@ -69,7 +69,7 @@ def risk_score():
         + F.when(activity > 10, 5).otherwise(0)
         - F.when(activity == 0, 5).otherwise(0)
     )
-    return F.least(score, F.lit(100)).cast("long")
+    return F.when(score.isNotNull(), F.least(score, F.lit(100))).cast("long")
 
 
 def risk_tier(score="risk_score"):
@@ -79,7 +79,7 @@ def risk_tier(score="risk_score"):
 
 def confidence_level():
     gap = F.abs(_lookup(damage_band(), BAND_RANK) - _lookup(frequency_band(), BAND_RANK))
-    return F.when(gap == 0, 0.9).when(gap == 1, 0.7).otherwise(0.5)
+    return F.when(gap == 0, 0.9).when(gap == 1, 0.7).when(gap.isNotNull(), 0.5)
 
 
 def primary_hazard():

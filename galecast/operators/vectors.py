@@ -153,17 +153,27 @@ def all_pairs_similar_counties(complete: DataFrame, k: int = 10) -> DataFrame:
     return _pairs_output(cand, k)
 
 
-def approx_similar_counties(complete: DataFrame, k: int = 10, tables: int = 8,
-                            bits: int = 4, seed: int = 7) -> DataFrame:
+def approx_similar_counties(complete: DataFrame, k: int = 10, tables: int = 16,
+                            bits: int | None = None, seed: int = 7,
+                            bucket_target: int = 4096) -> DataFrame:
     """Approximate ten nearest counties: exact scoring only inside shared LSH buckets.
 
     Each of ``tables`` random-hyperplane hashes splits the counties into
     2**``bits`` buckets; a county is compared only with counties that share a
     bucket in some table, which cuts the work by about 2**``bits`` / ``tables``
-    while near neighbours almost always collide at least once. Scores are
-    exact cosines.
+    while near neighbours almost always collide at least once. By default
+    ``bits`` grows with the county count so buckets hold about
+    ``bucket_target`` counties; below that size the search is exact (one
+    table, one bucket). Scores are always exact cosines.
     """
-    base = valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v"))
+    import math
+
+    base = _stored(valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v")))
+    if bits is None:
+        n = base.count()
+        bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_target))))
+    if bits == 0:
+        tables = 1
     hashed = _stored(lsh_buckets(base, "v", tables, bits, seed))
     q = hashed.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)], F.col("v").alias("_qv"),
                       F.size("v").alias("_dim"), "lsh_table", "lsh_bucket")
