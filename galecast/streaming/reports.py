@@ -10,21 +10,18 @@ adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galecast.functions.columns import cell, utc_date
 from galecast.operators.replies import upsert_latest_outputs
-from galecast.operators.reports import load_report_feeds
+from galecast.operators.reports import load_report_feeds, storm_system_chains
 from galecast.sources import schemas
 from galecast.sources.tables import VersionedTable
 
 # How late a report may arrive (in event time) and still be counted by the windowed jobs.
 DEFAULT_LATENESS = "14 days"
 
-# Storm-system gap: reports join a chain while fewer than 7 whole hours separate them.
-# A session absorbs a report exactly one gap after the last, hence one microsecond less.
-CHAIN_SESSION_GAP = "6 hours 59 minutes 59 seconds 999999 microseconds"
 
 
 def stream_source(spark: SparkSession, schema, path: str,
@@ -167,91 +164,48 @@ def stream_county_activity_30d(stream: DataFrame, table_root: str, checkpoint: s
 CHAIN_GAP_MICROS = 7 * 3_600_000_000
 
 
-def _merge_chains(chains: list[list]) -> list[list]:
-    """Merge [start, end, reports, severe] intervals whose gap is under seven hours."""
-    chains = sorted(chains, key=lambda c: (c[0], c[1]))
-    out: list[list] = []
-    for c in chains:
-        if out and c[0] - out[-1][1] < CHAIN_GAP_MICROS:
-            last = out[-1]
-            last[1] = max(last[1], c[1])
-            last[2] += c[2]
-            last[3] += c[3]
-        else:
-            out.append(list(c))
-    return out
-
-
-def stream_storm_system_sessions(stream: DataFrame, table_root: str, checkpoint: str,
-                                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Storm-system chains per state and day, merged when a late report bridges two of them.
-
-    State per (state, report date) is the day's list of chains, not its
-    reports: a batch's reports are added as one-report chains and
-    overlapping-by-gap chains are merged, which equals chaining all reports
-    again. A group's state is dropped once the watermark passes the end of
-    its day plus the allowed lateness. Each batch replaces the stored chains
-    of the groups it touched.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from pyspark.sql.types import (ArrayType, DateType, LongType, StringType, StructField,
-                                   StructType, TimestampType)
+def merge_chains(chains: DataFrame) -> DataFrame:
+    """Merge chains of one state and day that lie less than seven hours apart.
 
+    Chains are intervals, so merging the stored chains with a batch's new
+    chains gives the chains of all reports together; a late report that
+    bridges two chains joins them here.
+    """
+    w = Window.partitionBy("state", "report_date").orderBy("chain_start", "chain_end")
+    prev_end = F.max("chain_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("chain_start") - F.unix_micros(prev_end)
+    marked = chains.withColumn("_new", F.when(prev_end.isNull() | (gap >= CHAIN_GAP_MICROS), 1).otherwise(0))
+    grouped = marked.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return grouped.groupBy("state", "report_date", "_g").agg(
+        F.min("chain_start").alias("chain_start"), F.max("chain_end").alias("chain_end"),
+        F.sum("reports").cast("long").alias("reports"), F.sum("severe").cast("long").alias("severe"),
+    ).drop("_g")
+
+
+def stream_storm_system_sessions(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Storm-system chains per state and day, kept current as reports arrive.
+
+    Each micro-batch is chained on its own, then merged with the stored
+    chains of the (state, day) groups it touches; untouched groups keep their
+    rows. No lateness bound applies: a report arriving weeks late still lands
+    in, or bridges, the right chains.
+    """
     spark = stream.sparkSession
-    keys = ["state", "report_date"]
-    out_schema = StructType([
-        StructField("state", StringType()), StructField("report_date", DateType()),
-        StructField("chain_start", TimestampType()), StructField("chain_end", TimestampType()),
-        StructField("reports", LongType()), StructField("severe", LongType())])
-    state_schema = StructType([StructField("chains", ArrayType(ArrayType(LongType())))])
-    lateness_ms = _interval_millis(spark, lateness)
-
-    import pandas as pd
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chains = [list(c) for c in state.get[0]] if state.exists else []
-        for pdf in batches:
-            micros = pdf["_us"].tolist()
-            sev = pdf["_severe"].tolist()
-            chains.extend([m, m, 1, int(s)] for m, s in zip(micros, sev))
-        chains = _merge_chains(chains)
-        state.update((chains,))
-        day = key[1]
-        day_end_ms = int(pd.Timestamp(day).tz_localize("UTC").value // 1_000_000) + 86_400_000
-        state.setTimeoutTimestamp(day_end_ms + lateness_ms)
-        yield pd.DataFrame({
-            "state": [key[0]] * len(chains), "report_date": [day] * len(chains),
-            "chain_start": pd.to_datetime([c[0] for c in chains], unit="us", utc=True),
-            "chain_end": pd.to_datetime([c[1] for c in chains], unit="us", utc=True),
-            "reports": [c[2] for c in chains], "severe": [c[3] for c in chains]})
-
-    prepared = (stream.where(F.col("state").isNotNull()).withWatermark("timestamp", lateness)
-                .select("state", "report_date", "timestamp", F.unix_micros("timestamp").alias("_us"),
-                        (F.col("severity_category") == "SEVERE").cast("int").alias("_severe")))
-    chains = prepared.groupBy(*keys).applyInPandasWithState(
-        update, out_schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout)
-    w = chains.writeStream.outputMode("update").foreachBatch(
-        _keyed_upsert(spark, table_root, keys, _replace_groups(keys)))
-    _run(w, checkpoint)
-    return VersionedTable(spark, table_root).read().select(*out_schema.fieldNames())
-
+    cols = ["state", "report_date", "chain_start", "chain_end", "reports", "severe"]
 
-def _interval_millis(spark: SparkSession, interval: str) -> int:
-    row = spark.sql(f"select unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {interval!r}) as ms").first()
-    return int(row["ms"])
-
-
-def _replace_groups(keys: list[str]):
-    """Merge that swaps in every row of the groups a batch produced."""
     def merge(previous, batch):
+        fresh = storm_system_chains(batch).select(*cols)
         if previous is None:
-            return batch
-        kept = previous.join(batch.select(*keys).distinct(), keys, "left_anti")
-        return kept.unionByName(batch)
-    return merge
+            return merge_chains(fresh)
+        groups = fresh.select("state", "report_date").distinct()
+        touched = previous.join(groups, ["state", "report_date"], "left_semi")
+        kept = previous.join(groups, ["state", "report_date"], "left_anti")
+        return kept.unionByName(merge_chains(touched.unionByName(fresh)))
+
+    w = stream.where(F.col("state").isNotNull()).writeStream.foreachBatch(
+        _keyed_upsert(spark, table_root, [], merge))
+    _run(w, checkpoint)
+    return VersionedTable(spark, table_root).read().select(*cols)
 
 
 def stream_model_reply_upsert(spark: SparkSession, replies_dir: str, table_root: str, checkpoint: str,
