@@ -50,11 +50,24 @@ def _int_div(num: Column, den: int) -> Column:
     return quotient.cast("long")
 
 
+def civil_hour_index(ts) -> Column:
+    """Hours since 1970-01-01 00:00 of a civil (zone-less) time, from its date and hour fields."""
+    return F.unix_date(F.to_date(col_(ts))).cast("long") * 24 + F.hour(col_(ts))
+
+
 def hour_boundaries(begin, end) -> Column:
-    """Hour boundaries crossed between two civil times (negative if ``end`` is earlier)."""
-    return F.timestamp_diff(
-        "HOUR", F.date_trunc("hour", col_(begin)), F.date_trunc("hour", col_(end))
-    )
+    """Hour boundaries crossed between two civil times (negative if ``end`` is earlier).
+
+    Computed from calendar fields, so no time zone (and no daylight-saving
+    shift) enters the count.
+    """
+    return civil_hour_index(end) - civil_hour_index(begin)
+
+
+def civil_year_month(ts) -> Column:
+    """'yyyy-MM' of a civil time, without converting through a time zone."""
+    return F.concat(F.year(col_(ts)).cast("string"), F.lit("-"),
+                    F.lpad(F.month(col_(ts)).cast("string"), 2, "0"))
 
 
 def utc_date(ts) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from galecast.config import DEFAULT_AS_OF, HISTORY_END_YEAR, HISTORY_START_YEAR, KEY
 from galecast.functions.columns import (
     as_of_lit,
+    civil_year_month,
     fold,
     hour_boundaries,
     sorted_join,
@@ -62,7 +63,7 @@ def monthly_aggregates(shards: DataFrame) -> DataFrame:
         "state",
         F.year("event_begin_time").alias("event_year"),
         F.month("event_begin_time").alias("event_month"),
-        F.date_format("event_begin_time", "yyyy-MM").alias("year_month"),
+        civil_year_month("event_begin_time").alias("year_month"),
         "event_type",
         zero_if_null("damage_property").alias("property_damage"),
         zero_if_null("damage_crops").alias("crop_damage"),

@@ -286,6 +286,7 @@ def hashed_text_embeddings(prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFra
 def hashed_similar_counties(requests: DataFrame, prep: DataFrame, k: int = 10,
                             dim: int = EMBEDDING_DIM) -> DataFrame:
     """The similar-county search on hashed risk-summary vectors."""
+    prep = _stored(prep)
     h = hashed_text_embeddings(prep, dim).where(
         (F.col("kind") == "risk") & F.exists("embedding", lambda x: x != 0))
     base = h.join(prep.select(*KEY, "preliminary_risk_classification", "risk_summary"), KEY)
