@@ -218,8 +218,11 @@ def prediction_synthesis(spark, root):
 
 
 def prediction_synthesis_with_monitoring(spark, root):
-    return replies.prediction_synthesis(_p(spark, root).profile, latest_model_outputs(spark, root),
-                                        include_monitoring=True)
+    out = replies.prediction_synthesis(_p(spark, root).profile, latest_model_outputs(spark, root),
+                                       include_monitoring=True)
+    return out.select("county_fips", "county_name", "state", "risk_narrative", "risk_score",
+                      "has_abnormal_activity", "customer_alert_needed", "current_activity_level",
+                      "monitoring_status")
 
 
 def reply_failure_summary(spark, root):
