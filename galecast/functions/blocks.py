@@ -109,9 +109,10 @@ def similarity_links(nodes: DataFrame, nid: list[str], vec: str, threshold: floa
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Edges of a spanning forest of the graph linking nodes with cosine >= ``threshold``.
 
-    Each block pair emits at most (rows in both blocks - 1) edges that keep
-    the connectivity of the links it found, so the edge list stays linear in
-    the node count even when one group of similar vectors is huge.
+    Each block pair emits at most (rows in both blocks - 1) edges, one per
+    linked node to its component root, keeping the connectivity of the links
+    it found; the edge list stays linear in the node count even when one
+    group of similar vectors is huge.
     Returns (``src_*`` id columns, ``dst_*`` id columns).
     """
     pkey = list(pkey or [])
@@ -139,15 +140,19 @@ def similarity_links(nodes: DataFrame, nid: list[str], vec: str, threshold: floa
                 x = parent[x]
             return x
 
-        eq, eb = [], []
         for i, j in zip(qi.tolist(), bi.tolist()):
             ri, rj = find(i), find(nq + j)
             if ri != rj:
                 parent[ri] = rj
-                eq.append(i)
-                eb.append(j)
-        res = {c: qdf[c].to_numpy()[eq] for c in sid}
-        res.update({c: bdf[c].to_numpy()[eb] for c in did})
+        # Emit each linked node against its component root: stars keep the
+        # later label propagation to a few rounds.
+        members = [i for i in range(len(parent)) if find(i) != i]
+        roots = [find(i) for i in members]
+        res = {}
+        for c_src, c_dst in zip(sid, did):
+            both = np.concatenate([qdf[c_src].to_numpy(), bdf[c_dst].to_numpy()])
+            res[c_src] = both[members] if members else both[:0]
+            res[c_dst] = both[roots] if members else both[:0]
         return pd.DataFrame(res)
 
     keys = [*pkey, "_qb", "_bb"]

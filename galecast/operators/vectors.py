@@ -202,14 +202,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame, label_cols: list[st
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = nodes.select("node", F.struct(*label_cols).alias("label")).checkpoint()
     rnd = 0
+    previous = None
     while True:
         rnd += 1
         incoming = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
-        changed = new.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new.checkpoint() if rnd % checkpoint_every == 0 else new.cache()
+            F.col("dst").alias("node"), "label", F.lit(False).alias("own"))
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
+        new = mine.unionByName(incoming).groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("_old"))
+        new = new.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
+        new = new.checkpoint() if rnd % checkpoint_every == 0 else new.cache()
+        changed = new.where("_changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        labels = previous = new.drop("_changed")
         if changed == 0:
             return labels
 

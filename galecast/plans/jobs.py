@@ -81,8 +81,16 @@ def load_report_feeds(spark, root):
     return _p(spark, root).reports
 
 
+REPORT_MASTER_VIEW = [
+    "report_type", "timestamp", "report_date", "severity_measure", "severity_category", "county", "state",
+    "latitude", "longitude", "report_quality_score", "from_social_media", "previous_event_time",
+    "local_event_density", "part_of_storm_system", "hours_since_report", "last_updated_timestamp",
+]
+
+
 def event_reports_master(spark, root):
-    return _p(spark, root).report_master
+    """The report table's main columns (the stored stage keeps every feed column too)."""
+    return _p(spark, root).report_master.select(*REPORT_MASTER_VIEW)
 
 
 def recent_report_summary(spark, root):
@@ -144,7 +152,8 @@ def zone_changes_between_runs(spark, root):
 
 
 def sample_counties(spark, root, fraction: float = 0.5):
-    return profile.sample_counties(_p(spark, root).profile, fraction)
+    return profile.sample_counties(_p(spark, root).profile, fraction).select(
+        "county_fips", "county_name", "state", "preliminary_risk_classification", "total_historical_damage")
 
 
 # Text, rules -----------------------------------------------------------------
@@ -362,7 +371,9 @@ def stream_standardized_reports(spark, root):
     from galecast.streaming import reports as s
 
     d = _scratch(spark, "stream-reports")
-    return s.stream_standardized_reports(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+    out = s.stream_standardized_reports(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+    return out.select("report_type", "timestamp", "report_date", "severity_measure", "severity_unit",
+                      "county", "state", "severity_category", "report_quality_score")
 
 
 def stream_county_activity_upsert(spark, root):
