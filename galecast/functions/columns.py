@@ -110,3 +110,20 @@ def sorted_join(values: Column, sep: str = ", ") -> Column:
     """Distinct values ascending, joined; NULL when there are none."""
     arr = F.array_sort(values)
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+
+
+def row_fingerprint(cols: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together identify a row's values (NULLs included).
+
+    Spark's hash skips NULL inputs, so a bit mask of which columns are NULL
+    is hashed too; the second hash runs over the columns in reverse order
+    from a different start value. Grouping on the 128-bit pair instead of on
+    every column keeps wide text out of the shuffle; two different rows
+    share both hashes with probability around 2**-128 per pair.
+    """
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    first = F.xxhash64(F.lit("fingerprint-a"), mask, *[F.col(c) for c in cols])
+    second = F.xxhash64(F.lit("fingerprint-b"), *[F.col(c) for c in reversed(cols)], mask)
+    return [first.alias("_fp1"), second.alias("_fp2")]

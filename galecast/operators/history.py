@@ -22,6 +22,7 @@ from galecast.functions.columns import (
     civil_year_month,
     fold,
     hour_boundaries,
+    row_fingerprint,
     sorted_join,
     strip_ws,
     zero_if_null,
@@ -274,19 +275,36 @@ def casualty_summary_by_state_year(shards: DataFrame) -> DataFrame:
 def storm_data_quality(events: DataFrame) -> DataFrame:
     """Per yearly file: missing codes, repeats, bad durations and late filings.
 
-    One exact grouping on all columns finds repeated rows; the per-row
-    defect counts are carried through it weighted by the copy count, so the
-    table is shuffled once.
+    Repeated rows are found by grouping on a 128-bit row fingerprint (see
+    ``row_fingerprint``) rather than on every column, so the long narrative
+    text never crosses the network. The per-row defect flags are functions
+    of the row, so they are carried through that grouping weighted by the
+    copy count and the table is shuffled once.
     """
     cols = events.columns
-    copies = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    flagged = events.select(
+        "shard_year", "event_id", *row_fingerprint(cols),
+        F.col("cz_fips_code").isNull().alias("_null_code"),
+        F.col("event_end_time").isNull().alias("_null_end"),
+        F.coalesce(F.col("event_end_time") < F.col("event_begin_time"), F.lit(False)).alias("_end_before"),
+        F.coalesce(F.year("event_begin_time") != F.col("shard_year"), F.lit(False)).alias("_late"),
+    )
+    copies = flagged.groupBy("shard_year", "event_id", "_fp1", "_fp2").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max("_null_code").alias("_null_code"), F.max("_null_end").alias("_null_end"),
+        F.max("_end_before").alias("_end_before"), F.max("_late").alias("_late"),
+    )
+
+    def weighted(flag):
+        return F.sum(F.when(F.col(flag), F.col("copies")).otherwise(0))
+
     per_id = copies.groupBy("shard_year", "event_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col("cz_fips_code").isNull(), F.col("copies")).otherwise(0)).alias("null_code"),
-        F.sum(F.when(F.col("event_end_time").isNull(), F.col("copies")).otherwise(0)).alias("null_end"),
-        F.sum(F.when(F.col("event_end_time") < F.col("event_begin_time"), F.col("copies")).otherwise(0)).alias("end_before"),
-        F.sum(F.when(F.year("event_begin_time") != F.col("shard_year"), F.col("copies")).otherwise(0)).alias("late"),
+        weighted("_null_code").alias("null_code"),
+        weighted("_null_end").alias("null_end"),
+        weighted("_end_before").alias("end_before"),
+        weighted("_late").alias("late"),
     )
     out = per_id.groupBy("shard_year").agg(
         F.sum("rows").cast("long").alias("total_rows"),
@@ -330,16 +348,27 @@ def costliest_storm_events(shards: DataFrame, k: int = 100) -> DataFrame:
 
 
 def conflicting_storm_events(events: DataFrame) -> DataFrame:
-    """Event ids delivered in more than one distinct version, with their damage spread."""
-    cols = events.columns
-    versions = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Event ids delivered in more than one distinct version, with their damage spread.
+
+    Versions are told apart by a 128-bit row fingerprint, so only ids,
+    fingerprints and the few compared fields are shuffled.
+    """
+    place = F.struct("cz_fips_code", "cz_name", "state")
+    versions = events.select("event_id", "shard_year", "damage_property", place.alias("_place"),
+                             *row_fingerprint(events.columns)).groupBy(
+        "event_id", "_fp1", "_fp2").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("shard_year").alias("shard_year"),
+        F.first("damage_property").alias("damage_property"),
+        F.first("_place").alias("_place"),
+    )
     out = versions.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("copies").cast("long").alias("deliveries"),
         F.size(F.collect_set("shard_year")).cast("long").alias("shards"),
         F.min("damage_property").alias("min_damage_property"),
         F.max("damage_property").alias("max_damage_property"),
-        F.size(F.collect_set(F.struct("cz_fips_code", "cz_name", "state"))).alias("_places"),
+        F.size(F.collect_set("_place")).alias("_places"),
     )
     return out.where(F.col("versions") >= 2).select(
         "event_id", "versions", "deliveries", "shards", "min_damage_property",

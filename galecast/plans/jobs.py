@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galecast.config import DEFAULT_AS_OF
 from galecast.operators import history, inference, profile, replies, reports, rules, text, vectors
@@ -195,9 +196,12 @@ def territory_evaluation(spark, root):
 
 
 def rules_prediction_synthesis(spark, root):
+    """Rule-based predictions, with the rule-written territory report as the narrative."""
     p = _p(spark, root)
+    narratives = rules.territory_assessment_text(p.profile).select(
+        "county_fips", "county_name", "state", F.col("risk_assessment_text").alias("risk_narrative"))
     return rules.rules_prediction_synthesis(p.profile, p.rule_classifications, p.rule_alerts,
-                                            as_of=p.as_of)
+                                            narratives, as_of=p.as_of)
 
 
 def territory_assessment_text(spark, root):
