@@ -258,14 +258,7 @@ def vector_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
                       (F.col("q_label") == F.col("b_label")).alias("same_label"))
 
 
-def hashed_text_embeddings(prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Signed feature-hashing vectors of risk summaries and context paragraphs.
-
-    Tokens are lower-cased runs of Unicode letters and digits. Each token's
-    MD5 picks a bucket (first 8 hex digits mod ``dim``) and a sign (parity of
-    the ninth hex digit); vectors are scaled to unit length. This measures
-    word overlap, not meaning. All steps are built-in expressions.
-    """
+def _hashed_vectors(prep: DataFrame, dim: int) -> DataFrame:
     texts = prep.select(*KEY, F.lit("risk").alias("kind"), F.col("risk_summary").alias("text")).unionByName(
         prep.select(*KEY, F.lit("context").alias("kind"), F.col("risk_context").alias("text")))
     texts = texts.where(F.col("text").isNotNull() & (F.length("text") > 0))
@@ -279,22 +272,34 @@ def hashed_text_embeddings(prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFra
     })
     per_bucket = ex.groupBy(*KEY, "kind", "tokens", "bucket").agg(
         F.sum(F.when(F.col("tok").isNotNull(), F.col("sign")).otherwise(0.0)).alias("val"))
+    # The norm comes from the sparse entries in the same aggregate, so the dense
+    # vector is built once per text and divided by a plain column.
     per_text = per_bucket.groupBy(*KEY, "kind", "tokens").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("bucket").isNotNull(),
-                                                 F.struct("bucket", "val")))).alias("m"))
+                                                 F.struct("bucket", "val")))).alias("m"),
+        F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
+    scale = F.when(F.col("norm") > 0, F.col("norm")).otherwise(F.lit(1.0))
     dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    out = per_text.withColumn("raw", dense).withColumn("_n", vector_norm("raw"))
-    emb = F.when(F.col("_n") > 0, F.transform("raw", lambda x: x / F.col("_n"))).otherwise(F.col("raw"))
-    return out.select(*KEY, "kind", "tokens", emb.alias("embedding"))
+                        lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)) / scale)
+    return per_text.select(*KEY, "kind", "tokens", dense.alias("embedding"), "norm")
+
+
+def hashed_text_embeddings(prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Signed feature-hashing vectors of risk summaries and context paragraphs.
+
+    Tokens are lower-cased runs of Unicode letters and digits. Each token's
+    MD5 picks a bucket (first 8 hex digits mod ``dim``) and a sign (parity of
+    the ninth hex digit); vectors are scaled to unit length. This measures
+    word overlap, not meaning. All steps are built-in expressions.
+    """
+    return _hashed_vectors(prep, dim).drop("norm")
 
 
 def hashed_similar_counties(requests: DataFrame, prep: DataFrame, k: int = 10,
                             dim: int = EMBEDDING_DIM) -> DataFrame:
     """The similar-county search on hashed risk-summary vectors."""
     prep = _stored(prep)
-    h = hashed_text_embeddings(prep, dim).where(
-        (F.col("kind") == "risk") & F.exists("embedding", lambda x: x != 0))
+    h = _hashed_vectors(prep, dim).where((F.col("kind") == "risk") & (F.col("norm") > 0)).drop("norm")
     base = h.join(prep.select(*KEY, "preliminary_risk_classification", "risk_summary"), KEY)
     return _ranked_search(requests, base.withColumnRenamed("embedding", "risk_embedding_vector"),
                           "risk_embedding_vector", k)
