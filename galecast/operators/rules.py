@@ -100,14 +100,26 @@ def premium_factor(tier="risk_tier", volatility="volatility_category"):
     return lo + (hi - lo) * _lookup(v, PREMIUM_POSITION)
 
 
-def rule_risk_classifications(profile: DataFrame) -> DataFrame:
-    """Risk score, tier, confidence, primary hazard and premium factor per county."""
+def classification_columns(score="risk_score", tier="risk_tier") -> dict:
+    """Rule classification columns of a profile row (score and tier are added first)."""
+    return {
+        "confidence_level": confidence_level(),
+        "primary_hazard": primary_hazard(),
+        "premium_factor": premium_factor(tier),
+    }
+
+
+def with_classification(profile: DataFrame) -> DataFrame:
     out = profile.withColumn("risk_score", risk_score())
     out = out.withColumn("risk_tier", risk_tier())
-    return out.select(*KEY, "total_historical_damage", "risk_score", "risk_tier",
-                      confidence_level().alias("confidence_level"),
-                      primary_hazard().alias("primary_hazard"),
-                      premium_factor().alias("premium_factor"))
+    return out.withColumns(classification_columns())
+
+
+def rule_risk_classifications(profile: DataFrame) -> DataFrame:
+    """Risk score, tier, confidence, primary hazard and premium factor per county."""
+    return with_classification(profile).select(
+        *KEY, "total_historical_damage", "risk_score", "risk_tier", "confidence_level",
+        "primary_hazard", "premium_factor")
 
 
 def is_abnormal_activity(a="current_activity_level", s="current_severe_threats",
@@ -148,20 +160,22 @@ def rule_alert_triggers(conditions: DataFrame) -> DataFrame:
     )
 
 
-def territory_evaluation(profile: DataFrame) -> DataFrame:
-    """Territory class, loss concentration, trajectory, rating factor and strategy."""
+TERRITORY_COLUMNS = ["territory_class", "frequency_class", "worst_event_share", "concentration",
+                     "trajectory", "rating_factor", "value_limit", "attachment", "appetite"]
+
+
+def with_territory(profile: DataFrame) -> DataFrame:
+    """Adds the territory evaluation columns, computed from the row's own profile fields."""
     T = F.col("total_historical_damage")
     R = F.col("recent_5yr_damage")
     W = F.col("worst_case_event")
     E = F.col("total_historical_events")
-    out = profile.select(
-        *KEY, "risk_trend", T.alias("_T"), R.alias("_R"), W.alias("_W"),
-        _band("total_historical_damage", 1e9, 1e8, 1e7, ("EXTREME", "HIGH", "MODERATE", "LOW"))
-        .alias("territory_class"),
-        F.when(E >= 1000, "HIGH").when(E >= 500, "MODERATE").otherwise("LOW").alias("frequency_class"),
-        F.when(T != 0, W / T.cast("double")).alias("worst_event_share"),
-    )
-    T, R, W = F.col("_T"), F.col("_R"), F.col("_W")
+    out = profile.withColumns({
+        "territory_class": _band("total_historical_damage", 1e9, 1e8, 1e7,
+                                 ("EXTREME", "HIGH", "MODERATE", "LOW")),
+        "frequency_class": F.when(E >= 1000, "HIGH").when(E >= 500, "MODERATE").otherwise("LOW"),
+        "worst_event_share": F.when(T != 0, W / T.cast("double")),
+    })
     cls = F.col("territory_class")
     out = out.withColumns({
         "concentration": F.when(W >= 1e9, "CATASTROPHE_MODELLING")
@@ -170,7 +184,7 @@ def territory_evaluation(profile: DataFrame) -> DataFrame:
         .when((T >= 1e9) & (R < 1e8), "IMPROVING").otherwise("STABLE"),
     })
     traj = F.col("trajectory")
-    out = out.withColumns({
+    return out.withColumns({
         "rating_factor": F.when(cls == "EXTREME", F.when(traj == "IMPROVING", 1.30).otherwise(1.35))
         .when(cls == "HIGH", 1.225).when(cls == "MODERATE", 1.05).when(cls == "LOW", 0.90),
         "value_limit": F.when(cls == "EXTREME", "CAP_500M").when(cls == "HIGH", "MONITOR_1B")
@@ -179,62 +193,39 @@ def territory_evaluation(profile: DataFrame) -> DataFrame:
         "appetite": F.when(cls == "EXTREME", F.when(traj == "DETERIORATING", "RESTRICT").otherwise("SELECTIVE"))
         .when(cls == "HIGH", "MONITOR").when(cls == "MODERATE", "STANDARD").when(cls == "LOW", "GROWTH"),
     })
-    return out.select(*KEY, "territory_class", "frequency_class", "worst_event_share",
-                      "concentration", "trajectory", "rating_factor", "value_limit",
-                      "attachment", "appetite")
 
 
-def rules_prediction_synthesis(profile: DataFrame, classifications: DataFrame,
-                               triggers: DataFrame, narratives: DataFrame | None = None,
-                               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def territory_evaluation(profile: DataFrame) -> DataFrame:
+    """Territory class, loss concentration, trajectory, rating factor and strategy."""
+    return with_territory(profile).select(*KEY, *TERRITORY_COLUMNS)
+
+
+def rules_prediction_synthesis(profile: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                               narrative: F.Column | None = None) -> DataFrame:
     """The prediction table filled from rule scores and alert flags.
 
-    Rule outputs are derived row by row from the profile, so they are joined
-    back null-safely on the county triple: a county with a missing triple
-    part keeps its own scores. ``narratives`` may supply a ``risk_narrative``
-    column per county; otherwise the narrative is left empty.
+    Every rule reads only the county's own profile row, so the table is one
+    projection of the profile: no join, and a county with a missing triple
+    part keeps its own scores. Alert flags apply to active counties only and
+    are FALSE elsewhere. ``narrative`` is an optional text column expression
+    over the same row (default: the rule-written territory report).
     """
-    def nsjoin(left, right, how="left"):
-        r = right.withColumnsRenamed({k: f"_r_{k}" for k in KEY})
-        cond = None
-        for k in KEY:
-            c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-            cond = c if cond is None else cond & c
-        return left.join(r, cond, how).drop(*[f"_r_{k}" for k in KEY])
-
-    cls = classifications.select(*KEY, "risk_score", "risk_tier", "confidence_level",
-                                 "primary_hazard", "premium_factor")
-    trg = triggers.select(*KEY, "is_abnormal_activity", "should_alert_customers")
-    out = nsjoin(profile.select(*KEY, "total_historical_damage", "recent_5yr_damage",
-                                "current_activity_level"), cls)
-    out = nsjoin(out, trg)
-    if narratives is not None:
-        out = nsjoin(out, narratives.select(*KEY, "risk_narrative"))
-    else:
-        out = out.withColumn("risk_narrative", F.lit(None).cast("string"))
-    return out.select(
-        *KEY, "risk_narrative", "risk_score", "risk_tier", "confidence_level", "primary_hazard",
-        "premium_factor",
-        F.coalesce("is_abnormal_activity", F.lit(False)).alias("has_abnormal_activity"),
-        F.coalesce("should_alert_customers", F.lit(False)).alias("customer_alert_needed"),
+    active = F.col("current_activity_level") > 0
+    rows = with_territory(with_classification(profile))
+    text = narrative if narrative is not None else assessment_text()
+    return rows.select(
+        *KEY, text.alias("risk_narrative"), "risk_score", "risk_tier", "confidence_level",
+        "primary_hazard", "premium_factor",
+        F.coalesce(F.when(active, is_abnormal_activity()), F.lit(False)).alias("has_abnormal_activity"),
+        F.coalesce(F.when(active, should_alert_customers()), F.lit(False)).alias("customer_alert_needed"),
         "total_historical_damage", "recent_5yr_damage", "current_activity_level",
         as_of_lit(as_of).alias("synthesis_timestamp"),
     )
 
 
-def territory_assessment_text(profile: DataFrame, commentary: DataFrame | None = None) -> DataFrame:
-    """Underwriting report per county from the zone, rules and territory evaluation.
-
-    The report is assembled from rule outputs; ``commentary`` (county triple
-    plus ``commentary`` text, for example generated by a text model) is
-    appended when given.
-    """
-    scores = rule_risk_classifications(profile)
-    terr = territory_evaluation(profile)
-    base = profile.select(*KEY, "preliminary_risk_classification", "total_historical_events",
-                          "worst_case_event", "recent_5yr_damage", "volatility_category", "risk_trend")
-    j = base.join(scores.drop("total_historical_damage"), KEY, "left").join(terr, KEY, "left")
-    text = F.concat_ws(
+def assessment_text() -> F.Column:
+    """Underwriting report text from the classification and territory columns of a row."""
+    return F.concat_ws(
         "\n",
         F.concat(F.lit("TERRITORY RISK ASSESSMENT: "), F.col("county_name"), F.lit(", "), F.col("state")),
         F.concat(F.lit("Risk zone: "), F.col("preliminary_risk_classification")),
@@ -254,7 +245,16 @@ def territory_assessment_text(profile: DataFrame, commentary: DataFrame | None =
                  F.col("risk_tier"), F.lit("); premium factor "),
                  F.format_string("%.2f", F.col("premium_factor")), F.lit(".")),
     )
-    out = j.withColumn("risk_assessment_text", text)
+
+
+def territory_assessment_text(profile: DataFrame, commentary: DataFrame | None = None) -> DataFrame:
+    """Underwriting report per county from the zone, rules and territory evaluation.
+
+    The report is assembled from rule outputs of the county's own row;
+    ``commentary`` (county triple plus ``commentary`` text, for example
+    generated by a text model) is appended when given.
+    """
+    out = with_territory(with_classification(profile)).withColumn("risk_assessment_text", assessment_text())
     if commentary is not None:
         out = out.join(commentary.select(*KEY, "commentary"), KEY, "left").withColumn(
             "risk_assessment_text",

@@ -198,10 +198,7 @@ def territory_evaluation(spark, root):
 def rules_prediction_synthesis(spark, root):
     """Rule-based predictions, with the rule-written territory report as the narrative."""
     p = _p(spark, root)
-    narratives = rules.territory_assessment_text(p.profile).select(
-        "county_fips", "county_name", "state", F.col("risk_assessment_text").alias("risk_narrative"))
-    return rules.rules_prediction_synthesis(p.profile, p.rule_classifications, p.rule_alerts,
-                                            narratives, as_of=p.as_of)
+    return rules.rules_prediction_synthesis(p.profile, as_of=p.as_of)
 
 
 def territory_assessment_text(spark, root):

@@ -13,7 +13,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from galecast.config import DEFAULT_AS_OF
 from galecast.operators import history, profile, replies, reports, rules, text, vectors
@@ -71,10 +70,8 @@ def nightly_risk_refresh(spark: SparkSession, data_root: str, output: str,
         synth = run.stage("prediction_synthesis",
                           lambda: replies.prediction_synthesis(prof, latest, as_of))
     else:
-        cls = run.stage("rule_risk_classifications", lambda: rules.rule_risk_classifications(prof))
-        trg = run.stage("rule_alert_triggers", lambda: rules.rule_alert_triggers(cond))
-        narratives = rules.territory_assessment_text(prof).select(
-            "county_fips", "county_name", "state", F.col("risk_assessment_text").alias("risk_narrative"))
+        run.stage("rule_risk_classifications", lambda: rules.rule_risk_classifications(prof))
+        run.stage("rule_alert_triggers", lambda: rules.rule_alert_triggers(cond))
         synth = run.stage("rules_prediction_synthesis",
-                          lambda: rules.rules_prediction_synthesis(prof, cls, trg, narratives, as_of=as_of))
+                          lambda: rules.rules_prediction_synthesis(prof, as_of=as_of))
     return synth.select(*SYNTHESIS_COLUMNS)
