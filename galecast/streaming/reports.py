@@ -20,7 +20,7 @@ from galecast.sources import schemas
 from galecast.sources.tables import VersionedTable
 
 # How late a report may arrive (in event time) and still be counted by the windowed jobs.
-DEFAULT_LATENESS = "14 days"
+DEFAULT_LATENESS = "30 days"
 
 
 
