@@ -126,3 +126,22 @@ def test_similar_counties_drops_self_after_ranking(spark, root):
         assert ranks[-1] <= 10 and len(ranks) >= 9
         assert all((h.similar_county_name, h.similar_county_state) != (h.query_county_name, h.query_state)
                    or h.similar_county_fips is None for h in hits)
+
+
+def test_lsh_path_scores_exactly(complete):
+    keys, m = _valid(complete)
+    index = {k: i for i, k in enumerate(keys)}
+    s = m @ m.T
+    out = vectors.approx_similar_counties(complete, bits=2, tables=4).collect()
+    assert out
+    per_q = {}
+    for r in out:
+        q = index[(r.county_fips, r.county_name, r.state)]
+        n = index[(r.neighbour_fips, r.neighbour_name, r.neighbour_state)]
+        assert q != n
+        assert abs(r.similarity - s[q, n]) <= 1e-9 * max(1.0, abs(s[q, n]))
+        per_q.setdefault(q, []).append((r.rank, r.similarity))
+    for hits in per_q.values():
+        hits.sort()
+        assert len(hits) <= 10
+        assert all(a[1] >= b[1] - 1e-12 for a, b in zip(hits, hits[1:]))
