@@ -47,15 +47,20 @@ def response_text(response="response"):
     return F.when(_vtype(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
-def reply_texts(replies: DataFrame) -> DataFrame:
-    """Every reply with its extracted text and a success/failure status."""
+def with_reply_status(replies: DataFrame) -> DataFrame:
+    """Adds the extracted ``text`` and ``reply_status`` to reply rows, keeping every column."""
     parsed = F.try_parse_json(F.col("response"))
     failed = (F.coalesce(F.length("status"), F.lit(0)) > 0) | F.col("response").isNull()
     out = replies.withColumn("text", response_text())
     status = (F.when(failed, "FAILED").when(parsed.isNull(), "UNREADABLE")
               .when(F.col("text").isNull(), "EMPTY").otherwise("OK"))
-    return out.select("reply_id", "task", *KEY, "requested_at", "text",
-                      status.alias("reply_status"))
+    return out.withColumn("reply_status", status)
+
+
+def reply_texts(replies: DataFrame) -> DataFrame:
+    """Every reply with its extracted text and a success/failure status."""
+    return with_reply_status(replies).select("reply_id", "task", *KEY, "requested_at", "text",
+                                             "reply_status")
 
 
 def classification_fields(text="text"):
@@ -190,9 +195,13 @@ def prediction_synthesis(profile: DataFrame, latest: DataFrame,
     return j.select(*cols)
 
 
-def reply_failure_summary(texts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per task and model: calls, failures by kind, retried pairs and unusable answers."""
-    t = texts.join(replies.select("reply_id", "model"), "reply_id")
+def reply_failure_summary(replies: DataFrame) -> DataFrame:
+    """Per task and model: calls, failures by kind, retried pairs and unusable answers.
+
+    Works on the raw replies directly (text and status added in place), so the
+    model column needs no join back by reply id.
+    """
+    t = with_reply_status(replies)
     f = classification_fields()
     ok = F.col("reply_status") == "OK"
     unusable = F.when(

@@ -236,8 +236,7 @@ def prediction_synthesis_with_monitoring(spark, root):
 
 
 def reply_failure_summary(spark, root):
-    t = Tables(spark, root).model_replies()
-    return replies.reply_failure_summary(replies.reply_texts(t), t)
+    return replies.reply_failure_summary(Tables(spark, root).model_replies())
 
 
 # Vectors ---------------------------------------------------------------------
