@@ -82,8 +82,12 @@ def round_half_away(c, digits: int = 0) -> Column:
 
 
 def whole_dollars_text(c) -> Column:
-    """Money as plain digits: rounded half away from zero to whole dollars."""
-    return round_half_away(col_(c).cast("double"), 0).cast("decimal(38,0)").cast("string")
+    """Money as plain digits: rounded half away from zero to whole dollars.
+
+    Integer amounts pass through ``round`` unchanged (no detour through
+    double, which would lose digits above 2**53).
+    """
+    return round_half_away(col_(c), 0).cast("decimal(38,0)").cast("string")
 
 
 def integer_text(c) -> Column:
