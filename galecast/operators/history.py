@@ -24,7 +24,6 @@ from galecast.functions.columns import (
     hour_boundaries,
     row_fingerprint,
     sorted_join,
-    strip_ws,
     zero_if_null,
 )
 
@@ -428,8 +427,7 @@ def approx_damage_quantiles_by_type(shards: DataFrame, accuracy: int = 10_000) -
     )
 
 
-def strip_event_type(c="event_type"):
-    return strip_ws(c)
+
 
 
 def _affected(events: DataFrame) -> DataFrame:

@@ -49,6 +49,6 @@ def compose(name: str, files: dict[str, str] | None = None) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     files = _files()
     return {name: compose(name, files) for name in files}

@@ -3,10 +3,10 @@
 import pytest
 
 from galecast.plans import jobs
-from galecast.sql import reference_sql
+from galecast.sql import duckdb_statements
 from tests.conftest import data_root, duck_rows, rows_of
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 JOBS = {
     "latest_model_outputs": jobs.latest_model_outputs,
 }
