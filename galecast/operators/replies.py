@@ -41,9 +41,15 @@ def _is_integer(node):
     return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def response_text(response="response"):
-    """The text of the first part of the first candidate; NULL unless it is a JSON string."""
+def response_text(response="response", as_written: bool = False):
+    """The text of the first part of the first candidate; NULL unless it is a JSON string.
+
+    ``as_written`` returns the JSON value itself (a string keeps its quotes
+    and escapes), as a plain JSON subscript of the response would.
+    """
     node = F.try_variant_get(F.try_parse_json(F.col(response)), TEXT_PATH, "variant")
+    if as_written:
+        return F.when(node.isNotNull() & (_vtype(node) != "VOID"), F.to_json(node))
     return F.when(_vtype(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 

@@ -115,3 +115,11 @@ def test_upsert_latest_outputs_is_idempotent(spark, tmp_path):
     for table in (t, again):
         r = table.collect()
         assert len(r) == 1 and r[0].text == "new" and r[0].attempts == 3
+
+
+def test_response_text_as_written_keeps_json_quotes(spark):
+    df = _reply_frame(spark, [("narrative", "", wrap_response('say "hi"'))])
+    row = df.select(replies.response_text().alias("plain"),
+                    replies.response_text(as_written=True).alias("raw")).first()
+    assert row.plain == 'say "hi"'
+    assert row.raw == '"say \\"hi\\""'
