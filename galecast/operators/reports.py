@@ -116,8 +116,7 @@ def load_report_feeds(hail: DataFrame, tornado: DataFrame, wind: DataFrame,
 def event_reports_master(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Reports with storm-chain flag, one-degree density, age and build time.
 
-    Chains and densities are computed within (state, UTC date), so both
-    windows share that partitioning and never cross a day.
+    Chains are ordered within (state, UTC date) and never cross a day.
     """
     order = Window.partitionBy("state", "report_date").orderBy(
         F.col("timestamp").asc_nulls_first(), F.col("report_type").asc_nulls_first(),
@@ -127,11 +126,18 @@ def event_reports_master(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
         F.col("county").asc_nulls_first(), F.col("severity_measure").asc_nulls_first(),
         F.col("report_hour_utc").asc_nulls_first(), F.col("report_point").asc_nulls_first(),
     )
-    density = Window.partitionBy("state", "report_date", cell("latitude"), cell("longitude"))
-    out = reports.withColumns({
-        "previous_event_time": F.lag("timestamp").over(order),
-        "local_event_density": F.count(F.lit(1)).over(density),
-    })
+    # Density is a plain grouped count joined back: the count is combined
+    # map-side, so a crowded cell is never gathered into one window partition.
+    cell_keys = ["state", "report_date", "_cell_lat", "_cell_lon"]
+    with_cells = reports.withColumns({"_cell_lat": cell("latitude"), "_cell_lon": cell("longitude")})
+    counts = with_cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("local_event_density"))
+    counts = counts.withColumnsRenamed({k: f"_d{k}" for k in cell_keys})
+    on = None
+    for k in cell_keys:
+        c = F.col(k).eqNullSafe(F.col(f"_d{k}"))
+        on = c if on is None else on & c
+    out = with_cells.withColumn("previous_event_time", F.lag("timestamp").over(order))
+    out = out.join(counts, on, "left").drop(*cell_keys[2:], *[f"_d{k}" for k in cell_keys])
     gap = whole_hours_between("previous_event_time", "timestamp")
     out = out.withColumns({
         "part_of_storm_system": F.coalesce(gap <= CHAIN_GAP_HOURS, F.lit(False)),
