@@ -10,8 +10,11 @@ materialised and no block grows with the data beyond ``block_rows``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -201,3 +204,8 @@ def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 7)
             yield out[names + ["lsh_table", "lsh_bucket"]]
 
     return df.mapInPandas(hash_batches, out_schema)
+
+
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

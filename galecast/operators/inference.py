@@ -19,7 +19,10 @@ import re
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -266,3 +269,8 @@ def batch_document_embedding(documents: DataFrame, backend, dim: int = EMBEDDING
     """One fixed-width vector per document text."""
     rows = documents.select("doc_id", "text")
     return generate_embedding(rows, "text", backend, dim).select("doc_id", "embedding", "embedding_status")
+
+
+# Ship this module's task functions by value, so executors run them without
+# having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,13 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write stage tables and streaming progress under it, so an executor
-    or driver restart finds them again. It must be set on the session.
+    or driver restart finds them again. When the session names none, a
+    folder under the SQL warehouse is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # Unset: keep state beside the session's table warehouse, which a
+        # cluster places on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
