@@ -16,11 +16,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import sys
 from dataclasses import dataclass, field
 from datetime import datetime
 
-import sys
-
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
