@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Archives that Spark serves to executors for as long as this process lives.
+_ARCHIVES: list[tempfile.TemporaryDirectory] = []
+
 
 def build_session(master: str | None = None, app_name: str = "galecast",
                   conf: dict | None = None) -> SparkSession:
@@ -54,3 +60,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's own output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once per session, so task functions can import it.
+
+    Does what ``--py-files`` does at submission, so it also serves sessions that
+    were started without it.
+    """
+    context = spark.sparkContext
+    name = __name__.partition(".")[0]
+    if f"{name}.zip" in context._python_includes:
+        return
+    folder = tempfile.TemporaryDirectory()
+    _ARCHIVES.append(folder)
+    archive = Path(folder.name, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for file in sorted(Path(__file__).parent.rglob("*.py")):
+            z.write(file, file.relative_to(Path(__file__).parents[1]))
+    context.addPyFile(str(archive))
