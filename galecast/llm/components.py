@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galecast.llm.storage import Scratch
 
 
+def linked_groups(links: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Connected groups (rows, columns) of a boolean link matrix."""
+    open_rows = links.any(axis=1)
+    while open_rows.any():
+        rows = np.zeros(len(links), dtype=bool)
+        rows[open_rows.argmax()] = True
+        while True:
+            columns = links[rows].any(axis=0)
+            more = links[:, columns].any(axis=1)
+            if (more == rows).all():
+                break
+            rows = more
+        open_rows &= ~rows
+        yield np.flatnonzero(rows), np.flatnonzero(columns)
+
+
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(node, component) for every node of ``links`` (``a``, ``b``): the smallest node reachable.
 

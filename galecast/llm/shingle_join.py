@@ -11,7 +11,6 @@ a shared signature. Only documents that share a signature are compared.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from galecast.llm.components import connected_components
+from galecast.llm.components import connected_components, linked_groups
 from galecast.llm.storage import Scratch
 from galecast.llm.tokens import utf8_slices
 from galecast.session import ship_library
@@ -32,6 +31,8 @@ _SLICE_BYTES = 1_000_000
 
 # Up to this many candidate documents are looked up by a broadcast of their ids (8 MB).
 BROADCAST_IDS = 1_000_000
+# Texts of one family that are compared in one block.
+BLOCK_TEXTS = 500
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -208,6 +209,86 @@ def _set_rows(documents: DataFrame, n: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, elements array<long>")
 
 
+def _candidate_sets(documents: DataFrame, members: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """(node, elements) of each text in ``nodes``, from one document that has it."""
+    ids = members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("_id")).select("_id").persist()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(
+        ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return _set_rows(wanted, n).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def common_elements(sets: list[np.ndarray]) -> np.ndarray:
+    """Matrix of intersection sizes of sorted sets."""
+    sizes = [len(s) for s in sets]
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[sizes[0], both], [both, sizes[1]]], dtype=np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Elements of a single set only count on the diagonal.
+    number = np.cumsum(count > 1) - 1
+    shared = count[column] > 1
+    owner, column = owner[shared], number[column[shared]]
+    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int((count > 1).sum()), 4096):
+        here = (column >= start) & (column < start + 4096)
+        part = np.zeros((len(sets), min(4096, int(column.max()) + 1 - start)), dtype=np.float32)
+        part[owner[here], column[here] - start] = 1
+        out += part @ part.T
+    np.fill_diagonal(out, sizes)
+    return out
+
+
+def _links_in_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each family, from exact comparison.
+
+    A family larger than ``BLOCK_TEXTS`` is cut into blocks that meet in pairs,
+    so no task holds more than two. Each meeting returns one link per text at
+    most, never its pairs.
+    """
+    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("_blocks"))
+    mine = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
+    placed = (sets.join(families.join(sizes, "component"), "node")
+              .withColumns({"_mine": mine, "_other": F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))})
+              .select("component", F.least("_mine", "_other").alias("low"), F.greatest("_mine", "_other").alias("high"),
+                      "node", "elements"))
+    keys = ["component", "low", "high"]
+
+    def links(nodes: list[int], held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        both = common_elements(held)
+        size = both.diagonal()
+        similar = 100 * both >= percent * (size[:, None] + size - both)
+        # Linked texts also link to themselves, so that a group's rows and columns are the same texts.
+        np.fill_diagonal(similar, False)
+        np.fill_diagonal(similar, similar.any(axis=1))
+        names = np.array(nodes, dtype=np.int64)
+        groups = [names[rows] for rows, _ in linked_groups(similar)]
+        a = np.concatenate(groups) if groups else names[:0]
+        return a, np.concatenate([np.full(len(g), g.min()) for g in groups]) if groups else names[:0]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nodes, held = None, [], []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            families_here = zip(*(batch.column(i).to_pylist() for i in range(4)))
+            for (*key, node), elements in zip(families_here, batch.column(4)):
+                if key != current:
+                    if len(nodes) > 1:
+                        found.append(links(nodes, held))
+                    current, nodes, held = key, [], []
+                nodes.append(node)
+                held.append(elements.values.to_numpy())
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b"])
+                found = []
+        if len(nodes) > 1:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in links(nodes, held)], names=["a", "b"])
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked by similar texts.
 
@@ -221,40 +302,17 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     spark = documents.sparkSession
     ship_library(spark)
     scratch = Scratch(spark, "similar-documents")
-    rows = _signature_rows(documents, n, percent)
-    both = scratch.store(rows, "signatures")
+    both = scratch.store(_signature_rows(documents, n, percent), "signatures")
     members = both.where(F.col("sig").isNull()).select("doc_id", "n_shingles", "node")
-    # Signatures that only one text has are dropped in the same pass that finds each signature's first text.
+    # Tie each text to the first one that has the signature; most signatures have a single text and end here.
     by_sig = Window.partitionBy("sig")
-    shared = scratch.store(
-        both.where(F.col("sig").isNotNull()).select("sig", "node")
-        .withColumns({"hub": F.min("node").over(by_sig), "_last": F.max("node").over(by_sig)})
-        .where("hub < _last").select("sig", "node", "hub").distinct(), "shared")
-    sets = scratch.store(_candidate_sets(documents, members, shared, n), "sets")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("node").alias("a"), F.col("elements").alias("_a"))
-        b = sets.select(F.col("node").alias("b"), F.col("elements").alias("_b"))
-        both = F.size(F.array_intersect("_a", "_b"))
-        return pairs.join(a, "a").join(b, "b").where(
-            100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b")
-
-    # First every text against the first text of its signatures; most groups are complete after that.
-    links = scratch.store(verified(shared.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                                   .distinct()), "links")
-    groups = scratch.store(connected_components(links, scratch, "first"), "groups")
-    # Then all pairs that share a signature but are not in one group yet, so that no link between groups is missed.
-    placed = shared.select("sig", "node").join(groups, "node", "left").select(
-        "sig", "node", F.coalesce("component", "node").alias("component"))
-    mixed = (placed.withColumns({"_c": F.min("component").over(by_sig), "_d": F.max("component").over(by_sig)})
-             .where("_c < _d").select("sig", "node", "component"))
-    mixed = scratch.store(mixed, "mixed")
-    left = mixed.select("sig", F.col("node").alias("a"), F.col("component").alias("_ca"))
-    right = mixed.select("sig", F.col("node").alias("b"), F.col("component").alias("_cb"))
-    rest = left.join(right, "sig").where("_ca < _cb").select("a", "b").distinct()
-    more = scratch.store(verified(rest), "more")
-    if not more.isEmpty():
-        groups = scratch.store(connected_components(links.union(more), scratch, "second"), "all-groups")
+    shared = both.where(F.col("sig").isNotNull()).select("node", F.min("node").over(by_sig).alias("hub"))
+    candidates = shared.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    # All texts that share a signature directly or through others form a family; similar texts are in one family.
+    families = scratch.store(connected_components(candidates, scratch, "candidates"), "families")
+    sets = _candidate_sets(documents, members, families.select("node"), n)
+    links = scratch.store(_links_in_families(sets, families, percent), "links")
+    groups = connected_components(links, scratch, "groups")
     placed = members.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     first = placed.where("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("_first"))
     return placed.join(first, "_group", "left").select(
@@ -262,17 +320,6 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
         F.when(F.col("n_shingles") > 0, F.col("_first")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _candidate_sets(documents: DataFrame, members: DataFrame, shared: DataFrame, n: int) -> DataFrame:
-    """The set of one document for each text that shares a signature."""
-    nodes = shared.select("node").distinct()
-    ids = members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("_id")).select("_id").persist()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    wanted = documents.select(F.col("doc_id").cast("long"), "text").join(
-        ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return _set_rows(wanted, n).join(nodes, "node", "left_semi").dropDuplicates(["node"])
-
-
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents of a folder that share nine tenths of their three-word shingles."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"), n=3, percent=90)

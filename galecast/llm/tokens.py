@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Pieces in each of a cache's two generations; bounds its memory to about 250 MB.
-CACHE_PIECES = 600_000
+# Pieces in each of a cache's two generations; bounds its memory to about 130 MB.
+CACHE_PIECES = 300_000
 
 # The two tokenizers' split patterns over UTF-8 bytes, where every byte above 0x7F belongs to a letter.
 BYTE_SPLIT = re.compile(rb" ?[A-Za-z\x80-\xff]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9\x80-\xff]+"

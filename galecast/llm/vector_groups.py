@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.llm.components import connected_components
+from galecast.llm.components import connected_components, linked_groups
 from galecast.llm.storage import Scratch
 from galecast.llm.vector_sets import matrix, numbered_vectors, sample_matrix, squared_distances, unit
 from galecast.session import ship_library
@@ -97,22 +97,6 @@ def fit_index(sample: np.ndarray, n: int, threshold: float, recall: float, seed:
     return index
 
 
-def _local_groups(links: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Connected groups (rows, columns) of a boolean link matrix."""
-    open_rows = links.any(axis=1)
-    while open_rows.any():
-        rows = np.zeros(len(links), dtype=bool)
-        rows[open_rows.argmax()] = True
-        while True:
-            columns = links[rows].any(axis=0)
-            more = links[:, columns].any(axis=1)
-            if (more == rows).all():
-                break
-            rows = more
-        open_rows &= ~rows
-        yield np.flatnonzero(rows), np.flatnonzero(columns)
-
-
 def _compare(visitors: pa.Table, members: pa.Table, band: int, width: int, threshold: float) -> pa.Table:
     """Links between visitors and the members of the cells they visit in one band of the grid.
 
@@ -142,7 +126,7 @@ def _compare(visitors: pa.Table, members: pa.Table, band: int, width: int, thres
             for home in np.unique(v_home[rows]):
                 unaware = ~(m_cells[columns] == home).any(axis=1)
                 m_links[columns[unaware]] += links[v_home[rows] == home][:, unaware].sum(axis=0)
-            for a, b in _local_groups(links):
+            for a, b in linked_groups(links):
                 group = np.concatenate([v_row[rows[a]], m_row[columns[b]]])
                 edges.append((group, int(group.min())))
     counted = np.concatenate([v_row[v_links > 0], m_row[m_links > 0]])
