@@ -31,6 +31,8 @@ _SLICE_BYTES = 1_000_000
 
 # Up to this many candidate documents are looked up by a broadcast of their ids (8 MB).
 BROADCAST_IDS = 1_000_000
+# Texts with one signature whose sketches are compared in memory (a few MB).
+MOST_SKETCHES = 20_000
 # Texts of one family that are compared in one block.
 BLOCK_TEXTS = 500
 
@@ -157,13 +159,46 @@ def _fingerprint(elements: np.ndarray) -> int:
     return int((_mixed(elements).sum() + np.uint64(len(elements))).astype(np.int64)) if len(elements) else 0
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """Counts (255 at most) of a set's elements in 64 or more equal ranges of the hash domain, about three in each."""
+    bits = max((len(elements) // 4).bit_length(), 6)
+    places = (elements >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def plausible_groups(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
+                     percent: int) -> Iterator[np.ndarray]:
+    """Groups of sets that may be linked: their sketches differ by no more than similar sets can.
+
+    The counts of two sets differ by at most the number of elements that only
+    one of them has, so no similar pair is parted.
+    """
+    # Sketches of different resolution are compared at the coarsest.
+    width = min(map(len, sketches))
+    counts = np.stack([np.frombuffer(k, np.uint8).astype(np.int64).reshape(width, -1).sum(axis=1) for k in sketches])
+    waiting = np.ones(len(nodes), dtype=bool)
+    while waiting.any():
+        group = [int(waiting.argmax())]
+        waiting[group] = False
+        for i in group:
+            rest = np.flatnonzero(waiting)
+            if not len(rest):
+                break
+            apart = np.abs(counts[rest] - counts[i]).sum(axis=1)
+            near = rest[apart * (100 + percent) <= (100 - percent) * (sizes[rest] + sizes[i])]
+            waiting[near] = False
+            group += near.tolist()
+        if len(group) > 1:
+            yield nodes[group]
+
+
 def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document (``doc_id``, ``n_shingles``, ``node``) and one per signature (``sig``, ``node``)."""
+    """One row per document (``doc_id``, ``n_shingles``, ``node``, ``sketch``) and one per signature (``sig``, ``node``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
 
         def rows(held):
-            ids, sizes, nodes, keys = zip(*held)
+            ids, sizes, nodes, keys, sketches = zip(*held)
             counts = [len(k) for k in keys]
             total = len(ids) + sum(counts)
             sig = np.concatenate([np.zeros(len(ids), np.int64), *keys])
@@ -173,7 +208,9 @@ def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([
                 pa.array([*ids, *[None] * (total - len(ids))], pa.int64()),
                 pa.array(np.concatenate([np.array(sizes, np.int64), blank])), pa.array(node),
-                pa.array(sig, mask=is_document)], names=["doc_id", "n_shingles", "node", "sig"])
+                pa.array(sig, mask=is_document),
+                pa.array([*sketches, *[None] * (total - len(ids))], pa.binary())],
+                names=["doc_id", "n_shingles", "node", "sig", "sketch"])
 
         for batch in batches:
             held, n_keys = [], 0
@@ -186,7 +223,7 @@ def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
                         seen.clear()
                     seen.add(node)
                     keys = signatures(elements, bands).view(np.int64)
-                held.append((name, len(elements), node, keys))
+                held.append((name, len(elements), node, keys, sketch(elements)))
                 n_keys += len(keys)
                 if n_keys > 500_000:
                     yield rows(held)
@@ -195,7 +232,43 @@ def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 yield rows(held)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, sig long")
+        run, "doc_id long, n_shingles long, node long, sig long, sketch binary")
+
+
+def _plausible_links(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that keep together the texts of each signature whose sketches allow them to be similar."""
+    sketches = members.groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+
+    def links(held: dict[int, tuple[int, bytes]]) -> list[np.ndarray]:
+        if len(held) < 2:
+            return []
+        nodes = np.fromiter(held, np.int64, len(held))
+        sizes, marks = zip(*held.values())
+        return [np.stack([g, np.full(len(g), g.min())]) for g in plausible_groups(nodes, np.array(sizes), marks, percent)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, found = None, {}, []
+        for batch in batches:
+            for sig, node, size, mark in zip(*(c.to_pylist() for c in batch.columns)):
+                if sig != current:
+                    found += links(held)
+                    current, held = sig, {}
+                held[node] = (size, mark)
+                if len(held) > MOST_SKETCHES:
+                    # Too many to compare here: tie them all together, which parts no pair either.
+                    nodes = np.fromiter(held, np.int64, len(held))
+                    found.append(np.stack([nodes, np.full(len(nodes), nodes[0])]))
+                    held = {int(nodes[0]): held[int(nodes[0])]}
+            if found:
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                found = []
+        if found := links(held):
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    rows = shared.join(sketches, "node").select("sig", "node", "n_shingles", "sketch")
+    return rows.repartition("sig").sortWithinPartitions("sig").mapInArrow(run, "a long, b long").where("a <> b")
 
 
 def _set_rows(documents: DataFrame, n: int) -> DataFrame:
@@ -303,17 +376,19 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     ship_library(spark)
     scratch = Scratch(spark, "similar-documents")
     both = scratch.store(_signature_rows(documents, n, percent), "signatures")
-    members = both.where(F.col("sig").isNull()).select("doc_id", "n_shingles", "node")
-    # Tie each text to the first one that has the signature; most signatures have a single text and end here.
+    members = both.where(F.col("sig").isNull()).drop("sig")
     by_sig = Window.partitionBy("sig")
-    shared = both.where(F.col("sig").isNotNull()).select("node", F.min("node").over(by_sig).alias("hub"))
-    candidates = shared.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    # All texts that share a signature directly or through others form a family; similar texts are in one family.
-    families = scratch.store(connected_components(candidates, scratch, "candidates"), "families")
+    # Most signatures belong to a single text and end here.
+    shared = (both.where(F.col("sig").isNotNull()).select("sig", "node")
+              .withColumns({"_first": F.min("node").over(by_sig), "_last": F.max("node").over(by_sig)})
+              .where("_first < _last").select("sig", "node"))
+    # Texts that may be similar, directly or through others, form a family.
+    families = scratch.store(
+        connected_components(_plausible_links(shared, members, percent), scratch, "candidates"), "families")
     sets = _candidate_sets(documents, members, families.select("node"), n)
     links = scratch.store(_links_in_families(sets, families, percent), "links")
     groups = connected_components(links, scratch, "groups")
-    placed = members.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
+    placed = members.drop("sketch").join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     first = placed.where("n_shingles > 0").groupBy("_group").agg(F.min("doc_id").alias("_first"))
     return placed.join(first, "_group", "left").select(
         "doc_id", "n_shingles",

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from galecast.llm.posting_lists import nearest_vectors
-from galecast.llm.shingle_join import Bands, shingle_sets, signatures, similar_documents
+from galecast.llm.shingle_join import (
+    Bands, plausible_groups, shingle_sets, signatures, similar_documents, sketch)
 from galecast.llm.vector_groups import nearest_cells, vector_groups
 
 
@@ -74,6 +75,17 @@ def test_similar_sets_share_a_signature():
     assert tried > 500
 
 
+def test_sketches_part_no_similar_pair():
+    rng = np.random.default_rng(7)
+    for size in (3, 20, 90, 700, 3000):
+        x = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        y = np.unique(np.concatenate([x[size // 10:], rng.integers(0, 1 << 64, size // 10, dtype=np.uint64)]))
+        other = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        sets = [x, y, other]
+        groups = list(plausible_groups(np.arange(3), np.array(list(map(len, sets))), list(map(sketch, sets)), 80))
+        assert [g.tolist() for g in groups] == [[0, 1]]
+
+
 def test_shingle_sets_ignore_neighbouring_texts():
     alone = shingle_sets([b"a b c d"], 3)[0]
     assert (shingle_sets([b"q r s", b"A b\nc  d", b""], 3)[1] == alone).all() and len(alone) == 2
