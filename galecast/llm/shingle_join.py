@@ -160,10 +160,17 @@ def _fingerprint(elements: np.ndarray) -> int:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Counts (255 at most) of a set's elements in 64 or more equal ranges of the hash domain, about three in each."""
-    bits = max((len(elements) // 4).bit_length(), 6)
+    """Counts (15 at most, two to a byte) of a set's elements in 64 or more equal ranges of the hash domain."""
+    bits = max((len(elements) // 8).bit_length(), 6)
     places = (elements >> np.uint64(64 - bits)).astype(np.int64)
-    return np.minimum(np.bincount(places, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    counts = np.minimum(np.bincount(places, minlength=1 << bits), 15).astype(np.uint8)
+    return (counts[::2] << 4 | counts[1::2]).tobytes()
+
+
+def _counts(mark: bytes, width: int) -> np.ndarray:
+    """The counts of a sketch, summed to ``width`` ranges."""
+    pairs = np.frombuffer(mark, np.uint8)
+    return np.stack([pairs >> 4, pairs & 15], axis=1).reshape(width, -1).sum(axis=1, dtype=np.int64)
 
 
 def plausible_groups(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
@@ -174,8 +181,8 @@ def plausible_groups(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes]
     one of them has, so no similar pair is parted.
     """
     # Sketches of different resolution are compared at the coarsest.
-    width = min(map(len, sketches))
-    counts = np.stack([np.frombuffer(k, np.uint8).astype(np.int64).reshape(width, -1).sum(axis=1) for k in sketches])
+    width = 2 * min(map(len, sketches))
+    counts = np.stack([_counts(mark, width) for mark in sketches])
     waiting = np.ones(len(nodes), dtype=bool)
     while waiting.any():
         group = [int(waiting.argmax())]
@@ -192,47 +199,50 @@ def plausible_groups(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes]
             yield nodes[group]
 
 
+def _document_rows(documents: DataFrame, n: int) -> DataFrame:
+    """(doc_id, n_shingles, node, sketch) of every document; ``node`` is the fingerprint of its set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(name, len(e), _fingerprint(e), sketch(e)) for name, e in _sets_of(batch, n)]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows
+                                             else [pa.array([], k) for k in kinds],
+                                             names=["doc_id", "n_shingles", "node", "sketch"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, node long, sketch binary")
+
+
 def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document (``doc_id``, ``n_shingles``, ``node``, ``sketch``) and one per signature (``sig``, ``node``)."""
+    """(sig, node) for every signature of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
 
-        def rows(held):
-            ids, sizes, nodes, keys, sketches = zip(*held)
-            counts = [len(k) for k in keys]
-            total = len(ids) + sum(counts)
-            sig = np.concatenate([np.zeros(len(ids), np.int64), *keys])
-            is_document = np.arange(total) < len(ids)
-            node = np.concatenate([np.array(nodes, np.int64), np.repeat(np.array(nodes, np.int64), counts)])
-            blank = np.zeros(total - len(ids), np.int64)
-            return pa.RecordBatch.from_arrays([
-                pa.array([*ids, *[None] * (total - len(ids))], pa.int64()),
-                pa.array(np.concatenate([np.array(sizes, np.int64), blank])), pa.array(node),
-                pa.array(sig, mask=is_document),
-                pa.array([*sketches, *[None] * (total - len(ids))], pa.binary())],
-                names=["doc_id", "n_shingles", "node", "sig", "sketch"])
+        def rows(nodes: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
+            node = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(node)],
+                                              names=["sig", "node"])
 
         for batch in batches:
-            held, n_keys = [], 0
-            for name, elements in _sets_of(batch, n):
+            nodes, keys, held = [], [], 0
+            for _, elements in _sets_of(batch, n):
                 node = _fingerprint(elements)
-                keys = np.empty(0, np.int64)
-                if node not in seen and len(elements):
-                    # Copies inside a task need their signatures once.
-                    if len(seen) > 1_000_000:
-                        seen.clear()
-                    seen.add(node)
-                    keys = signatures(elements, bands).view(np.int64)
-                held.append((name, len(elements), node, keys, sketch(elements)))
-                n_keys += len(keys)
-                if n_keys > 500_000:
-                    yield rows(held)
-                    held, n_keys = [], 0
-            if held:
-                yield rows(held)
+                # Copies inside a task need their signatures once.
+                if node in seen or not len(elements):
+                    continue
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                seen.add(node)
+                nodes.append(node)
+                keys.append(signatures(elements, bands))
+                held += len(keys[-1])
+                if held > 500_000:
+                    yield rows(nodes, keys)
+                    nodes, keys, held = [], [], 0
+            if nodes:
+                yield rows(nodes, keys)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, sig long, sketch binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "sig long, node long")
 
 
 def _plausible_links(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -375,11 +385,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     spark = documents.sparkSession
     ship_library(spark)
     scratch = Scratch(spark, "similar-documents")
-    both = scratch.store(_signature_rows(documents, n, percent), "signatures")
-    members = both.where(F.col("sig").isNull()).drop("sig")
+    members = scratch.store(_document_rows(documents, n), "documents")
     by_sig = Window.partitionBy("sig")
-    # Most signatures belong to a single text and end here.
-    shared = (both.where(F.col("sig").isNotNull()).select("sig", "node")
+    # Most signatures belong to a single text and end here. They are read once, so they are not stored.
+    shared = (_signature_rows(documents, n, percent)
               .withColumns({"_first": F.min("node").over(by_sig), "_last": F.max("node").over(by_sig)})
               .where("_first < _last").select("sig", "node"))
     # Texts that may be similar, directly or through others, form a family.
