@@ -27,6 +27,18 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
 
 
+def strict_json(text):
+    """A text's JSON value as a variant; NULL unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value. Read as the first of two
+    array elements, a text that goes on after its value breaks the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    second, third = (F.try_variant_get(pair, f"$[{i}]", "variant") for i in (1, 2))
+    whole = (F.to_json(second) == '"end"') & third.isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _vtype(node):
     return F.schema_of_variant(node)
 
@@ -37,8 +49,9 @@ def _is_number(node):
 
 
 def _is_integer(node):
-    t = _vtype(node)
-    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    """A number without a fractional part, however it is written (70, 70.0 and 7e1 alike)."""
+    value = F.try_variant_get(node, "$", "double")
+    return _is_number(node) & (value == F.floor(value))
 
 
 def response_text(response="response", as_written: bool = False):
@@ -47,7 +60,7 @@ def response_text(response="response", as_written: bool = False):
     ``as_written`` returns the JSON value itself (a string keeps its quotes
     and escapes), as a plain JSON subscript of the response would.
     """
-    node = F.try_variant_get(F.try_parse_json(F.col(response)), TEXT_PATH, "variant")
+    node = F.try_variant_get(strict_json(F.col(response)), TEXT_PATH, "variant")
     if as_written:
         return F.when(node.isNotNull() & (_vtype(node) != "VOID"), F.to_json(node))
     return F.when(_vtype(node) == "STRING", F.try_variant_get(node, "$", "string"))
@@ -55,7 +68,7 @@ def response_text(response="response", as_written: bool = False):
 
 def with_reply_status(replies: DataFrame) -> DataFrame:
     """Adds the extracted ``text`` and ``reply_status`` to reply rows, keeping every column."""
-    parsed = F.try_parse_json(F.col("response"))
+    parsed = strict_json(F.col("response"))
     failed = (F.coalesce(F.length("status"), F.lit(0)) > 0) | F.col("response").isNull()
     out = replies.withColumn("text", response_text())
     status = (F.when(failed, "FAILED").when(parsed.isNull(), "UNREADABLE")
@@ -71,7 +84,7 @@ def reply_texts(replies: DataFrame) -> DataFrame:
 
 def classification_fields(text="text"):
     """Typed classification fields of a JSON object reply text."""
-    obj = F.try_parse_json(strip_ws(F.col(text)))
+    obj = strict_json(strip_ws(F.col(text)))
     is_obj = F.coalesce(_vtype(obj).startswith("OBJECT"), F.lit(False))
 
     def node(name):

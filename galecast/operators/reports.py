@@ -181,11 +181,12 @@ def _feed_defects(df: DataFrame, feed: str, measure: str, as_of: datetime,
     w = F.col("copies")
 
     def weighted(cond):
-        return F.sum(F.when(cond, w).otherwise(0)).cast("long")
+        return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
 
+    total = F.coalesce(F.sum(w), F.lit(0))
     return copies.agg(
-        F.sum(w).cast("long").alias("total_rows"),
-        (F.sum(w) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        total.cast("long").alias("total_rows"),
+        (total - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         weighted(F.col(measure).isNull()).alias("null_measure"),
         weighted(unmapped).alias("unmapped_measure"),
         weighted(F.col("county").isNull()).alias("null_county"),

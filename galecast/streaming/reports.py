@@ -19,10 +19,6 @@ from galecast.operators.reports import load_report_feeds, storm_system_chains
 from galecast.sources import schemas
 from galecast.sources.tables import VersionedTable
 
-# How late a report may arrive (in event time) and still be counted by the windowed jobs.
-DEFAULT_LATENESS = "30 days"
-
-
 
 def stream_source(spark: SparkSession, schema, path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +75,12 @@ def _keyed_upsert(spark: SparkSession, table_root: str, keys: list[str], merge):
 
     def handle(batch: DataFrame, batch_id: int):
         previous = table.read(before=batch_id)
-        table.write(merge(previous, batch), batch_id)
+        # A merge reads its batch more than once.
+        batch = batch.persist()
+        try:
+            table.write(merge(previous, batch), batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
@@ -113,50 +114,52 @@ def stream_county_activity_upsert(stream: DataFrame, table_root: str, checkpoint
                       "first_seen", "last_report_time")
 
 
-def _replace_rows(keys: list[str], value_cols: list[str]):
+def _added_counts(keys: list[str], count):
+    """A merge that adds a batch's counts to the stored ones, so reports may arrive in any order and at any time."""
     def merge(previous, batch):
-        fresh = batch.select(*keys, *value_cols)
-        if previous is None:
-            return fresh
-        kept = previous.join(fresh.select(*keys), [previous[k].eqNullSafe(fresh[k]) for k in keys],
-                             "left_anti")
-        return kept.unionByName(fresh)
+        fresh = count(batch)
+        both = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh)
+        return both.groupBy(*keys).agg(F.sum("reports").cast("long").alias("reports"),
+                                       F.sum("severe").cast("long").alias("severe"))
     return merge
 
 
-def stream_daily_grid_density(stream: DataFrame, table_root: str, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Report counts per state, UTC day and one-degree cell, updated as reports arrive.
+def _report_counts():
+    return (F.count(F.lit(1)).alias("reports"),
+            F.count_if(F.col("severity_category") == "SEVERE").alias("severe"))
 
-    A one-day tumbling window on the report time keeps state only for days
-    still within ``lateness`` of the newest report; changed cells are upserted.
-    """
+
+def stream_daily_grid_density(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Report counts per state, UTC day and one-degree cell, updated as reports arrive, however late."""
     spark = stream.sparkSession
     keys = ["state", "report_date", "cell_lat", "cell_lon"]
-    agg = (stream.withWatermark("timestamp", lateness)
-           .groupBy(F.window("timestamp", "1 day"), "state",
-                    cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
-           .agg(F.count(F.lit(1)).alias("reports"),
-                F.count_if(F.col("severity_category") == "SEVERE").alias("severe"))
-           .withColumn("report_date", utc_date("window.start")).drop("window"))
-    w = agg.writeStream.outputMode("update").foreachBatch(
-        _keyed_upsert(spark, table_root, keys, _replace_rows(keys, ["reports", "severe"])))
+
+    def count(batch):
+        return batch.groupBy("state", utc_date("timestamp").alias("report_date"), cell("latitude").alias("cell_lat"),
+                             cell("longitude").alias("cell_lon")).agg(*_report_counts())
+
+    w = stream.where(F.col("timestamp").isNotNull()).writeStream.foreachBatch(
+        _keyed_upsert(spark, table_root, keys, _added_counts(keys, count)))
     _run(w, checkpoint)
     return VersionedTable(spark, table_root).read().select(*keys, "reports", "severe")
 
 
-def stream_county_activity_30d(stream: DataFrame, table_root: str, checkpoint: str,
-                               lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """30-day report and severe counts per county, sliding by one UTC day."""
+def stream_county_activity_30d(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """30-day report and severe counts per county, sliding by one UTC day, however late reports arrive.
+
+    Each day's counts are added to the 30 windows that hold the day.
+    """
     spark = stream.sparkSession
     keys = ["county", "state", "window_end"]
-    agg = (stream.withWatermark("timestamp", lateness)
-           .groupBy(F.window("timestamp", "30 days", "1 day"), "county", "state")
-           .agg(F.count(F.lit(1)).alias("reports"),
-                F.count_if(F.col("severity_category") == "SEVERE").alias("severe"))
-           .withColumn("window_end", F.date_sub(utc_date("window.end"), 1)).drop("window"))
-    w = agg.writeStream.outputMode("update").foreachBatch(
-        _keyed_upsert(spark, table_root, keys, _replace_rows(keys, ["reports", "severe"])))
+
+    def count(batch):
+        days = batch.groupBy("county", "state", utc_date("timestamp").alias("_day")).agg(*_report_counts())
+        return days.withColumn("_later", F.explode(F.sequence(F.lit(0), F.lit(29)))).groupBy(
+            "county", "state", F.date_add("_day", F.col("_later")).alias("window_end")).agg(
+            F.sum("reports").alias("reports"), F.sum("severe").alias("severe"))
+
+    w = stream.where(F.col("timestamp").isNotNull()).writeStream.foreachBatch(
+        _keyed_upsert(spark, table_root, keys, _added_counts(keys, count)))
     _run(w, checkpoint)
     return VersionedTable(spark, table_root).read().select(*keys, "reports", "severe")
 

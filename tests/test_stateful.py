@@ -115,3 +115,45 @@ def test_sample_counties_is_nested(spark, root):
     large = {tuple(r) for r in jobs.sample_counties(spark, root, 0.6).select("county_fips", "county_name", "state").collect()}
     assert small <= large
     assert jobs.sample_counties(spark, root, 1.0).count() == jobs.enriched_location_master(spark, root).count()
+
+
+def test_windowed_streams_count_reports_that_come_months_late(spark, root, tmp_path):
+    """One feed is delivered after the others, with a restart in between."""
+    from pyspark.sql import functions as F
+
+    from galecast.functions.columns import cell, utc_date
+    from galecast.operators.reports import load_report_feeds
+    from galecast.streaming import reports as streams
+
+    names = ["hail", "tornado", "wind"]
+    feeds = {n: spark.read.parquet(f"{root}/{n}_reports.parquet") for n in names}
+    severe = F.count_if(F.col("severity_category") == "SEVERE").alias("severe")
+    batch = load_report_feeds(*feeds.values())
+    days = batch.groupBy("state", utc_date("timestamp").alias("report_date"), cell("latitude").alias("cell_lat"),
+                         cell("longitude").alias("cell_lon")).agg(F.count(F.lit(1)).alias("reports"), severe)
+    months = batch.groupBy(F.window("timestamp", "30 days", "1 day"), "county", "state").agg(
+        F.count(F.lit(1)).alias("reports"), severe).select(
+        "county", "state", F.date_sub(utc_date("window.end"), 1).alias("window_end"), "reports", "severe")
+    folders = {n: str(tmp_path / n) for n in names}
+    for late in (False, True):
+        for n in names:
+            if (n == "hail") == late:
+                feeds[n].write.mode("append").parquet(folders[n])
+            elif not late:
+                feeds[n].limit(0).write.parquet(folders[n])
+        got = {job: job(streams.report_stream(spark, *folders.values()), str(tmp_path / name), str(tmp_path / f"{name}-c"))
+               for name, job in (("days", streams.stream_daily_grid_density), ("months", streams.stream_county_activity_30d))}
+    for job, wanted in ((streams.stream_daily_grid_density, days), (streams.stream_county_activity_30d, months)):
+        assert sorted(map(str, got[job].select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_replies_must_be_one_json_value(spark):
+    """The reply texts are made up for this test."""
+    from galecast.operators.replies import classification_fields
+
+    texts = {'{"risk_score": 72}': 72, '{"risk_score": 7e1}': 70, ' {"risk_score": 5} ': 5, '{"risk_score": 7.5}': None,
+             '{"risk_score": 72} trailing words': None, '{"risk_score": 72} {"a": 1}': None, '{"risk_score": 72}]': None,
+             '{"risk_score": "72"}': None, '{"risk_score": 72}, 1': None, '{"risk_score": 7': None, "": None}
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = table.select("text", classification_fields()["risk_score"].alias("score")).collect()
+    assert {r["text"]: r["score"] for r in got} == texts
