@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,43 +161,74 @@ def _fingerprint(elements: np.ndarray) -> int:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Counts (15 at most, two to a byte) of a set's elements in 64 or more equal ranges of the hash domain."""
-    bits = max((len(elements) // 8).bit_length(), 6)
+    """Counts (15 at most, two to a byte) of a set's elements in 64 to 4096 equal ranges of the hash domain."""
+    bits = min(max((len(elements) // 8).bit_length(), 6), 12)
     places = (elements >> np.uint64(64 - bits)).astype(np.int64)
     counts = np.minimum(np.bincount(places, minlength=1 << bits), 15).astype(np.uint8)
     return (counts[::2] << 4 | counts[1::2]).tobytes()
 
 
-def _counts(mark: bytes, width: int) -> np.ndarray:
-    """The counts of a sketch, summed to ``width`` ranges."""
-    pairs = np.frombuffer(mark, np.uint8)
-    return np.stack([pairs >> 4, pairs & 15], axis=1).reshape(width, -1).sum(axis=1, dtype=np.int64)
+def _counts(sketches: pa.Array, width: int) -> np.ndarray:
+    """The counts of sketches, each summed to ``width`` ranges, one row per sketch."""
+    out = np.empty((len(sketches), width), dtype=np.int16)
+    lengths = pc.binary_length(sketches).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        pairs = np.frombuffer(sketches.take(pa.array(rows)).buffers()[2], np.uint8)[:len(rows) * length]
+        halves = np.stack([pairs >> 4, pairs & 15], axis=1).reshape(len(rows), width, -1)
+        out[rows] = halves.sum(axis=2, dtype=np.int16)
+    return out
+
+
+def _near(counts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` (rows of ``counts``) differ in their counts by no more than similar sets can."""
+    step = max(1, 4_000_000 // counts.shape[1])
+    apart = [np.abs(counts[a[i:i + step]] - counts[b[i:i + step]]).sum(axis=1, dtype=np.int64)
+             for i in range(0, len(a), step)]
+    return np.concatenate([np.empty(0, np.int64), *apart]) * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
 
 
-def plausible_groups(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
-                     percent: int) -> Iterator[np.ndarray]:
-    """Groups of sets that may be linked: their sketches differ by no more than similar sets can.
+def plausible_groups(keys: np.ndarray, sizes: np.ndarray, sketches: pa.Array, percent: int) -> np.ndarray:
+    """For sets in ascending order of ``keys``: the place of one set that stands for each set's plausible group.
 
-    The counts of two sets differ by at most the number of elements that only
-    one of them has, so no similar pair is parted.
+    Sets of one key are in a group if links between sketches that similar sets
+    can have connect them. The counts of two sets differ by at most the number
+    of elements that only one of them has, so no similar pair is parted. All
+    keys are worked on together: in each turn the next set of every key is
+    compared with those of its key that are not in its group yet.
     """
-    # Sketches of different resolution are compared at the coarsest.
-    width = 2 * min(map(len, sketches))
-    counts = np.stack([_counts(mark, width) for mark in sketches])
-    waiting = np.ones(len(nodes), dtype=bool)
-    while waiting.any():
-        group = [int(waiting.argmax())]
-        waiting[group] = False
-        for i in group:
-            rest = np.flatnonzero(waiting)
-            if not len(rest):
-                break
-            apart = np.abs(counts[rest] - counts[i]).sum(axis=1)
-            near = rest[apart * (100 + percent) <= (100 - percent) * (sizes[rest] + sizes[i])]
-            waiting[near] = False
-            group += near.tolist()
-        if len(group) > 1:
-            yield nodes[group]
+    place = np.arange(len(keys))
+    if not len(keys):
+        return place
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    members = np.diff(np.append(starts, len(keys)))
+    # Sketches of different resolution are compared at the coarsest of their key.
+    narrowest = np.minimum.reduceat(pc.binary_length(sketches).to_numpy(), starts)
+    for length in np.unique(narrowest[members > 1]):
+        chosen = (members > 1) & (narrowest == length)
+        rows = np.flatnonzero(np.repeat(chosen, members))
+        counts, size = _counts(sketches.take(pa.array(rows)), 2 * int(length)), sizes[rows]
+        many = members[chosen]
+        key = np.repeat(np.arange(len(many)), many)
+        ends = np.cumsum(many)
+        label = np.arange(len(rows))
+        waiting, pivot = np.arange(len(rows)), (ends - many)[key]
+        while len(waiting):
+            apart = label[waiting] != label[pivot]
+            unfinished = np.bincount(key[waiting[apart]], minlength=len(many)) > 0
+            going_on = unfinished[key[waiting]]
+            waiting, pivot, apart = waiting[going_on], pivot[going_on], apart[going_on]
+            later = apart & (waiting > pivot)
+            near = _near(counts, size, waiting[later], pivot[later], percent)
+            joins = np.zeros(len(rows), dtype=bool)
+            joins[label[waiting[later][near]]] = True
+            moved = joins[label[waiting]]
+            label[waiting[moved]] = label[pivot[moved]]
+            pivot = pivot + 1
+            left = pivot < ends[key[waiting]]
+            waiting, pivot = waiting[left], pivot[left]
+        place[rows] = rows[label]
+    return place
 
 
 def _document_rows(documents: DataFrame, n: int) -> DataFrame:
@@ -249,36 +281,40 @@ def _plausible_links(shared: DataFrame, members: DataFrame, percent: int) -> Dat
     """Links (a, b) that keep together the texts of each signature whose sketches allow them to be similar."""
     sketches = members.groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
 
-    def links(held: dict[int, tuple[int, bytes]]) -> list[np.ndarray]:
-        if len(held) < 2:
-            return []
-        nodes = np.fromiter(held, np.int64, len(held))
-        sizes, marks = zip(*held.values())
-        return [np.stack([g, np.full(len(g), g.min())]) for g in plausible_groups(nodes, np.array(sizes), marks, percent)]
+    def links(rows: pa.RecordBatch, together: bool = False) -> pa.RecordBatch:
+        sig, node, size = (rows.column(i).to_numpy() for i in range(3))
+        place = np.zeros(len(sig), np.int64) if together else plausible_groups(sig, size, rows.column(3), percent)
+        tied = np.stack([node, node[place]], axis=1)
+        tied = np.unique(tied[tied[:, 0] != tied[:, 1]], axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 1])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, found = None, {}, []
+        rest, crowded = None, None
         for batch in batches:
-            for sig, node, size, mark in zip(*(c.to_pylist() for c in batch.columns)):
-                if sig != current:
-                    found += links(held)
-                    current, held = sig, {}
-                held[node] = (size, mark)
-                if len(held) > MOST_SKETCHES:
-                    # Too many to compare here: tie them all together, which parts no pair either.
-                    nodes = np.fromiter(held, np.int64, len(held))
-                    found.append(np.stack([nodes, np.full(len(nodes), nodes[0])]))
-                    held = {int(nodes[0]): held[int(nodes[0])]}
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-                found = []
-        if found := links(held):
-            a, b = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            if not batch.num_rows:
+                continue
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            sig = rows.column(0).to_numpy()
+            if crowded is not None:
+                more = int(np.searchsorted(sig, crowded, side="right"))
+                yield links(rows.slice(0, more), together=True)
+                if more == len(sig):
+                    rest = rows.slice(0, 1)
+                    continue
+                rows, sig, crowded = rows.slice(more), sig[more:], None
+            # The last signature may go on in the next batch.
+            done = int(np.searchsorted(sig, sig[-1]))
+            yield links(rows.slice(0, done))
+            rest = rows.slice(done)
+            if rest.num_rows > MOST_SKETCHES:
+                # Too many to compare here: tie them all together, which parts no pair either.
+                yield links(rest, together=True)
+                rest, crowded = rest.slice(0, 1), sig[-1]
+        if rest is not None:
+            yield links(rest, together=crowded is not None)
 
     rows = shared.join(sketches, "node").select("sig", "node", "n_shingles", "sketch")
-    return rows.repartition("sig").sortWithinPartitions("sig").mapInArrow(run, "a long, b long").where("a <> b")
+    return rows.repartition("sig").sortWithinPartitions("sig", "node").mapInArrow(run, "a long, b long").where("a <> b")
 
 
 def _set_rows(documents: DataFrame, n: int) -> DataFrame:

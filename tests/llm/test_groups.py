@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from galecast.llm.posting_lists import nearest_vectors
@@ -81,9 +82,22 @@ def test_sketches_part_no_similar_pair():
         x = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
         y = np.unique(np.concatenate([x[size // 10:], rng.integers(0, 1 << 64, size // 10, dtype=np.uint64)]))
         other = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
-        sets = [x, y, other]
-        groups = list(plausible_groups(np.arange(3), np.array(list(map(len, sets))), list(map(sketch, sets)), 80))
-        assert [g.tolist() for g in groups] == [[0, 1]]
+        sets = [other, x, y, x, other]
+        place = plausible_groups(np.array([1, 1, 1, 2, 2]), np.array(list(map(len, sets))),
+                                 pa.array(list(map(sketch, sets))), 80)
+        assert place[1] == place[2] and len(set(place.tolist())) == 4
+
+
+def test_chains_of_similar_sketches_are_one_group():
+    rng = np.random.default_rng(11)
+    values = rng.integers(0, 1 << 64, 900, dtype=np.uint64)
+    # Each set shares nine tenths with the next one; the ends of a chain share nothing.
+    chain = [np.unique(values[i:i + 300]) for i in range(0, 601, 30)]
+    alone = [np.unique(rng.integers(0, 1 << 64, 300, dtype=np.uint64)) for _ in range(3)]
+    order = rng.permutation(24)
+    sets = [(chain + alone)[i] for i in order]
+    place = plausible_groups(np.zeros(24, np.int64), np.full(24, 300), pa.array(list(map(sketch, sets))), 80)
+    assert len(set(place[order < 21].tolist())) == 1 and len(set(place.tolist())) == 4
 
 
 def test_shingle_sets_ignore_neighbouring_texts():
