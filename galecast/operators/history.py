@@ -455,29 +455,34 @@ def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int
     Only counties with rows in the old or the new delivery are recomputed
     (from the stored raw events, so late rows that fall into earlier months
     also refresh the trend columns of later months); every other county keeps
-    its stored rows. Applying the same shard again yields the same table.
+    its stored rows. Applying the same shard again yields the same table, and an
+    empty delivery clears its year.
+
+    The affected counties are stored before any event is replaced, under the
+    number of the history version they lead to. A run that stopped part-way
+    never finished that version, so the next run finds its counties there and
+    recomputes them too.
     """
-    from galecast.session import ensure_checkpoint_dir
-    from galecast.sources.tables import VersionedTable
+    from galecast.sources.tables import AppendLog, VersionedTable
 
-    ensure_checkpoint_dir(spark)
     events_dir = f"{store_root}/events"
     table = VersionedTable(spark, f"{store_root}/history")
     stored = table.read()
     shard = shard.where(F.col("shard_year") == shard_year)
     raw = spark.read.schema(shard.schema).parquet(events_dir)
     old_rows = raw.where(F.col("shard_year") == shard_year)
-    # The affected counties are fixed before the old delivery is replaced.
-    affected = _affected(old_rows).unionByName(_affected(shard)).distinct().checkpoint()
-    (shard.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard_year").parquet(events_dir))
+    version = table.current_version() + 1
+    pending = AppendLog(spark, f"{store_root}/affected/v={version:08d}")
+    pending.append(_affected(old_rows).unionByName(_affected(shard)).distinct())
+    affected = pending.read().distinct()
+    shard.drop("shard_year").write.mode("overwrite").parquet(f"{events_dir}/shard_year={shard_year}")
     raw = spark.read.schema(shard.schema).parquet(events_dir).where(
         F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR))
     keys = affected.select(F.col("county_fips").alias("cz_fips_code"),
                            F.col("county_name").alias("cz_name"), "state")
     fresh = historical_risk_master(raw.join(keys, ["cz_fips_code", "cz_name", "state"], "left_semi"), as_of)
     kept = stored.join(affected, KEY, "left_anti")
-    return table.write(kept.unionByName(fresh.select(*stored.columns)))
+    return table.write(kept.unionByName(fresh.select(*stored.columns)), version)
 
 
 APPEND_COLUMNS = [

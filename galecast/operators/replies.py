@@ -153,7 +153,9 @@ def upsert_latest_outputs(spark: SparkSession, root: str, batch: DataFrame,
     """Merge a batch of raw replies into the keyed latest-output table under ``root``.
 
     New replies (by ``reply_id``) are appended to a reply log; keys the batch
-    touches are recomputed from the log and every other key keeps its row.
+    touches are recomputed from the log and every other key keeps its row. Keys
+    of earlier batches that were logged but never reached the table, because a
+    run stopped in between, are recomputed as well.
     Replaying a batch, or the same replies again, leaves the table unchanged.
     """
     log = AppendLog(spark, f"{root}/replies")
@@ -168,7 +170,9 @@ def upsert_latest_outputs(spark: SparkSession, root: str, batch: DataFrame,
         new = new.join(current_log.select("reply_id"), "reply_id", "left_anti")
     written = log.append(new, batch_id)
     all_replies = log.read(batch.schema, before=written + 1)
-    touched = spark.read.schema(batch.schema).parquet(log._dir(written)).select(*KEY, "task").distinct()
+    merged = [v for v in table.versions() if v < written]
+    touched = log.read(batch.schema, before=written + 1, after=merged[-1] if merged else None).select(
+        *KEY, "task").distinct()
     fresh = latest_model_outputs(reply_texts(all_replies.join(touched, [*KEY, "task"], "left_semi")))
     previous = table.read(before=written)
     if previous is not None:

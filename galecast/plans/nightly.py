@@ -1,11 +1,12 @@
 """The nightly rebuild: every stage table in dependency order at one clock.
 
-Each stage is published under ``<output>/as_of=<clock>/<route>/<stage>`` only
+Each stage is published under ``<output>/as_of=<clock>/input=<mark>/<route>/<stage>`` only
 once complete (written to staging, then renamed), and every later stage reads
 the published table, so the lineage of one stage never reaches back through
 the others. A run that stops part-way and is started again with the same
 clock, output and route skips the stages already published and resumes at
-the first missing one.
+the first missing one. The mark stands for the input files, so a run on other
+or changed input builds every stage anew.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from galecast.config import DEFAULT_AS_OF
 from galecast.operators import history, profile, replies, reports, rules, text, vectors
 from galecast.sources.readers import Tables
-from galecast.sources.tables import committed, path_exists, publish
+from galecast.sources.tables import committed, content_mark, path_exists, publish
 
 SYNTHESIS_COLUMNS = [
     "county_fips", "county_name", "state", "risk_score", "risk_tier", "has_abnormal_activity",
@@ -43,16 +44,20 @@ class StageRunner:
         return publish(self.spark, build(), final, self.staging)
 
 
-def run_folder(output: str, as_of: datetime, use_replies: bool) -> str:
+INPUTS = ["storm_events", "hail_reports", "tornado_reports", "wind_reports", "profile_vectors", "model_replies"]
+
+
+def run_folder(output: str, as_of: datetime, mark: str, use_replies: bool) -> str:
     stamp = as_of.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{output.rstrip('/')}/as_of={stamp}/{'replies' if use_replies else 'rules'}"
+    return f"{output.rstrip('/')}/as_of={stamp}/input={mark}/{'replies' if use_replies else 'rules'}"
 
 
 def nightly_risk_refresh(spark: SparkSession, data_root: str, output: str,
                          as_of: datetime = DEFAULT_AS_OF, use_replies: bool = False) -> DataFrame:
     """Rebuild all stage tables for ``as_of`` and return the prediction table."""
     t = Tables(spark, data_root)
-    run = StageRunner(spark, run_folder(output, as_of, use_replies))
+    mark = content_mark(spark, [t.path(name) for name in INPUTS])
+    run = StageRunner(spark, run_folder(output, as_of, mark, use_replies))
     hist = run.stage("historical_risk_master",
                      lambda: history.historical_risk_master(t.storm_shards(), as_of))
     master = run.stage("event_reports_master", lambda: reports.event_reports_master(

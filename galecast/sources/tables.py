@@ -10,6 +10,8 @@ ever overwritten.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,6 +38,18 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def content_mark(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or written anew."""
+    found = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 class VersionedTable:
     """A table under ``root`` kept as ``v=NNNNNNNN`` folders; the newest committed one is current."""
 
@@ -99,9 +113,10 @@ class AppendLog:
                     out.append(b)
         return sorted(out)
 
-    def read(self, schema=None, before: int | None = None) -> DataFrame | None:
-        """Rows of the committed batches (only those numbered below ``before`` if given)."""
-        paths = [self._dir(b) for b in self.batches() if before is None or b < before]
+    def read(self, schema=None, before: int | None = None, after: int | None = None) -> DataFrame | None:
+        """Rows of the committed batches (only those numbered below ``before`` and above ``after`` if given)."""
+        paths = [self._dir(b) for b in self.batches()
+                 if (before is None or b < before) and (after is None or b > after)]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

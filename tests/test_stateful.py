@@ -6,10 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from galecast.operators import history, reports
+from galecast.operators import history, replies, reports
 from galecast.plans import jobs
 from galecast.plans.nightly import nightly_risk_refresh
 from galecast.sources.readers import Tables
+from galecast.sources.tables import VersionedTable
 from galecast.streaming import reports as streams
 from tests.conftest import rows_of
 
@@ -101,6 +102,57 @@ def test_append_shard_equals_full_rebuild_and_is_idempotent(spark, root):
     assert rows_of(twice, cols) == rows_of(full, cols)
 
 
+class Stopped(Exception):
+    """Stands for a job that is ended between two of its writes."""
+
+
+def _stop(*_):
+    raise Stopped
+
+
+def test_append_shard_finishes_a_stopped_delivery(spark, root, monkeypatch):
+    events = Tables(spark, root).storm_events().where(F.col("shard_year") >= 2023)
+    year = events.where(F.col("shard_year") == 2025)
+    gone = year.select("cz_fips_code", "cz_name", "state").orderBy("cz_fips_code", "cz_name", "state").limit(1)
+    fewer = year.join(gone, ["cz_fips_code", "cz_name", "state"], "left_anti").select(*year.columns)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    history.build_history_store(spark, store, events)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "write", _stop)
+        with pytest.raises(Stopped):
+            history.append_storm_shard(spark, store, fewer, 2025)
+    others = events.where(F.col("shard_year") != 2025)
+    for delivery in (fewer, year.limit(0)):
+        got = history.append_storm_shard(spark, store, delivery, 2025)
+        assert rows_of(got) == rows_of(history.historical_risk_master(others.unionByName(delivery)).select(*got.columns))
+
+
+def test_replies_of_a_stopped_batch_reach_the_table(spark, root, monkeypatch):
+    stored = Tables(spark, root).model_replies()
+    parts = [stored.where(F.pmod(F.xxhash64("reply_id"), F.lit(3)) == i) for i in range(3)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/latest"
+    replies.upsert_latest_outputs(spark, folder, parts[0])
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "write", _stop)
+        with pytest.raises(Stopped):
+            replies.upsert_latest_outputs(spark, folder, parts[1])
+    replies.upsert_latest_outputs(spark, folder, parts[1])
+    got = replies.upsert_latest_outputs(spark, folder, parts[2])
+    once = replies.latest_model_outputs(replies.reply_texts(stored.dropDuplicates(["reply_id"])))
+    assert rows_of(got) == rows_of(once.select(*got.columns))
+
+
+def test_nightly_refresh_follows_its_input(spark, tmp_path):
+    from galecast.sources.tables import content_mark
+
+    table = str(tmp_path / "table")
+    spark.range(3).write.parquet(table)
+    before = content_mark(spark, [table])
+    assert content_mark(spark, [table]) == before
+    spark.range(1).write.mode("append").parquet(table)
+    assert content_mark(spark, [table]) != before
+
+
 def test_nightly_refresh_resumes(spark, root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/nightly"
     first = nightly_risk_refresh(spark, root, out)
