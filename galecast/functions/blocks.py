@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -61,7 +61,8 @@ def _replicated_blocks(queries: DataFrame, base: DataFrame, qid: list[str], bid:
 def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[str],
                  qvec: str, bvec: str, k: int, pkey: list[str] | None = None,
                  exclude: list[tuple[str, str]] | None = None,
-                 block_rows: int = DEFAULT_BLOCK_ROWS, slack: float = 1e-8) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, slack: float = 1e-8,
+                 spare: int | None = None) -> DataFrame:
     """Candidate neighbours per query: for every block pair, the local top ``k`` by cosine.
 
     Returns (query id columns, base id columns, ``similarity``). Every true
@@ -70,6 +71,9 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     the same values in an ``exclude`` pair (query column, base column) are
     never paired. Vectors must be non-zero and, within a ``pkey`` value, of
     one width.
+
+    With ``spare`` set, pairs are ranked in single precision and only the best
+    ``k + spare`` of a block pair are scored exactly and returned.
     """
     pkey = list(pkey or [])
     exclude = list(exclude or [])
@@ -83,25 +87,33 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     )
     schema = StructType(out_fields)
 
+    def found(qdf, bdf, qi, bi, similarity) -> pd.DataFrame:
+        res = {c: qdf[c].to_numpy()[qi] for c in qid}
+        res.update({c: bdf[c].to_numpy()[bi] for c in bid})
+        return pd.DataFrame(res | {"similarity": similarity})
+
     def score(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
-        s = _unit_rows(qdf["_qv"]) @ _unit_rows(bdf["_bv"]).T
+        qv, bv = _unit_rows(qdf["_qv"]), _unit_rows(bdf["_bv"])
+        s = qv @ bv.T if spare is None else qv.astype(np.float32) @ bv.astype(np.float32).T
         if exclude:
             same = np.ones(s.shape, dtype=bool)
             for qc, bc in exclude:
                 same &= qdf[qc].to_numpy()[:, None] == bdf[bc].to_numpy()[None, :]
             s[same] = -np.inf
+        if spare is not None:
+            best = np.argpartition(-s, min(k + spare, s.shape[1]) - 1, axis=1)[:, :k + spare]
+            qi, column = np.nonzero(np.isfinite(np.take_along_axis(s, best, axis=1)))
+            bi = best[qi, column]
+            return found(qdf, bdf, qi, bi, np.einsum("ij,ij->i", qv[qi], bv[bi]))
         kk = min(k, s.shape[1])
         # The k-th best similarity per query; keep everything within ``slack`` of it
         # so rounding ties at the boundary are resolved later, exactly, in Spark.
         kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
         keep = (s >= (kth - slack)[:, None]) & np.isfinite(s)
         qi, bi = np.nonzero(keep)
-        res = {c: qdf[c].to_numpy()[qi] for c in qid}
-        res.update({c: bdf[c].to_numpy()[bi] for c in bid})
-        res["similarity"] = s[qi, bi]
-        return pd.DataFrame(res)
+        return found(qdf, bdf, qi, bi, s[qi, bi])
 
     keys = [*pkey, "_qb", "_bb"]
     return q.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(score, schema)
@@ -162,50 +174,6 @@ def similarity_links(nodes: DataFrame, nid: list[str], vec: str, threshold: floa
     return q.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(links, schema)
 
 
-def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 7) -> DataFrame:
-    """Random-hyperplane hash of each vector for ``tables`` independent hash tables.
-
-    Adds ``lsh_table`` and ``lsh_bucket`` (one row per table). Vectors of
-    similar direction share a bucket in at least one table with high
-    probability; the hyperplanes are drawn from a fixed seed per width.
-    """
-    out_schema = StructType(df.schema.fields + [
-        StructField("lsh_table", LongType()), StructField("lsh_bucket", LongType())])
-    names = df.columns
-    planes_by_dim: dict[int, np.ndarray] = {}
-
-    def planes(d: int) -> np.ndarray:
-        if d not in planes_by_dim:
-            rng = np.random.default_rng(seed + d)
-            planes_by_dim[d] = rng.standard_normal((d, tables * bits))
-        return planes_by_dim[d]
-
-    weights = (1 << np.arange(bits)).astype(np.int64)
-
-    def hash_batches(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows = []
-            by_dim: dict[int, list[int]] = {}
-            for i, v in enumerate(pdf[vec]):
-                by_dim.setdefault(len(v), []).append(i)
-            for d, idx in by_dim.items():
-                m = np.stack([np.asarray(pdf[vec].iloc[i], dtype=np.float64) for i in idx])
-                signs = (m @ planes(d)) >= 0
-                codes = signs.reshape(len(idx), tables, bits) @ weights
-                for r, i in enumerate(idx):
-                    for t in range(tables):
-                        rows.append((i, t, int(codes[r, t])))
-            pos = [r[0] for r in rows]
-            out = pdf.iloc[pos].reset_index(drop=True)
-            out["lsh_table"] = [r[1] for r in rows]
-            out["lsh_bucket"] = [r[2] for r in rows]
-            yield out[names + ["lsh_table", "lsh_bucket"]]
-
-    return df.mapInPandas(hash_batches, out_schema)
-
-
 # Ship this module's task functions by value, so executors run them without
 # having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

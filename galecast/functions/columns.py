@@ -55,6 +55,13 @@ def civil_hour_index(ts) -> Column:
     return F.unix_date(F.to_date(col_(ts))).cast("long") * 24 + F.hour(col_(ts))
 
 
+def civil_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a civil time, as if it were UTC."""
+    c = col_(ts)
+    minutes = civil_hour_index(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def hour_boundaries(begin, end) -> Column:
     """Hour boundaries crossed between two civil times (negative if ``end`` is earlier).
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ from galecast.functions.columns import (
     sorted_join,
     zero_if_null,
 )
+from galecast.sources.schemas import STORM_EVENTS
+from galecast.sources.tables import VersionedTable
+
+EVENT_COLUMNS = STORM_EVENTS.fieldNames()
 
 HISTORY_GROUP = [
     "state_fips_code", "county_fips", "county_name", "state",
@@ -70,20 +75,32 @@ def monthly_aggregates(shards: DataFrame) -> DataFrame:
         "damage", "deaths", "injuries", "magnitude", "tor_f_scale",
         hour_boundaries("event_begin_time", "event_end_time").alias("duration_hours"),
     )
-    return ev.groupBy(*HISTORY_GROUP).agg(
-        F.count(F.lit(1)).alias("event_count"),
+    # Tornado scales are few, so grouping by them first leaves plain sums and
+    # maxima over the events; the sets are collected from that small result.
+    by_scale = ev.groupBy(*HISTORY_GROUP, "tor_f_scale").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("property_damage").alias("property_damage"), F.sum("crop_damage").alias("crop_damage"),
+        F.sum("damage").alias("damage"), F.max("damage").alias("max_damage"),
+        F.sum("deaths").alias("deaths"), F.sum("injuries").alias("injuries"),
+        F.sum("magnitude").alias("magnitude"), F.count("magnitude").alias("magnitudes"),
+        F.max("magnitude").alias("max_magnitude"),
+        F.sum("duration_hours").alias("hours"), F.count("duration_hours").alias("durations"),
+        F.max("duration_hours").alias("max_hours"),
+    )
+    return by_scale.groupBy(*HISTORY_GROUP).agg(
+        F.sum("events").alias("event_count"),
         F.sum("property_damage").alias("total_property_damage"),
         F.sum("crop_damage").alias("total_crop_damage"),
         F.sum("damage").alias("total_damage"),
-        F.avg("damage").alias("avg_damage_per_event"),
-        F.max("damage").alias("max_single_event_damage"),
+        (F.sum("damage") / F.sum("events")).alias("avg_damage_per_event"),
+        F.max("max_damage").alias("max_single_event_damage"),
         F.sum("deaths").alias("total_deaths"),
         F.sum("injuries").alias("total_injuries"),
-        F.avg("magnitude").alias("avg_magnitude"),
-        F.max("magnitude").alias("max_magnitude"),
+        F.try_divide(F.sum("magnitude"), F.sum("magnitudes")).alias("avg_magnitude"),
+        F.max("max_magnitude").alias("max_magnitude"),
         sorted_join(F.collect_set("tor_f_scale")).alias("tornado_scales_observed"),
-        F.avg("duration_hours").alias("avg_event_duration_hours"),
-        F.max("duration_hours").cast("long").alias("max_event_duration_hours"),
+        F.try_divide(F.sum("hours"), F.sum("durations")).alias("avg_event_duration_hours"),
+        F.max("max_hours").cast("long").alias("max_event_duration_hours"),
     )
 
 
@@ -170,6 +187,81 @@ def county_history_summary(history: DataFrame, as_of: datetime = DEFAULT_AS_OF)
     )
 
 
+RETURN_PERIODS = [5, 10, 25, 50]
+
+
+def loss_return_periods(history: DataFrame, first_year: int = HISTORY_START_YEAR, last_year: int = 2024) -> DataFrame:
+    """Mean yearly loss, and the loss reached once in 5, 10, 25 and 50 years, per county, state and nationwide.
+
+    Years without events count as years without loss. With n full years, the
+    N-year loss is the k-th largest yearly loss, k = (n + 1) / N rounded down.
+    """
+    n = last_year - first_year + 1
+    yearly = history.where(F.col("event_year").between(first_year, last_year)).groupBy(*KEY, "event_year").agg(
+        F.sum("total_damage").alias("loss"))
+    scopes = yearly.withColumn("_scope", F.explode(F.array(
+        F.struct(F.lit("COUNTY").alias("scope"), *KEY),
+        F.struct(F.lit("STATE").alias("scope"), F.lit(None).cast("string").alias("county_fips"),
+                 F.lit(None).cast("string").alias("county_name"), "state"),
+        F.struct(F.lit("ALL").alias("scope"), *[F.lit(None).cast("string").alias(c) for c in KEY]))))
+    # At most one number per year is collected for a scope.
+    losses = scopes.groupBy("_scope", "event_year").agg(F.sum("loss").alias("loss")).groupBy("_scope").agg(
+        F.collect_list("loss").alias("_losses"), F.sum("loss").alias("_sum"),
+        F.count_if(F.col("loss") > 0).cast("int").alias("loss_years"))
+    quiet = F.array_repeat(F.lit(0).cast("long"), F.lit(n) - F.size("_losses"))
+    ranked = F.sort_array(F.concat("_losses", quiet), asc=False)
+    rows = losses.withColumn("_ranked", ranked).withColumn(
+        "return_period", F.explode(F.array(*[F.lit(p) for p in RETURN_PERIODS if p <= n + 1])))
+    place = F.floor(F.lit(n + 1) / F.col("return_period")).cast("int")
+    return rows.select("_scope.*", "return_period", F.element_at("_ranked", place).alias("loss"),
+                       (F.col("_sum") / F.lit(float(n))).alias("average_annual_loss"), "loss_years")
+
+
+def _best_version():
+    """A row as a struct whose minimum is the version to keep: latest file, then largest damage, then smallest rest."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "shard_year", "damage_property", "damage_crops")]
+    return F.struct(
+        (-F.col("shard_year")).alias("_file"),
+        F.col("damage_property").isNull().alias("_p0"), (-F.col("damage_property")).alias("_p1"),
+        F.col("damage_crops").isNull().alias("_c0"), (-F.col("damage_crops")).alias("_c1"),
+        *rest, "shard_year", "damage_property", "damage_crops")
+
+
+def resolved_storm_events(shards: DataFrame) -> DataFrame:
+    """One row per event id, repeats and corrections resolved, with its numbers of versions and deliveries.
+
+    Names and event types are trimmed and upper-cased first. Rows without a
+    county code are no versions; an event that has only such rows keeps its
+    best one with ``versions`` 0. Equal rows are combined before the shuffle,
+    so an id delivered very often stays small.
+    """
+    rows = shards.withColumns({"cz_name": fold("cz_name"), "event_type": fold("event_type")}).select(*EVENT_COLUMNS)
+    coded = F.col("cz_fips_code").isNotNull()
+    distinct = rows.select("event_id", coded.alias("_coded"), *row_fingerprint(EVENT_COLUMNS),
+                           _best_version().alias("_row")).groupBy("event_id", "_coded", "_fp1", "_fp2").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("_row").alias("_row"))
+    events = distinct.groupBy("event_id").agg(
+        F.min(F.struct((~F.col("_coded")).alias("_uncoded"), "_row")).alias("_best"),
+        F.count_if("_coded").alias("versions"), F.sum("_copies").alias("deliveries"))
+    return events.select("event_id", *[F.col(f"_best._row.{c}").alias(c) for c in EVENT_COLUMNS[1:]],
+                         "versions", "deliveries")
+
+
+def corrected_storm_events(shards: DataFrame, root: str) -> DataFrame:
+    """Write the clean event table, and the events without a county code to their own table, under ``root``.
+
+    Returns the clean table, re-read from ``root/events``; the others are in
+    ``root/without_county``. A later run replaces both.
+    """
+    spark = shards.sparkSession
+    resolved = resolved_storm_events(shards).persist(StorageLevel.DISK_ONLY)
+    try:
+        VersionedTable(spark, f"{root}/without_county").write(resolved.where(F.col("versions") == 0))
+        return VersionedTable(spark, f"{root}/events").write(resolved.where(F.col("versions") > 0))
+    finally:
+        resolved.unpersist()
+
+
 def calendar_damage_trends(history: DataFrame) -> DataFrame:
     """Monthly county damage with calendar-true 36-month mean and 12-month lag.
 
@@ -439,7 +531,6 @@ def _affected(events: DataFrame) -> DataFrame:
 def build_history_store(spark, store_root: str, events: DataFrame,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Start a history store: raw events split by ``shard_year`` plus the history table."""
-    from galecast.sources.tables import VersionedTable
 
     events.write.mode("overwrite").partitionBy("shard_year").parquet(f"{store_root}/events")
     raw = spark.read.parquet(f"{store_root}/events")
@@ -463,7 +554,7 @@ def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int
     never finished that version, so the next run finds its counties there and
     recomputes them too.
     """
-    from galecast.sources.tables import AppendLog, VersionedTable
+    from galecast.sources.tables import AppendLog
 
     events_dir = f"{store_root}/events"
     table = VersionedTable(spark, f"{store_root}/history")

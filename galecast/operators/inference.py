@@ -29,6 +29,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from galecast.config import DEFAULT_AS_OF, EMBEDDING_DIM, KEY
 from galecast.functions.columns import as_of_lit
 from galecast.operators.replies import classification_fields, response_text, strict_bool
+from galecast.operators.rules import (
+    alert_context,
+    has_increasing_risk,
+    is_abnormal_activity,
+    should_alert_customers,
+    with_classification,
+)
 from galecast.operators.vectors import embedding_status
 
 
@@ -90,6 +97,28 @@ class ExtractiveTextBackend:
         return out
 
 
+def _with_last_paragraph(prompt: str, text):
+    return F.concat(F.col(prompt), F.lit("\n\n"), text)
+
+
+def with_rule_classification(class_prompts: DataFrame) -> DataFrame:
+    """Classification prompts that end with the rules' own answer as JSON.
+
+    A model can take it as a reference; ``ExtractiveTextBackend`` repeats it.
+    """
+    fields = ["risk_score", "risk_tier", "confidence_level", "primary_hazard", "premium_factor"]
+    answered = with_classification(class_prompts)
+    return answered.withColumn("prompt", _with_last_paragraph("prompt", F.to_json(F.struct(*fields)))).drop(*fields)
+
+
+def with_rule_alerts(conditions: DataFrame) -> DataFrame:
+    """Alert prompts that end with the rules' own answer, TRUE or FALSE."""
+    answers = {"abnormal_activity_prompt": is_abnormal_activity(), "customer_alert_prompt": should_alert_customers(),
+               "increasing_risk_prompt": has_increasing_risk()}
+    return conditions.withColumns({
+        prompt: _with_last_paragraph(prompt, F.upper(answer.cast("string"))) for prompt, answer in answers.items()})
+
+
 def _call_in_batches(fn, values, batch_size, retries):
     results = [None] * len(values)
     errors = [None] * len(values)
@@ -217,8 +246,6 @@ def ai_risk_classifications(class_prompts: DataFrame, backend,
 def alert_triggers(conditions: DataFrame, backend, options: GenerationOptions | None = None,
                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Three yes/no model answers per active county, with priority, context and prompts used."""
-    from galecast.operators.rules import alert_context
-
     rows = conditions.select(*KEY, "current_activity_level", "current_severe_threats",
                              "annual_event_frequency", "abnormal_activity_prompt",
                              "customer_alert_prompt", "increasing_risk_prompt", "suggested_priority")

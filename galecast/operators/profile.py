@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from galecast.config import DEFAULT_AS_OF, HISTORY_START_YEAR, KEY, RECENT_HOURS
 from galecast.functions.columns import as_of_lit, fold
-from galecast.operators.reports import recent_report_summary
+from galecast.operators.reports import recent_activity
 
 PROFILE_COLUMNS = [
     *KEY, "total_historical_events", "total_historical_damage", "avg_monthly_damage",
@@ -74,30 +74,30 @@ def classify_profile(joined: DataFrame, as_of: datetime) -> DataFrame:
     return out.withColumn("preliminary_risk_classification", risk_zone())
 
 
-def enriched_location_master(summary: DataFrame, master: DataFrame,
+def enriched_location_master(summary: DataFrame, aged_reports: DataFrame,
                              as_of: datetime = DEFAULT_AS_OF,
                              hours: int = RECENT_HOURS) -> DataFrame:
-    """County profile: history summary left-joined to recent activity on exact name and state."""
-    recent = recent_report_summary(master, hours).select(
-        F.col("county").alias("_rc"), F.col("state").alias("_rs"),
-        "preliminary_report_count_30d", "severe_reports_30d", "hours_since_last_report",
-    )
+    """County profile: history summary left-joined to recent activity on exact name and state.
+
+    ``aged_reports`` needs only the report columns and ``hours_since_report``.
+    """
+    recent = recent_activity(aged_reports, hours).withColumnsRenamed({"county": "_rc", "state": "_rs"})
     j = summary.join(
         recent, (F.col("county_name") == F.col("_rc")) & (F.col("state") == F.col("_rs")), "left"
     )
     j = j.withColumns({
-        "current_activity_level": F.coalesce("preliminary_report_count_30d", F.lit(0)).cast("long"),
-        "current_severe_threats": F.coalesce("severe_reports_30d", F.lit(0)).cast("long"),
+        "current_activity_level": F.coalesce("reports", F.lit(0)).cast("long"),
+        "current_severe_threats": F.coalesce("severe_reports", F.lit(0)).cast("long"),
         "hours_since_activity": F.coalesce("hours_since_last_report", F.lit(NO_ACTIVITY_HOURS)).cast("long"),
     })
     return classify_profile(j, as_of).select(*PROFILE_COLUMNS)
 
 
-def county_activity_normalized(summary: DataFrame, master: DataFrame,
+def county_activity_normalized(summary: DataFrame, aged_reports: DataFrame,
                                as_of: datetime = DEFAULT_AS_OF,
                                hours: int = RECENT_HOURS) -> DataFrame:
     """The profile with report counties matched after case and edge-space folding."""
-    r = master.where(F.col("hours_since_report") <= hours)
+    r = aged_reports.where(F.col("hours_since_report") <= hours)
     recent = r.groupBy(fold("county").alias("_fc"), fold("state").alias("_fs")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("severity_category") == "SEVERE").alias("_sev"),

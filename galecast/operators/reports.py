@@ -150,6 +150,11 @@ def event_reports_master(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) ->
     )
 
 
+def with_report_age(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Reports with their age in whole hours at build time."""
+    return reports.withColumn("hours_since_report", whole_hours_between("timestamp", as_of_lit(as_of)))
+
+
 def recent_reports(master: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
     """Reports at most ``hours`` old at build time (reports dated later included)."""
     return master.where(F.col("hours_since_report") <= hours)
@@ -174,6 +179,13 @@ def recent_report_summary(master: DataFrame, hours: int = RECENT_HOURS,
     )
 
 
+def recent_activity(aged_reports: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
+    """Per county and state: number, severe number and least age of the last ``hours`` of reports."""
+    return recent_reports(aged_reports, hours).groupBy("county", "state").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("severity_category") == "SEVERE").alias("severe_reports"),
+        F.min("hours_since_report").alias("hours_since_last_report"))
+
+
 def _feed_defects(df: DataFrame, feed: str, measure: str, as_of: datetime,
                   unmapped) -> DataFrame:
     cols = df.columns

@@ -247,6 +247,38 @@ def assessment_text() -> F.Column:
     )
 
 
+def rule_territory_commentary(profile: DataFrame) -> DataFrame:
+    """Each county's territory report written field by field from the rules alone."""
+    rows = with_territory(with_classification(profile))
+    total = F.col("total_historical_damage")
+    # Whole-number arithmetic rounds the share half up without losing digits.
+    share = F.when(total == 0, F.lit(0).cast("long")).otherwise(
+        F.expr("(200 * worst_case_event + total_historical_damage) div (2 * total_historical_damage)"))
+
+    def text(template, *values):
+        return F.format_string(template, *values)
+
+    def three_decimals(c):
+        return F.format_string("%.3f", F.col(c))
+
+    rows = rows.withColumns({
+        "zone": F.col("preliminary_risk_classification"),
+        "loss_factor": text("Worst event $%d, %d%% of $%d", F.col("worst_case_event"), share, total),
+        "frequency_factor": text("%d events, %s", F.col("total_historical_events"), F.col("frequency_class")),
+        "trend_factor": text("%s, $%d of $%d recent", F.col("trajectory"), F.col("recent_5yr_damage"), total),
+        "rating": three_decimals("rating_factor"),
+        "strategy": F.concat_ws(", ", "value_limit", "attachment", "appetite"),
+    })
+    lines = {"Classification": F.col("zone"), "Loss": F.col("loss_factor"), "Frequency": F.col("frequency_factor"),
+             "Trend": F.col("trend_factor"), "Rating": F.col("rating"), "Strategy": F.col("strategy"),
+             "Score": F.col("risk_score").cast("string"), "Premium": three_decimals("premium_factor")}
+    report = F.concat_ws(
+        "\n", F.concat(F.lit("County: "), "county_name", F.lit(", "), "state"),
+        *[F.concat(F.lit(f"{title}: "), value) for title, value in lines.items()])
+    return rows.select(*KEY, "zone", "loss_factor", "frequency_factor", "trend_factor", "rating", "strategy",
+                       report.alias("report"))
+
+
 def territory_assessment_text(profile: DataFrame, commentary: DataFrame | None = None) -> DataFrame:
     """Underwriting report per county from the zone, rules and territory evaluation.
 

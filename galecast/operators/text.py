@@ -90,7 +90,7 @@ def assessment_prompts(prep: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     years, y = _years(as_of), str(as_of.year)
     underwriting = F.concat(
         F.lit(rubric), F.lit(f"\n\nEvaluate this county from {years} years of storm records "
-                             f"(1950 to {y}):\n"),
+                             f"(1950 to {y}):\n\n"),
         F.col("risk_context"),
     )
     monitoring = F.concat(

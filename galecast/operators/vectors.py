@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.config import EMBEDDING_DIM, KEY
-from galecast.functions.blocks import cosine_top_k, lsh_buckets, similarity_links
+from galecast.functions.blocks import cosine_top_k, similarity_links
 from galecast.session import ensure_checkpoint_dir
 
 Q_KEY = ["q_fips", "q_name", "q_state"]
@@ -43,18 +43,22 @@ def vector_quality_summary(vectors: DataFrame, dim: int = EMBEDDING_DIM) -> Data
     right = v.isNotNull() & (F.size(v) == dim)
     zero = right & F.forall(v, lambda x: x == 0)
     norm = vector_norm()
-    latest = F.max(F.struct("created_at", "vector_id")).over(Window.partitionBy("kind", *KEY))
-    flagged = vectors.withColumn(
-        "_superseded", F.struct("created_at", "vector_id") != latest)
-    return flagged.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("vectors"),
-        F.count_if(v.isNull()).alias("null_vectors"),
-        F.count_if(v.isNotNull() & (F.size(v) != dim)).alias("wrong_width"),
-        F.count_if(zero).alias("zero_vectors"),
-        F.count_if(right & ~zero & ((norm < 0.99) | (norm > 1.01))).alias("off_unit"),
-        F.count_if("_superseded").alias("superseded"),
-        F.size(F.collect_set(F.struct(*KEY))).cast("long").alias("counties"),
-    )
+    flags = {
+        "null_vectors": v.isNull(),
+        "wrong_width": v.isNotNull() & (F.size(v) != dim),
+        "zero_vectors": zero,
+        "off_unit": right & ~zero & ((norm < 0.99) | (norm > 1.01)),
+    }
+    # Vectors become flags before any shuffle; then calls are counted, counties and kinds summed.
+    flagged = vectors.select("kind", *KEY, "created_at", "vector_id", *[f.alias(name) for name, f in flags.items()])
+    calls = flagged.groupBy("kind", *KEY, "created_at", "vector_id").agg(
+        F.count(F.lit(1)).alias("vectors"), *[F.count_if(name).alias(name) for name in flags])
+    counties = calls.groupBy("kind", *KEY).agg(
+        F.sum("vectors").alias("vectors"), *[F.sum(name).alias(name) for name in flags],
+        F.max(F.struct("created_at", "vector_id", "vectors"))["vectors"].alias("_latest"))
+    return counties.groupBy("kind").agg(
+        F.sum("vectors").alias("vectors"), *[F.sum(name).alias(name) for name in flags],
+        F.sum(F.col("vectors") - F.col("_latest")).alias("superseded"), F.count(F.lit(1)).alias("counties"))
 
 
 def complete_embeddings(vectors: DataFrame, prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -88,7 +92,7 @@ def _stored(df: DataFrame) -> DataFrame:
 
 def _ranked_search(requests: DataFrame, base: DataFrame, vec: str, k: int = 10) -> DataFrame:
     """Per request: first ``k`` base counties by rounded cosine distance then triple; self dropped after."""
-    base = _stored(base)
+    base = _stored(base.select(*KEY, vec, "preliminary_risk_classification", "risk_summary"))
     b = base.select(*[F.col(a).alias(b) for a, b in zip(KEY, B_KEY)], F.col(vec).alias("_bv"),
                     F.size(vec).alias("_dim"))
     qv = base.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)], F.col(vec).alias("_qv"),
@@ -147,41 +151,24 @@ def _sides(base: DataFrame, vec: str):
 
 def all_pairs_similar_counties(complete: DataFrame, k: int = 10) -> DataFrame:
     """Exact ten nearest other counties for every valid county."""
-    q, b = _sides(_stored(valid_base(complete)), "risk_embedding_vector")
+    q, b = _sides(_stored(valid_base(complete).select(*KEY, "risk_embedding_vector")), "risk_embedding_vector")
     cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim"],
                         exclude=list(zip(Q_KEY, B_KEY)))
     return _pairs_output(cand, k)
 
 
-def approx_similar_counties(complete: DataFrame, k: int = 10, tables: int = 16,
-                            bits: int | None = None, seed: int = 7,
-                            bucket_target: int = 4096) -> DataFrame:
-    """Approximate ten nearest counties: exact scoring only inside shared LSH buckets.
+def approx_similar_counties(complete: DataFrame, k: int = 10, spare: int = 10) -> DataFrame:
+    """Approximate ten nearest counties for every valid county.
 
-    Each of ``tables`` random-hyperplane hashes splits the counties into
-    2**``bits`` buckets; a county is compared only with counties that share a
-    bucket in some table, which cuts the work by about 2**``bits`` / ``tables``
-    while near neighbours almost always collide at least once. By default
-    ``bits`` grows with the county count so buckets hold about
-    ``bucket_target`` counties; below that size the search is exact (one
-    table, one bucket). Scores are always exact cosines.
+    All pairs are ranked in single precision, which halves the work of the
+    exact search; the ``k + spare`` best of each block are then scored
+    exactly. A neighbour is missed only when more than ``spare`` others of its
+    block lie within the rounding error (about 1e-6) of it. The method and its
+    parameters are the same for every number of counties.
     """
-    import math
-
-    base = _stored(valid_base(complete).select(*KEY, F.col("risk_embedding_vector").alias("v")))
-    if bits is None:
-        n = base.count()
-        bits = max(0, int(math.floor(math.log2(max(n, 1) / bucket_target))))
-    if bits == 0:
-        tables = 1
-    hashed = _stored(lsh_buckets(base, "v", tables, bits, seed))
-    q = hashed.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)], F.col("v").alias("_qv"),
-                      F.size("v").alias("_dim"), "lsh_table", "lsh_bucket")
-    b = hashed.select(*[F.col(a).alias(b) for a, b in zip(KEY, B_KEY)], F.col("v").alias("_bv"),
-                      F.size("v").alias("_dim"), "lsh_table", "lsh_bucket")
-    cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k,
-                        pkey=["_dim", "lsh_table", "lsh_bucket"], exclude=list(zip(Q_KEY, B_KEY)))
-    cand = cand.dropDuplicates([*Q_KEY, *B_KEY])
+    q, b = _sides(_stored(valid_base(complete).select(*KEY, "risk_embedding_vector")), "risk_embedding_vector")
+    cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim"],
+                        exclude=list(zip(Q_KEY, B_KEY)), spare=spare)
     return _pairs_output(cand, k)
 
 

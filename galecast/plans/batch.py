@@ -51,10 +51,14 @@ class Pipeline:
     def report_master(self) -> DataFrame:
         return reports.event_reports_master(self.reports, self.as_of)
 
+    @cached_property
+    def aged_reports(self) -> DataFrame:
+        return reports.with_report_age(self.reports, self.as_of)
+
     @cached_property
     def profile(self) -> DataFrame:
         return profile.enriched_location_master(
-            self.history_summary, self.report_master, self.as_of, self.recent_hours)
+            self.history_summary, self.aged_reports, self.as_of, self.recent_hours)
 
     @cached_property
     def narrative_prep(self) -> DataFrame:

@@ -10,8 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.config import DEFAULT_AS_OF
-from galecast.operators import history, inference, profile, replies, reports, rules, text, vectors
+from galecast.config import DEFAULT_AS_OF, KEY
+from galecast.operators import history, inference, profile, replies, reports, rules, text, vectors, verification
 from galecast.plans.batch import Pipeline
 from galecast.sources.readers import Tables
 
@@ -76,6 +76,14 @@ def approx_damage_quantiles_by_type(spark, root):
     return history.approx_damage_quantiles_by_type(Tables(spark, root).storm_shards())
 
 
+def loss_return_periods(spark, root):
+    return history.loss_return_periods(_p(spark, root).history)
+
+
+def corrected_storm_events(spark, root):
+    return history.corrected_storm_events(Tables(spark, root).storm_shards(), _scratch(spark, "corrected-events"))
+
+
 # Report feeds ----------------------------------------------------------------
 
 def load_report_feeds(spark, root):
@@ -201,8 +209,36 @@ def rules_prediction_synthesis(spark, root):
     return rules.rules_prediction_synthesis(p.profile, as_of=p.as_of)
 
 
-def territory_assessment_text(spark, root):
-    return rules.territory_assessment_text(_p(spark, root).profile)
+def rule_territory_commentary(spark, root):
+    return rules.rule_territory_commentary(_p(spark, root).profile)
+
+
+def territory_assessment_text(spark, root, backend=None):
+    """The rule-written report, closed by a text model's commentary on the county."""
+    p = _p(spark, root)
+    answers = inference.risk_narratives_generated(p.prompts, backend or inference.ExtractiveTextBackend())
+    return rules.territory_assessment_text(
+        p.profile, answers.select(*KEY, F.col("risk_assessment_text").alias("commentary")))
+
+
+# Checks against the record ---------------------------------------------------
+
+def report_event_links(spark, root):
+    p = _p(spark, root)
+    return verification.report_event_links(p.reports, p.shards)
+
+
+def seasonal_activity_anomalies(spark, root):
+    p = _p(spark, root)
+    return verification.seasonal_activity_anomalies(p.profile, p.shards, p.as_of)
+
+
+def risk_zone_backtest(spark, root):
+    return verification.risk_zone_backtest(_p(spark, root).history)
+
+
+def model_answer_audit(spark, root):
+    return verification.model_answer_audit(latest_model_outputs(spark, root), _p(spark, root).rule_classifications)
 
 
 # Model replies ---------------------------------------------------------------
@@ -297,13 +333,21 @@ def monitoring_alerts_generated(spark, root, backend=None):
 
 
 def ai_risk_classifications(spark, root, backend=None):
-    return inference.ai_risk_classifications(
-        _p(spark, root).classification_prompts, backend or inference.ExtractiveTextBackend())
+    """Model classifications; without a backend, the rules' answers, marked so in ``answered_by``."""
+    prompts = _p(spark, root).classification_prompts
+    if backend is None:
+        prompts = inference.with_rule_classification(prompts)
+    out = inference.ai_risk_classifications(prompts, backend or inference.ExtractiveTextBackend())
+    return out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES"))
 
 
 def alert_triggers(spark, root, backend=None):
-    return inference.alert_triggers(
-        _p(spark, root).alert_conditions, backend or inference.ExtractiveTextBackend())
+    """Model alert answers; without a backend, the rules' answers, marked so in ``answered_by``."""
+    conditions = _p(spark, root).alert_conditions
+    if backend is None:
+        conditions = inference.with_rule_alerts(conditions)
+    out = inference.alert_triggers(conditions, backend or inference.ExtractiveTextBackend())
+    return out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES"))
 
 
 def risk_embeddings(spark, root, backend=None):
@@ -336,8 +380,6 @@ def _scratch(spark, name):
 
 def append_storm_shard(spark, root, shard_year: int = 2025):
     """Store the history without ``shard_year``, then fold that shard in."""
-    from pyspark.sql import functions as F
-
     t = Tables(spark, root)
     store = _scratch(spark, "history-store")
     events = t.storm_events()
@@ -404,6 +446,13 @@ def stream_storm_system_sessions(spark, root):
     return s.stream_storm_system_sessions(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
 
 
+def stream_alert_escalations(spark, root):
+    from galecast.streaming import reports as s
+
+    d = _scratch(spark, "stream-escalations")
+    return s.stream_alert_escalations(_report_stream(spark, root), f"{d}/table", f"{d}/checkpoint")
+
+
 def stream_model_reply_upsert(spark, root):
     from galecast.streaming import reports as s
 

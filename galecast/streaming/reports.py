@@ -211,6 +211,65 @@ def stream_storm_system_sessions(stream: DataFrame, table_root: str, checkpoint:
     return VersionedTable(spark, table_root).read().select(*cols)
 
 
+# Severe reports less than so long before an instant count towards its alert priority.
+ALERT_SPAN_MICROS = 721 * 3_600_000_000
+ALERT_LEVELS = {"HIGH": 2, "CRITICAL": 5}
+
+
+def alert_escalations(instants: DataFrame) -> DataFrame:
+    """Per county and priority, the first instant at which the severe reports of the span before it reached it.
+
+    ``instants`` holds one row per county and report time with its number of
+    severe reports. Each county's time line is cut into stretches of the span,
+    and each row also placed on the next one, so a long record is spread out.
+    """
+    at = F.unix_micros("timestamp")
+    own = F.floor(at / F.lit(ALERT_SPAN_MICROS))
+    placed = instants.withColumns({"_at": at, "_own": own}).withColumn(
+        "_stretch", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
+    w = Window.partitionBy("county", "state", "_stretch").orderBy("_at").rangeBetween(1 - ALERT_SPAN_MICROS, 0)
+    counted = placed.withColumn("severe_reports", F.sum("severe").over(w)).where(F.col("_own") == F.col("_stretch"))
+    levels = F.array(*[F.struct(F.lit(name).alias("priority"), F.lit(least).alias("least"))
+                       for name, least in ALERT_LEVELS.items()])
+    reached = counted.withColumn("_level", F.explode(levels)).where(F.col("severe_reports") >= F.col("_level.least"))
+    return reached.groupBy("county", "state", F.col("_level.priority").alias("priority")).agg(
+        F.min(F.struct("timestamp", "severe_reports")).alias("_first")).select(
+        "county", "state", "priority", F.col("_first.timestamp").alias("escalated_at"),
+        F.col("_first.severe_reports").alias("severe_reports"))
+
+
+def stream_alert_escalations(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """When each county's alert priority first rose to HIGH and to CRITICAL, and in which micro-batch that showed.
+
+    Late reports can move an escalation to an earlier instant, never to a
+    later one, so times and counts do not depend on the order of arrival.
+    """
+    spark = stream.sparkSession
+    instants = VersionedTable(spark, f"{table_root}/instants")
+    escalations = VersionedTable(spark, f"{table_root}/escalations")
+    keys = ["county", "state"]
+
+    def handle(batch: DataFrame, batch_id: int):
+        fresh = batch.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("severe"))
+        stored = instants.read(before=batch_id)
+        both = fresh if stored is None else stored.unionByName(fresh)
+        merged = instants.write(both.groupBy(*keys, "timestamp").agg(F.sum("severe").alias("severe")), batch_id)
+        found = alert_escalations(merged).withColumn("first_batch", F.lit(batch_id).cast("long"))
+        known = escalations.read(before=batch_id)
+        found = found if known is None else known.unionByName(found)
+        # The earliest instant wins; at the same instant the larger, newer count does.
+        best = F.min(F.struct("escalated_at", (-F.col("severe_reports")).alias("_less")))
+        escalations.write(found.groupBy(*keys, "priority").agg(
+            best.alias("_best"), F.min("first_batch").alias("first_batch")).select(
+            *keys, "priority", F.col("_best.escalated_at").alias("escalated_at"),
+            (-F.col("_best._less")).alias("severe_reports"), "first_batch"), batch_id)
+
+    severe = stream.where((F.col("severity_category") == "SEVERE") & F.col("county").isNotNull()
+                          & F.col("state").isNotNull() & F.col("timestamp").isNotNull())
+    _run(severe.writeStream.foreachBatch(handle), checkpoint)
+    return escalations.read()
+
+
 def stream_model_reply_upsert(spark: SparkSession, replies_dir: str, table_root: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Model replies consumed as a stream into the keyed latest-output table."""

@@ -8,6 +8,7 @@ from galecast.operators import inference
 from galecast.operators.inference import wrap_response
 from galecast.plans import jobs
 from galecast.sources.readers import read_storm_shards
+from tests.conftest import rows_of
 
 
 class FlakyBackend:
@@ -77,6 +78,12 @@ def test_profile_plan_has_no_python_and_pushes_filters(spark, root):
     assert "GreaterThanOrEqual(shard_year,1950)" in plan
 
 
+def test_profile_reads_each_feed_once(spark, root):
+    plan = _plan(jobs.enriched_location_master(spark, root))
+    for feed in ("hail_reports", "tornado_reports", "wind_reports"):
+        assert sum("FileScan" in line and feed in line for line in plan.splitlines()) == 1
+
+
 def test_year_partitioned_store_prunes_shards(spark, root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events"
     jobs.Tables(spark, root).storm_events().write.partitionBy("shard_year").parquet(folder)
@@ -90,5 +97,21 @@ def test_year_partitioned_store_prunes_shards(spark, root):
 
 def test_search_plan_uses_bounded_window(spark, root):
     plan = _plan(jobs.all_pairs_similar_counties(spark, root))
-    assert "WindowGroupLimit" in plan or "rank" in plan
+    assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_offline_answers_are_those_of_the_rules(spark, root):
+    fields = ["risk_score", "risk_tier", "confidence_level", "primary_hazard", "premium_factor"]
+    key = ["county_fips", "county_name", "state"]
+    answers = jobs.ai_risk_classifications(spark, root)
+    assert rows_of(answers, key + fields) == rows_of(jobs.rule_risk_classifications(spark, root), key + fields)
+    flags = ["is_abnormal_activity", "should_alert_customers", "has_increasing_risk"]
+    alerts = jobs.alert_triggers(spark, root)
+    assert rows_of(alerts, key + flags) == rows_of(jobs.rule_alert_triggers(spark, root), key + flags)
+    assert {r.answered_by for r in answers.select("answered_by").distinct().collect()} == {"RULES"}
+
+
+def test_report_closes_with_commentary(spark, root):
+    texts = [r.risk_assessment_text for r in jobs.territory_assessment_text(spark, root).collect()]
+    assert texts and all("\nCommentary: County: " in t for t in texts)

@@ -128,11 +128,11 @@ def test_similar_counties_drops_self_after_ranking(spark, root):
                    or h.similar_county_fips is None for h in hits)
 
 
-def test_lsh_path_scores_exactly(complete):
+def test_approx_scores_are_exact(complete):
     keys, m = _valid(complete)
     index = {k: i for i, k in enumerate(keys)}
     s = m @ m.T
-    out = vectors.approx_similar_counties(complete, bits=2, tables=4).collect()
+    out = vectors.approx_similar_counties(complete).collect()
     assert out
     per_q = {}
     for r in out:
@@ -145,3 +145,21 @@ def test_lsh_path_scores_exactly(complete):
         hits.sort()
         assert len(hits) <= 10
         assert all(a[1] >= b[1] - 1e-12 for a, b in zip(hits, hits[1:]))
+
+
+def test_approx_recall_over_several_blocks(spark):
+    # Made-up vectors in a few tight groups, more than one block of them.
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((6, 64))
+    m = centres[rng.integers(0, 6, 3000)] + 0.4 * rng.standard_normal((3000, 64))
+    rows = [(f"{i:05d}", "A", "B", True, v.tolist()) for i, v in enumerate(m)]
+    table = spark.createDataFrame(rows, "county_fips string, county_name string, state string, "
+                                        "has_valid_embeddings boolean, risk_embedding_vector array<double>")
+    found = {}
+    for r in vectors.approx_similar_counties(table).collect():
+        found.setdefault(int(r.county_fips), set()).add(int(r.neighbour_fips))
+    s = _unit(m) @ _unit(m).T
+    np.fill_diagonal(s, -2)
+    nearest = np.argsort(-s, axis=1)[:, :10]
+    assert all(len(found[i]) == 10 for i in range(len(m)))
+    assert np.mean([len(found[i] & set(nearest[i].tolist())) / 10 for i in range(len(m))]) >= 0.99
