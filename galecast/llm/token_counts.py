@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from galecast.llm.storage import Scratch
 from galecast.llm.tokens import byte_encoder, default_tokenizer, tokenizer_text, utf8_slices
 from galecast.session import ship_library
 
@@ -79,4 +80,6 @@ def limit_totals(histogram: DataFrame) -> DataFrame:
 def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Totals at every context limit for the documents of a folder."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return limit_totals(length_histogram(documents, default_tokenizer("byte_bpe_50k.json")))
+    # The totals read the histogram twice; stored, it costs one encoding of the texts.
+    histogram = length_histogram(documents, default_tokenizer("byte_bpe_50k.json"))
+    return limit_totals(Scratch(spark, "token-counts").store(histogram, "histogram"))
