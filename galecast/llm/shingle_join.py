@@ -169,14 +169,17 @@ def sketch(elements: np.ndarray) -> bytes:
 
 
 def _counts(sketches: pa.Array, width: int) -> np.ndarray:
-    """The counts of sketches, each summed to ``width`` ranges, one row per sketch."""
+    """The counts of sketches, each summed to ``width`` ranges, one row per sketch.
+
+    Sums end at 15 like the counts of a coarse sketch, so a set has the same counts whatever its sketch's resolution.
+    """
     out = np.empty((len(sketches), width), dtype=np.int16)
     lengths = pc.binary_length(sketches).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         pairs = np.frombuffer(sketches.take(pa.array(rows)).buffers()[2], np.uint8)[:len(rows) * length]
         halves = np.stack([pairs >> 4, pairs & 15], axis=1).reshape(len(rows), width, -1)
-        out[rows] = halves.sum(axis=2, dtype=np.int16)
+        out[rows] = np.minimum(halves.sum(axis=2, dtype=np.int16), 15)
     return out
 
 

@@ -88,6 +88,18 @@ def test_sketches_part_no_similar_pair():
         assert place[1] == place[2] and len(set(place.tolist())) == 4
 
 
+def test_sketches_of_different_resolution_part_no_similar_pair():
+    rng = np.random.default_rng(13)
+    for border in (512, 1024, 2048, 4096, 8192, 16384):
+        for _ in range(40):
+            larger = np.unique(rng.integers(0, 1 << 64, border + border // 25, dtype=np.uint64))
+            smaller = np.sort(rng.permutation(larger)[:-(-len(larger) * 9 // 10)])
+            assert len(sketch(smaller)) < len(sketch(larger))
+            place = plausible_groups(np.zeros(2, np.int64), np.array([len(smaller), len(larger)]),
+                                     pa.array([sketch(smaller), sketch(larger)]), 90)
+            assert place[0] == place[1], border
+
+
 def test_chains_of_similar_sketches_are_one_group():
     rng = np.random.default_rng(11)
     values = rng.integers(0, 1 << 64, 900, dtype=np.uint64)
