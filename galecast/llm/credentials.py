@@ -1,9 +1,10 @@
 """Secret scans: fixed patterns, widened by the formats learned from what they find.
 
 Labelled credentials form a prefix tree whose statistically compatible states
-are merged into a probabilistic automaton. Every long run of credential
-characters is then scored: how likely is it under a learned format compared
-with plain random choice among the same kinds of characters?
+are merged into a probabilistic automaton. Every run of credential characters,
+and every part of it between separators, is then scored: how likely is it under
+a learned format compared with plain random choice among the same kinds of
+characters?
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ KINDS = ("assign", "access", "hex", "format")
 _KEY_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 # Every access key and every hex secret lies inside such a run.
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# A run that has a digit, which every credential of a learned format has.
+_MIXED_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+")
+_SEPARATORS = frozenset("+/_.=-")
 
 # Bounds of the sample that the formats are learned from.
 SAMPLE_DOCUMENTS = 2000
@@ -152,6 +156,34 @@ class FormatAutomaton:
             return -math.inf
         return (total + math.log(self.ends[state] / self.count[state])) / max(len(value), 1)
 
+    def longest(self, run: str, start: int, least: float, shortest: int, seen: dict[tuple[int, int], float]) -> int:
+        """End of the longest part of ``run`` from ``start`` to a separator or the end that fits, or ``start``.
+
+        ``seen`` keeps how far earlier starts were above ``least`` at each
+        separator. One that got as far in the same state with no less has
+        already shown that nothing fits from there on.
+        """
+        state, total, best, digit, letter = 0, 0.0, start, False, False
+        for i in range(start, len(run) + 1):
+            if i == len(run) or run[i] in _SEPARATORS:
+                size = i - start
+                if digit and letter and size >= shortest and self.ends[state] and (
+                        total + math.log(self.ends[state] / self.count[state])) / size >= least:
+                    best = i
+                above = total - least * size
+                if seen.get((i, state), -math.inf) >= above:
+                    break
+                seen[i, state] = above
+                if i == len(run):
+                    break
+            s = symbol(run[i])
+            if s not in self.next[state]:
+                break
+            digit, letter = digit or s == "0", letter or s in "aAzZ"
+            total += math.log(self.taken[state][s] / self.count[state] / _WIDTH.get(s, 1)) + math.log(67)
+            state = self.next[state][s]
+        return best
+
 
 class SecretFormats:
     """One automaton per kind of labelled credential, each with the score its own values reach."""
@@ -169,24 +201,44 @@ class SecretFormats:
             shortest = sorted(map(len, values))[int(missed * len(values))]
             self.formats.append((automaton, max(scores[int(missed * len(scores))], 0.2), shortest))
 
-    def matches(self, value: str) -> bool:
-        """Whether a run looks like a credential: it mixes digits and letters and fits a learned format."""
-        if not any(map(str.isdigit, value)) or not any(map(str.isalpha, value)):
-            return False
-        return any(len(value) >= shortest and automaton.score(value) >= least
-                   for automaton, least, shortest in self.formats)
+        self.shortest = min((shortest for *_, shortest in self.formats), default=math.inf)
+
+    def parts(self, run: str) -> list[tuple[int, int]]:
+        """(start, end) of the parts of a run that look like credentials: they mix digits and letters and fit a format.
+
+        Parts lie between separators, which they may contain. The first and longest go first.
+        """
+        found, at = [], 0
+        seen = [{} for _ in self.formats]
+        for start in range(len(run)):
+            if start < at or start and run[start - 1] not in _SEPARATORS:
+                continue
+            end = max(automaton.longest(run, start, least, shortest, known)
+                      for (automaton, least, shortest), known in zip(self.formats, seen))
+            if end > start:
+                found.append((start, end))
+                at = end
+        return found
 
 
 def find_spans(text: str, formats: SecretFormats) -> list[tuple[int, int, str, int]]:
-    """The fixed patterns' spans and, where none of them touches a run, the runs that fit a learned format."""
+    """The fixed patterns' spans and, outside of them, the parts of runs that fit a learned format."""
     found = base_spans(text)
     more, at = [], 0
-    for run in _RUN.finditer(text):
-        a, b = run.span()
-        while at < len(found) and found[at][1] <= a and found[at][0] < a:
+    for match in _MIXED_RUN.finditer(text) if formats.formats else ():
+        a, b = match.span()
+        if b - a < formats.shortest:
+            continue
+        run = match[0]
+        while at < len(found) and found[at][1] <= a:
             at += 1
-        if not any(s[0] < b and s[1] > a for s in found[at:at + 8]) and formats.matches(run[0]):
-            more.append((a, b, "format", a))
+        for start, end, *_ in found[at:]:
+            if start >= b:
+                break
+            # No format has this mark, so no part reaches into a span.
+            start, end = max(start - a, 0), max(min(end, b) - a, 0)
+            run = run[:start] + "!" * (end - start) + run[end:]
+        more += [(a + start, a + end, "format", a + start) for start, end in formats.parts(run)]
     return sorted(found + more, key=lambda s: (s[0], KINDS.index(s[2]))) if more else found
 
 
