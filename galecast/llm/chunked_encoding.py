@@ -16,16 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from galecast.llm.tokens import (
-    Encoder, byte_encoder, default_tokenizer, id_lists, token_bytes, tokenizer_text, utf8_slices)
+    BYTE_SPLIT, Encoder, default_tokenizer, id_lists, release_memory, token_bytes, tokenizer_text, utf8_slices)
 from galecast.session import ship_library
 
 WINDOW_BYTES = 32
 MEAN_CHUNK_BYTES = 1024
-# Chunk ids kept per task, in bytes; older chunks are forgotten beyond it.
-CHUNK_CACHE_BYTES = 64_000_000
+# Chunk ids kept per task, in bytes, and pieces of words; older ones are forgotten beyond it.
+CHUNK_CACHE_BYTES = 8_000_000
+TASK_PIECES = 50_000
 
 
 def _byte_values() -> np.ndarray:
@@ -105,19 +105,24 @@ def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     ship_library(documents.sparkSession)
     spec = tokenizer_text(tokenizer)
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    def encoded(encoder: ChunkEncoder, pieces: list[bytes], texts: pa.Array) -> pa.StructArray:
+        parts = []
+        for part in utf8_slices(texts):
+            ids = [encoder.encode(text or b"") for text in part]
+            decoded = [b"".join(map(pieces.__getitem__, memoryview(packed).cast("I"))).decode("utf-8", errors="replace")
+                       for packed in ids]
+            parts.append(pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.string())], ["ids", "decoded"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(byte_encoder(spec))
-        piece = token_bytes(Tokenizer.from_str(spec)).__getitem__
+        encoder = ChunkEncoder(Encoder(spec, BYTE_SPLIT, lower=False, limit=TASK_PIECES))
+        pieces = token_bytes(encoder.encoder.tokenizer)
         for texts in batches:
-            ids, decoded = [], []
-            for part in utf8_slices(texts):
-                for text in part:
-                    packed = encoder.encode(text or b"")
-                    ids.append(packed)
-                    decoded.append(b"".join(map(piece, memoryview(packed).cast("I")))
-                                   .decode("utf-8", errors="replace"))
-            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.string())], ["ids", "decoded"])
+            yield encoded(encoder, pieces, texts)
+        del encoder, pieces
+        release_memory()
 
     both = F.arrow_udf(run, "struct<ids: array<int>, decoded: string>").asNondeterministic()
     return (documents.drop("_encoded").withColumn("_encoded", both("text"))

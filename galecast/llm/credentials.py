@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.llm.tokens import release_memory, utf8_slices
 from galecast.session import ship_library
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -279,15 +280,22 @@ def scan(documents: DataFrame, formats: SecretFormats, mask: str = "[SECRET]") -
                 at = end
         return "".join([*out, text[at:]])
 
+    def scanned(texts: list[bytes | None]) -> pa.StructArray:
+        spans, cleaned = [], []
+        for value in texts:
+            text = None if value is None else value.decode()
+            found = find_spans(text, formats) if text else []
+            spans.append([{"kind": k, "start": a, "end": b} for a, b, k, _ in found])
+            cleaned.append(masked(text, found) if found else text)
+        return pa.StructArray.from_arrays([pa.array(spans, pa.list_(kind)), pa.array(cleaned, pa.string())],
+                                          ["spans", "text"])
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            spans, cleaned = [], []
-            for text in texts.to_pylist():
-                found = find_spans(text, formats) if text else []
-                spans.append([{"kind": k, "start": a, "end": b} for a, b, k, _ in found])
-                cleaned.append(masked(text, found) if found else text)
-            yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(kind)), pa.array(cleaned, pa.string())],
-                                             ["spans", "text"])
+            parts = [scanned(part) for part in utf8_slices(texts)]
+            yield pa.concat_arrays(parts) if parts else scanned([])
+            del parts
+        release_memory()
 
     found = F.arrow_udf(run, "struct<spans: array<struct<kind: string, start: long, end: long>>, text: string>")
     return documents.withColumn("_secrets", found.asNondeterministic()("text")).withColumns({

@@ -10,6 +10,7 @@ whole pipeline. A Python worker keeps its encoders between tasks.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -149,3 +150,11 @@ def utf8_slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[list[bytes
             run, size = [], 0
     if run:
         yield run
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which a Python worker would otherwise keep for its next tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
