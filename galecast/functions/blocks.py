@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_BLOCK_ROWS = 2048
 
 
-def _unit_rows(vectors) -> np.ndarray:
+def unit_rows(vectors) -> np.ndarray:
     m = np.asarray(np.stack([np.asarray(v, dtype=np.float64) for v in vectors]), dtype=np.float64)
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     norms[norms == 0] = 1.0
@@ -58,22 +58,29 @@ def _replicated_blocks(queries: DataFrame, base: DataFrame, qid: list[str], bid:
     return q, b
 
 
+def _best_columns(distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``k`` smallest values, of equal ones those furthest left."""
+    k = min(k, distance.shape[1])
+    kth = np.partition(distance, k - 1, axis=1)[:, k - 1:k]
+    nearer, tied = distance < kth, distance == kth
+    left = k - nearer.sum(axis=1, keepdims=True)
+    return np.nonzero(nearer | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= left)))
+
+
 def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[str],
                  qvec: str, bvec: str, k: int, pkey: list[str] | None = None,
                  exclude: list[tuple[str, str]] | None = None,
-                 block_rows: int = DEFAULT_BLOCK_ROWS, slack: float = 1e-8,
-                 spare: int | None = None) -> DataFrame:
-    """Candidate neighbours per query: for every block pair, the local top ``k`` by cosine.
-
-    Returns (query id columns, base id columns, ``similarity``). Every true
-    top-``k`` neighbour of a query, ties at the ``k``-th value included, is
-    among the candidates; callers rank them exactly with a window. Rows with
-    the same values in an ``exclude`` pair (query column, base column) are
-    never paired. Vectors must be non-zero and, within a ``pkey`` value, of
-    one width.
-
-    With ``spare`` set, pairs are ranked in single precision and only the best
-    ``k + spare`` of a block pair are scored exactly and returned.
+                 block_rows: int = DEFAULT_BLOCK_ROWS, ties: list[str] | None = None) -> DataFrame:
+    """Candidate neighbours per query: for every block pair, the best ``k`` by cosine.
+
+    Returns (query id columns, base id columns, ``similarity``, ``distance``).
+    ``distance`` is 1 - similarity in whole steps of 1e-9; equal distances go
+    by the ``ties`` columns of the base side (default: its id columns). A
+    caller that ranks the candidates in this order gets the exact best ``k``
+    of all. Each block pair returns ``k`` rows for a query at most, however
+    many vectors are equal. Rows with the same values in all ``exclude`` pairs
+    (query column, base column) are never paired. Vectors must be non-zero
+    and, within a ``pkey`` value, of one width.
     """
     pkey = list(pkey or [])
     exclude = list(exclude or [])
@@ -83,42 +90,52 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     q, b = _replicated_blocks(q, b, qid, bid, pkey, block_rows)
     out_fields = (
         [queries.schema[c] for c in qid] + [base.schema[c] for c in bid]
-        + [StructField("similarity", DoubleType())]
+        + [StructField("similarity", DoubleType()), StructField("distance", LongType())]
     )
     schema = StructType(out_fields)
 
-    def found(qdf, bdf, qi, bi, similarity) -> pd.DataFrame:
-        res = {c: qdf[c].to_numpy()[qi] for c in qid}
-        res.update({c: bdf[c].to_numpy()[bi] for c in bid})
-        return pd.DataFrame(res | {"similarity": similarity})
-
     def score(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
-        qv, bv = _unit_rows(qdf["_qv"]), _unit_rows(bdf["_bv"])
-        s = qv @ bv.T if spare is None else qv.astype(np.float32) @ bv.astype(np.float32).T
+        bdf = bdf.sort_values(ties or bid, kind="stable")
+        s = unit_rows(qdf["_qv"]) @ unit_rows(bdf["_bv"]).T
+        distance = np.floor((1 - s) * 1e9 + 0.5)
         if exclude:
             same = np.ones(s.shape, dtype=bool)
             for qc, bc in exclude:
                 same &= qdf[qc].to_numpy()[:, None] == bdf[bc].to_numpy()[None, :]
-            s[same] = -np.inf
-        if spare is not None:
-            best = np.argpartition(-s, min(k + spare, s.shape[1]) - 1, axis=1)[:, :k + spare]
-            qi, column = np.nonzero(np.isfinite(np.take_along_axis(s, best, axis=1)))
-            bi = best[qi, column]
-            return found(qdf, bdf, qi, bi, np.einsum("ij,ij->i", qv[qi], bv[bi]))
-        kk = min(k, s.shape[1])
-        # The k-th best similarity per query; keep everything within ``slack`` of it
-        # so rounding ties at the boundary are resolved later, exactly, in Spark.
-        kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-        keep = (s >= (kth - slack)[:, None]) & np.isfinite(s)
-        qi, bi = np.nonzero(keep)
-        return found(qdf, bdf, qi, bi, s[qi, bi])
+            distance[same] = np.inf
+        qi, bi = _best_columns(distance, k)
+        paired = np.isfinite(distance[qi, bi])
+        qi, bi = qi[paired], bi[paired]
+        res = {c: qdf[c].to_numpy()[qi] for c in qid}
+        res.update({c: bdf[c].to_numpy()[bi] for c in bid})
+        return pd.DataFrame(res | {"similarity": s[qi, bi], "distance": distance[qi, bi].astype(np.int64)})
 
     keys = [*pkey, "_qb", "_bb"]
     return q.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(score, schema)
 
 
+def _link_roots(links: np.ndarray) -> np.ndarray:
+    """For each row, then each column, of a boolean link matrix the smallest row or column it is linked to.
+
+    Rows count before columns. The smallest number spreads over all links at
+    once until none changes, so the cost follows the size of the matrix, not its number of links.
+    """
+    rows, columns = links.shape
+    of_row, of_column = np.arange(rows), np.full(columns, rows + columns)
+    while True:
+        before = of_row
+        for j in range(0, columns, 256):
+            spread = np.where(links[:, j:j + 256], of_row[:, None], rows + columns).min(axis=0, initial=rows + columns)
+            of_column[j:j + 256] = np.minimum(of_column[j:j + 256], spread)
+        of_row = np.array([min(r, of_column[linked].min(initial=r)) for r, linked in zip(of_row, links)], dtype=np.int64)
+        if (of_row == before).all():
+            alone = of_column == rows + columns
+            of_column[alone] = rows + np.flatnonzero(alone)
+            return np.concatenate([of_row, of_column])
+
+
 def similarity_links(nodes: DataFrame, nid: list[str], vec: str, threshold: float,
                      pkey: list[str] | None = None,
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -144,30 +161,15 @@ def similarity_links(nodes: DataFrame, nid: list[str], vec: str, threshold: floa
     def links(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
-        s = _unit_rows(qdf["_qv"]) @ _unit_rows(bdf["_bv"]).T
-        qi, bi = np.nonzero(s >= threshold)
-        nq = len(qdf)
-        parent = list(range(nq + len(bdf)))
-
-        def find(x):
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for i, j in zip(qi.tolist(), bi.tolist()):
-            ri, rj = find(i), find(nq + j)
-            if ri != rj:
-                parent[ri] = rj
-        # Emit each linked node against its component root: stars keep the
-        # later label propagation to a few rounds.
-        members = [i for i in range(len(parent)) if find(i) != i]
-        roots = [find(i) for i in members]
+        s = unit_rows(qdf["_qv"]) @ unit_rows(bdf["_bv"]).T
+        # Each linked node goes with the smallest of its group: stars keep the later label propagation short.
+        root = _link_roots(s >= threshold)
+        members = np.flatnonzero(root != np.arange(len(root)))
+        roots = root[members]
         res = {}
         for c_src, c_dst in zip(sid, did):
             both = np.concatenate([qdf[c_src].to_numpy(), bdf[c_dst].to_numpy()])
-            res[c_src] = both[members] if members else both[:0]
-            res[c_dst] = both[roots] if members else both[:0]
+            res[c_src], res[c_dst] = both[members], both[roots]
         return pd.DataFrame(res)
 
     keys = [*pkey, "_qb", "_bb"]

@@ -28,7 +28,7 @@ from galecast.functions.columns import (
     zero_if_null,
 )
 from galecast.sources.schemas import STORM_EVENTS
-from galecast.sources.tables import VersionedTable
+from galecast.sources.tables import KeyedTable, VersionedTable
 
 EVENT_COLUMNS = STORM_EVENTS.fieldNames()
 
@@ -141,18 +141,15 @@ def county_history_summary(history: DataFrame, as_of: datetime = DEFAULT_AS_OF)
 
     Distinct counts use ``size(collect_set)``: the sets are bounded by months
     and event types, and this avoids the row expansion of several
-    ``count(DISTINCT)`` in one aggregate. The top three damage rows are kept
-    as a bounded sorted array.
+    ``count(DISTINCT)`` in one aggregate. Rows are ranked by damage first, so
+    only three of a county are ever collected.
     """
     y = as_of.year
     recent = F.col("event_year") >= F.lit(y - 5)
-    top_rows = F.slice(
-        F.array_sort(F.collect_list(F.struct(
-            (-F.col("total_damage")).alias("neg_damage"), F.col("event_type")
-        ))),
-        1, 3,
-    )
-    out = history.groupBy(*KEY).agg(
+    by_damage = Window.partitionBy(*KEY).orderBy(F.desc("total_damage"), "event_type")
+    top_rows = F.array_sort(F.collect_list(F.when(F.col("_place") <= 3, F.struct(
+        (-F.col("total_damage")).alias("neg_damage"), F.col("event_type")))))
+    out = history.withColumn("_place", F.row_number().over(by_damage)).groupBy(*KEY).agg(
         F.size(F.collect_set("year_month")).cast("long").alias("months_with_events"),
         F.size(F.collect_set("event_type")).cast("long").alias("event_type_diversity"),
         F.sum("event_count").alias("total_historical_events"),
@@ -429,7 +426,7 @@ def costliest_storm_events(shards: DataFrame, k: int = 100) -> DataFrame:
     distinct_rows = above.dropDuplicates([c for c in shards.columns])
     order = Window.orderBy(
         F.col("damage").desc(), F.col("event_id").asc(), F.col("damage_property").desc_nulls_last(),
-        F.col("shard_year"), F.col("cz_fips_code"), F.col("cz_name"), F.col("event_begin_time"),
+        F.col("cz_fips_code"), F.col("cz_name"), F.col("state"), F.col("event_type"), F.col("event_begin_time"),
     )
     ranked = distinct_rows.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(
@@ -534,9 +531,8 @@ def build_history_store(spark, store_root: str, events: DataFrame,
 
     events.write.mode("overwrite").partitionBy("shard_year").parquet(f"{store_root}/events")
     raw = spark.read.parquet(f"{store_root}/events")
-    return VersionedTable(spark, f"{store_root}/history").write(
-        historical_risk_master(raw.where(F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR)), as_of),
-        0)
+    first = historical_risk_master(raw.where(F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR)), as_of)
+    return KeyedTable(spark, f"{store_root}/history", KEY).update(first, lambda _, rows: rows, 0)
 
 
 def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int,
@@ -546,7 +542,7 @@ def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int
     Only counties with rows in the old or the new delivery are recomputed
     (from the stored raw events, so late rows that fall into earlier months
     also refresh the trend columns of later months); every other county keeps
-    its stored rows. Applying the same shard again yields the same table, and an
+    its stored rows, and table parts without such a county keep their files. Applying the same shard again yields the same table, and an
     empty delivery clears its year.
 
     The affected counties are stored before any event is replaced, under the
@@ -557,8 +553,7 @@ def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int
     from galecast.sources.tables import AppendLog
 
     events_dir = f"{store_root}/events"
-    table = VersionedTable(spark, f"{store_root}/history")
-    stored = table.read()
+    table = KeyedTable(spark, f"{store_root}/history", KEY)
     shard = shard.where(F.col("shard_year") == shard_year)
     raw = spark.read.schema(shard.schema).parquet(events_dir)
     old_rows = raw.where(F.col("shard_year") == shard_year)
@@ -572,8 +567,12 @@ def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int
     keys = affected.select(F.col("county_fips").alias("cz_fips_code"),
                            F.col("county_name").alias("cz_name"), "state")
     fresh = historical_risk_master(raw.join(keys, ["cz_fips_code", "cz_name", "state"], "left_semi"), as_of)
-    kept = stored.join(affected, KEY, "left_anti")
-    return table.write(kept.unionByName(fresh.select(*stored.columns)), version)
+
+    def merge(stored: DataFrame, counties: DataFrame) -> DataFrame:
+        return stored.join(counties, KEY, "left_anti").unionByName(fresh.select(*stored.columns))
+
+    table.update(affected, merge, version)
+    return table.read()
 
 
 APPEND_COLUMNS = [

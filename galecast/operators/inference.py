@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from galecast.config import DEFAULT_AS_OF, EMBEDDING_DIM, KEY
 from galecast.functions.columns import as_of_lit
-from galecast.operators.replies import classification_fields, response_text, strict_bool
+from galecast.operators.replies import CLASSIFICATION, accept_repeated_keys, response_text, strict_bool, typed_answer
 from galecast.operators.rules import (
     alert_context,
     has_increasing_risk,
@@ -97,6 +97,19 @@ class ExtractiveTextBackend:
         return out
 
 
+class TextFactsBackend:
+    """Offline stand-in for typed questions: answers with a JSON object of facts about the prompt's text."""
+
+    def generate(self, prompts, options=None):
+        out = []
+        for p in prompts:
+            body = p.partition("\n\n")[2]
+            facts = {"first_sentence": re.split(r"(?<=[.!?])\s", body.strip(), maxsplit=1)[0],
+                     "words": len(body.split()), "has_numbers": any(c.isdigit() for c in body)}
+            out.append(wrap_response(json.dumps(facts)))
+        return out
+
+
 def _with_last_paragraph(prompt: str, text):
     return F.concat(F.col(prompt), F.lit("\n\n"), text)
 
@@ -165,6 +178,7 @@ def _map_backend(df: DataFrame, input_col: str, out_fields, call, batch_size: in
 def generate_text(df: DataFrame, prompt_col: str, backend, options: GenerationOptions | None = None,
                   batch_size: int = 16, retries: int = 2, output_col: str = "generated_text") -> DataFrame:
     """Add the model's text answer for each prompt, plus the raw response and an error status."""
+    accept_repeated_keys(df.sparkSession)
     opts = options or GenerationOptions()
     raw = _map_backend(
         df, prompt_col,
@@ -177,12 +191,16 @@ def generate_text(df: DataFrame, prompt_col: str, backend, options: GenerationOp
     ).withColumnRenamed("_response", "raw_response").drop("_error")
 
 
-def generate_table(df: DataFrame, prompt_col: str, backend, options: GenerationOptions | None = None,
-                   batch_size: int = 16, retries: int = 2) -> DataFrame:
-    """Add typed classification fields parsed from the model's JSON answer."""
+def generate_table(df: DataFrame, prompt_col: str, backend, schema: StructType = CLASSIFICATION,
+                   options: GenerationOptions | None = None, batch_size: int = 16, retries: int = 2) -> DataFrame:
+    """Add the fields of ``schema`` read from the model's JSON answer, in place of columns of these names.
+
+    A field is NULL where the answer lacks it or holds another kind of value,
+    and every field is where the answer is not one JSON object.
+    """
     g = generate_text(df, prompt_col, backend, options, batch_size, retries, "_answer")
-    f = classification_fields("_answer")
-    return g.withColumns({k: v for k, v in f.items() if k != "parsed"}).drop("_answer")
+    g = g.withColumn("_answer", typed_answer("_answer", schema))
+    return g.withColumns({f: F.col("_answer")[f] for f in schema.names}).drop("_answer")
 
 
 def generate_bool(df: DataFrame, prompt_col: str, backend, output_col: str,
@@ -237,7 +255,7 @@ def ai_risk_classifications(class_prompts: DataFrame, backend,
     rows = class_prompts.where(F.col("county_fips").isNotNull() & F.col("county_name").isNotNull()
                                & F.col("state").isNotNull())
     rows = rows.select(*KEY, "total_historical_damage", "prompt")
-    g = generate_table(rows, "prompt", backend, options)
+    g = generate_table(rows, "prompt", backend, options=options)
     return g.select(*KEY, "total_historical_damage", "risk_score", "risk_tier", "confidence_level",
                     "primary_hazard", "premium_factor", "generation_status",
                     as_of_lit(as_of).alias("classification_timestamp"))
@@ -282,15 +300,28 @@ def context_embeddings(prep: DataFrame, backend, dim: int = EMBEDDING_DIM,
                     as_of_lit(as_of).alias("embedding_timestamp"))
 
 
+def _document_prompts(documents: DataFrame, template: str) -> DataFrame:
+    """(doc_id, prompt) with each whole text in the ``{text}`` slot of ``template``."""
+    before, _, after = template.partition("{text}")
+    return documents.select("doc_id", F.concat(F.lit(before), F.col("text"), F.lit(after)).alias("prompt"))
+
+
 def batch_document_generation(documents: DataFrame, backend, prompt_template: str,
                               options: GenerationOptions | None = None) -> DataFrame:
     """One model answer per document; ``prompt_template`` has a ``{text}`` slot for the whole text."""
-    before, _, after = prompt_template.partition("{text}")
-    rows = documents.select("doc_id", F.concat(F.lit(before), F.col("text"), F.lit(after)).alias("prompt"))
+    rows = _document_prompts(documents, prompt_template)
     return generate_text(rows, "prompt", backend, options, output_col="answer").select(
         "doc_id", "answer", "generation_status")
 
 
+def batch_typed_generation(documents: DataFrame, backend, prompt_template: str, schema: StructType,
+                           options: GenerationOptions | None = None) -> DataFrame:
+    """One row per document with the model's answer as typed columns of ``schema``."""
+    rows = _document_prompts(documents, prompt_template)
+    return generate_table(rows, "prompt", backend, schema, options).select(
+        "doc_id", *[F.col(f"`{name}`") for name in schema.names], "generation_status")
+
+
 def batch_document_embedding(documents: DataFrame, backend, dim: int = EMBEDDING_DIM) -> DataFrame:
     """One fixed-width vector per document text."""
     rows = documents.select("doc_id", "text")

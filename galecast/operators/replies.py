@@ -12,6 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DataType, DateType, DoubleType, FractionalType, IntegralType, LongType,
+    StringType, StructType, TimestampType)
 
 from galecast.config import DEFAULT_AS_OF, KEY
 from galecast.functions.columns import as_of_lit, strip_ws
@@ -21,21 +24,33 @@ TEXT_PATH = "$.candidates[0].content.parts[0].text"
 ALERT_TASKS = ["abnormal_activity", "customer_alert", "increasing_risk"]
 NO_THREAT_STATUS = "No current threats"
 
+# What a model answers to a classification prompt.
+CLASSIFICATION = (StructType().add("risk_score", LongType()).add("risk_tier", StringType())
+                  .add("confidence_level", DoubleType()).add("primary_hazard", StringType())
+                  .add("premium_factor", DoubleType()))
+
 LATEST_COLUMNS = [*KEY, "task", "reply_id", "requested_at", "text", "attempts"]
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key, as other JSON readers do; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text):
     """A text's JSON value as a variant; NULL unless the whole text is one JSON value.
 
-    Spark's parser stops after the first value. Read as the first of two
-    array elements, a text that goes on after its value breaks the array.
+    Spark's parser stops after the first value. So the text is read as the
+    first of two array elements and as the only member of an object: a text
+    that goes on after its value can close one of them early, not both.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     second, third = (F.try_variant_get(pair, f"$[{i}]", "variant") for i in (1, 2))
-    whole = (F.to_json(second) == '"end"') & third.isNull()
+    whole = (F.to_json(second) == '"end"') & third.isNull() & member.isNotNull()
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
@@ -68,6 +83,7 @@ def response_text(response="response", as_written: bool = False):
 
 def with_reply_status(replies: DataFrame) -> DataFrame:
     """Adds the extracted ``text`` and ``reply_status`` to reply rows, keeping every column."""
+    accept_repeated_keys(replies.sparkSession)
     parsed = strict_json(F.col("response"))
     failed = (F.coalesce(F.length("status"), F.lit(0)) > 0) | F.col("response").isNull()
     out = replies.withColumn("text", response_text())
@@ -82,31 +98,44 @@ def reply_texts(replies: DataFrame) -> DataFrame:
                                              "reply_status")
 
 
+def typed_value(node, kind: DataType):
+    """A variant as a column of type ``kind``; NULL where the JSON value is of another kind.
+
+    Whole numbers fit integer types however they are written, and no text is
+    taken for a number. Dates and timestamps are read from text. Structs and
+    arrays are checked member by member.
+    """
+    name = _vtype(node)
+    value = F.try_variant_get(node, "$", "string" if isinstance(kind, (DateType, TimestampType)) else (
+        "array<variant>" if isinstance(kind, (ArrayType, StructType)) else kind.simpleString()))
+    if isinstance(kind, IntegralType):
+        return F.when(_is_integer(node), value)
+    if isinstance(kind, FractionalType):
+        return F.when(_is_number(node), value)
+    if isinstance(kind, StringType):
+        return F.when(name == "STRING", value)
+    if isinstance(kind, BooleanType):
+        return F.when(name == "BOOLEAN", value)
+    if isinstance(kind, (DateType, TimestampType)):
+        return F.when(name == "STRING", value.try_cast(kind))
+    if isinstance(kind, ArrayType):
+        return F.when(name.startswith("ARRAY"), F.transform(value, lambda x: typed_value(x, kind.elementType)))
+    if isinstance(kind, StructType):
+        members = [typed_value(F.try_variant_get(node, f"$['{f.name}']", "variant"), f.dataType).alias(f.name)
+                   for f in kind.fields]
+        return F.when(name.startswith("OBJECT"), F.struct(*members))
+    raise ValueError(f"answers can't hold values of type {kind.simpleString()}")
+
+
+def typed_answer(text, schema: StructType):
+    """A text's JSON object as a struct of ``schema``; NULL unless the whole text is one JSON object."""
+    return typed_value(strict_json(strip_ws(F.col(text))), schema)
+
+
 def classification_fields(text="text"):
     """Typed classification fields of a JSON object reply text."""
-    obj = strict_json(strip_ws(F.col(text)))
-    is_obj = F.coalesce(_vtype(obj).startswith("OBJECT"), F.lit(False))
-
-    def node(name):
-        return F.try_variant_get(obj, f"$.{name}", "variant")
-
-    def number(name):
-        n = node(name)
-        return F.when(is_obj & _is_number(n), F.try_variant_get(n, "$", "double"))
-
-    def string(name):
-        n = node(name)
-        return F.when(is_obj & (_vtype(n) == "STRING"), F.try_variant_get(n, "$", "string"))
-
-    score = node("risk_score")
-    return {
-        "parsed": is_obj,
-        "risk_score": F.when(is_obj & _is_integer(score), F.try_variant_get(score, "$", "bigint")),
-        "risk_tier": string("risk_tier"),
-        "confidence_level": number("confidence_level"),
-        "primary_hazard": string("primary_hazard"),
-        "premium_factor": number("premium_factor"),
-    }
+    answer = typed_answer(text, CLASSIFICATION)
+    return {"parsed": answer.isNotNull(), **{f: answer[f] for f in CLASSIFICATION.names}}
 
 
 def reply_classifications(texts: DataFrame) -> DataFrame:

@@ -113,31 +113,47 @@ def load_report_feeds(hail: DataFrame, tornado: DataFrame, wind: DataFrame,
     return u.select(*REPORT_COLUMNS)
 
 
+def with_previous_report(reports: DataFrame) -> DataFrame:
+    """Adds ``previous_event_time``, the time of the report before each one in its state and UTC date.
+
+    Reports are ordered within each hour only, so a busy day of a state is
+    spread over 24 tasks. The first report of an hour follows the last one of
+    the nearest earlier hour that has any.
+    """
+    day, hour = ["state", "report_date"], F.hour("timestamp")
+    in_hour = Window.partitionBy(*day, "_hour").orderBy(*[
+        F.col(c).asc_nulls_first() for c in ("timestamp", "report_type", "location", "latitude", "longitude", "comments",
+                                             "county", "report_hour_utc", "report_point", "severity_measure")])
+    last = reports.groupBy(*day, hour.alias("_hour")).agg(F.max("timestamp").alias("_last"))
+    # At most 24 rows a day.
+    before = last.select(*[F.col(c).alias(f"_b_{c}") for c in day], F.col("_hour").alias("_b_hour"),
+                         F.lag("_last").over(Window.partitionBy(*day).orderBy("_hour")).alias("_before"))
+    same_hour = F.col("_hour") == F.col("_b_hour")
+    for c in day:
+        same_hour &= F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    out = reports.withColumn("_hour", hour).withColumn("_in_hour", F.lag("timestamp").over(in_hour)).join(
+        before, same_hour, "left")
+    return out.withColumn("previous_event_time", F.coalesce("_in_hour", "_before")).select(
+        *reports.columns, "previous_event_time")
+
+
 def event_reports_master(reports: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Reports with storm-chain flag, one-degree density, age and build time.
 
     Chains are ordered within (state, UTC date) and never cross a day.
     """
-    order = Window.partitionBy("state", "report_date").orderBy(
-        F.col("timestamp").asc_nulls_first(), F.col("report_type").asc_nulls_first(),
-        F.col("location").asc_nulls_first(), F.col("latitude").asc_nulls_first(),
-        F.col("longitude").asc_nulls_first(), F.col("comments").asc_nulls_first(),
-        # Remaining columns only make repeated-time ties deterministic.
-        F.col("county").asc_nulls_first(), F.col("severity_measure").asc_nulls_first(),
-        F.col("report_hour_utc").asc_nulls_first(), F.col("report_point").asc_nulls_first(),
-    )
+    with_previous = with_previous_report(reports)
     # Density is a plain grouped count joined back: the count is combined
     # map-side, so a crowded cell is never gathered into one window partition.
     cell_keys = ["state", "report_date", "_cell_lat", "_cell_lon"]
-    with_cells = reports.withColumns({"_cell_lat": cell("latitude"), "_cell_lon": cell("longitude")})
-    counts = with_cells.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("local_event_density"))
+    with_cells = with_previous.withColumns({"_cell_lat": cell("latitude"), "_cell_lon": cell("longitude")})
+    counts = reports.withColumns({"_cell_lat": cell("latitude"), "_cell_lon": cell("longitude")}).groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("local_event_density"))
     counts = counts.withColumnsRenamed({k: f"_d{k}" for k in cell_keys})
     on = None
     for k in cell_keys:
         c = F.col(k).eqNullSafe(F.col(f"_d{k}"))
         on = c if on is None else on & c
-    out = with_cells.withColumn("previous_event_time", F.lag("timestamp").over(order))
-    out = out.join(counts, on, "left").drop(*cell_keys[2:], *[f"_d{k}" for k in cell_keys])
+    out = with_cells.join(counts, on, "left").drop(*cell_keys[2:], *[f"_d{k}" for k in cell_keys])
     gap = whole_hours_between("previous_event_time", "timestamp")
     out = out.withColumns({
         "part_of_storm_system": F.coalesce(gap <= CHAIN_GAP_HOURS, F.lit(False)),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from galecast.config import EMBEDDING_DIM, KEY
 from galecast.functions.blocks import cosine_top_k, similarity_links
+from galecast.functions.cells import SAMPLE_VECTORS, VectorCells
 from galecast.session import ensure_checkpoint_dir
 
 Q_KEY = ["q_fips", "q_name", "q_state"]
@@ -63,13 +64,17 @@ def vector_quality_summary(vectors: DataFrame, dim: int = EMBEDDING_DIM) -> Data
 
 def complete_embeddings(vectors: DataFrame, prep: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """One searchable row per county with a risk vector: latest vectors and profile fields."""
-    def latest(kind):
-        return F.max(F.when(F.col("kind") == kind, F.struct("created_at", "vector_id", "embedding")))
+    # The latest calls are found by id, so only their own wide vectors are shuffled.
+    latest = vectors.where(F.col("kind").isin("risk", "context")).groupBy(*KEY, "kind").agg(
+        F.max(F.struct("created_at", "vector_id"))["vector_id"].alias("vector_id")).select("vector_id")
+    current = vectors.join(latest, "vector_id", "left_semi")
 
-    agg = vectors.groupBy(*KEY).agg(latest("risk").alias("_r"), latest("context").alias("_c"))
-    agg = agg.where(F.col("_r").isNotNull()).select(
-        *KEY, F.col("_r.embedding").alias("risk_embedding_vector"),
-        F.col("_c.embedding").alias("context_embedding_vector"))
+    def vector(kind):
+        return F.first(F.when(F.col("kind") == kind, F.col("embedding")), ignorenulls=True)
+
+    agg = current.groupBy(*KEY).agg(
+        vector("risk").alias("risk_embedding_vector"), vector("context").alias("context_embedding_vector"),
+        F.max(F.col("kind") == "risk").alias("_risk")).where("_risk").drop("_risk")
     r, c = F.col("risk_embedding_vector"), F.col("context_embedding_vector")
     valid = (r.isNotNull() & (F.size(r) == dim) & c.isNotNull() & (F.size(c) == dim)
              & F.exists(r, lambda x: x != 0))
@@ -101,8 +106,7 @@ def _ranked_search(requests: DataFrame, base: DataFrame, vec: str, k: int = 10)
     targets = requests.select(*[F.col(a).alias(b) for a, b in zip(KEY, Q_KEY)]).distinct()
     targets = targets.join(qv, Q_KEY)
     cand = cosine_top_k(targets, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim"])
-    dist = F.round(F.lit(1.0) - F.col("similarity"), 9)
-    w = Window.partitionBy(*Q_KEY).orderBy(dist.asc(), *[F.col(c).asc() for c in B_KEY])
+    w = Window.partitionBy(*Q_KEY).orderBy("distance", *B_KEY)
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     top = top.where(~((F.col("q_fips") == F.col("b_fips")) & (F.col("q_name") == F.col("b_name"))
                       & (F.col("q_state") == F.col("b_state"))))
@@ -131,8 +135,7 @@ def similar_counties(requests: DataFrame, complete: DataFrame, k: int = 10) -> D
 
 
 def _pairs_output(cand: DataFrame, k: int) -> DataFrame:
-    sim = F.round(F.col("similarity"), 9)
-    w = Window.partitionBy(*Q_KEY).orderBy(sim.desc(), *[F.col(c).asc() for c in B_KEY])
+    w = Window.partitionBy(*Q_KEY).orderBy("distance", *B_KEY)
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(
         F.col("q_fips").alias("county_fips"), F.col("q_name").alias("county_name"),
@@ -157,18 +160,28 @@ def all_pairs_similar_counties(complete: DataFrame, k: int = 10) -> DataFrame:
     return _pairs_output(cand, k)
 
 
-def approx_similar_counties(complete: DataFrame, k: int = 10, spare: int = 10) -> DataFrame:
+def approx_similar_counties(complete: DataFrame, k: int = 10, recall: float = 0.995) -> DataFrame:
     """Approximate ten nearest counties for every valid county.
 
-    All pairs are ranked in single precision, which halves the work of the
-    exact search; the ``k + spare`` best of each block are then scored
-    exactly. A neighbour is missed only when more than ``spare`` others of its
-    block lie within the rounding error (about 1e-6) of it. The method and its
-    parameters are the same for every number of counties.
+    Vectors are kept in cells around centres, and each county is compared only
+    with those of the cells nearest to it. A bounded sample decides where the
+    centres lie and how many cells must be read for ``recall`` of its own
+    nearest neighbours to be found. Returned similarities are exact.
     """
-    q, b = _sides(_stored(valid_base(complete).select(*KEY, "risk_embedding_vector")), "risk_embedding_vector")
-    cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim"],
-                        exclude=list(zip(Q_KEY, B_KEY)), spare=spare)
+    base = _stored(valid_base(complete).select(*KEY, "risk_embedding_vector"))
+    n = base.count()
+    share = F.shiftrightunsigned(F.xxhash64(*KEY), 11) / F.lit(float(1 << 53))
+    sample = base.where(share < SAMPLE_VECTORS / max(n, 1)).limit(2 * SAMPLE_VECTORS).collect()
+    q, b = _sides(base, "risk_embedding_vector")
+    if sample:
+        cells = VectorCells.fit([r["risk_embedding_vector"] for r in sorted(sample, key=lambda r: tuple(r[:3]))],
+                                n, k, recall)
+        q = q.withColumn("_cell", F.explode(cells.nearest("_qv", cells.read)))
+        b = b.withColumn("_cell", F.explode(cells.nearest("_bv", 1)))
+    else:
+        q, b = q.withColumn("_cell", F.lit(0)), b.withColumn("_cell", F.lit(0))
+    cand = cosine_top_k(q, b, Q_KEY, B_KEY, "_qv", "_bv", k, pkey=["_dim", "_cell"],
+                        exclude=list(zip(Q_KEY, B_KEY)))
     return _pairs_output(cand, k)
 
 
@@ -230,15 +243,15 @@ def vector_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"), "vec_id", "label",
         F.col("embedding").cast("array<double>").alias("v"))
     v = v.where(F.col("v").isNotNull() & (F.size("v") > 0) & F.exists("v", lambda x: x != 0))
-    v = v.withColumn("_dim", F.size("v"))
+    # Both sides of the search must see the same row numbers, so the rows are stored once.
+    v = _stored(v.withColumn("_dim", F.size("v")))
     q = v.select("_dim", F.col("_row").alias("q_row"), F.col("vec_id").alias("q_id"),
                  F.col("label").alias("q_label"), F.col("v").alias("_qv"))
     b = v.select("_dim", F.col("_row").alias("b_row"), F.col("vec_id").alias("b_id"),
                  F.col("label").alias("b_label"), F.col("v").alias("_bv"))
     cand = cosine_top_k(q, b, ["q_row", "q_id", "q_label"], ["b_row", "b_id", "b_label"],
-                        "_qv", "_bv", k, pkey=["_dim"], exclude=[("q_row", "b_row")])
-    w = Window.partitionBy("q_row").orderBy(F.round("similarity", 9).desc(), F.col("b_id").asc(),
-                                            F.col("b_row").asc())
+                        "_qv", "_bv", k, pkey=["_dim"], exclude=[("q_row", "b_row")], ties=["b_id", "b_row"])
+    w = Window.partitionBy("q_row").orderBy("distance", "b_id", "b_row")
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("q_id").alias("vec_id"), F.col("rank").cast("int"),
                       F.col("b_id").alias("neighbour_id"), "similarity",

@@ -1,6 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder holding the input
 tables (``storm_events.parquet``, ``hail_reports.parquet``, ...) and returns
-the job's result as a lazy DataFrame at the default clock.
+the job's result as a DataFrame at the default clock.
+
+Jobs whose result later jobs build on replace a stored table of their name
+(``StageTables``) and return it as read back; all others are lazy.
 """
 
 from __future__ import annotations
@@ -9,11 +12,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from galecast.config import DEFAULT_AS_OF, KEY
 from galecast.operators import history, inference, profile, replies, reports, rules, text, vectors, verification
 from galecast.plans.batch import Pipeline
 from galecast.sources.readers import Tables
+from galecast.sources.tables import StageTables
 
 PREVIOUS_AS_OF = datetime(2025, 4, 15, tzinfo=timezone.utc)
 
@@ -22,6 +27,10 @@ def _p(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> Pipel
     return Pipeline(spark, root, as_of)
 
 
+def _stage(spark: SparkSession, root: str, name: str, result: DataFrame) -> DataFrame:
+    return StageTables(spark, root).replace(name, result)
+
+
 # Storm history ---------------------------------------------------------------
 
 def load_storm_shards(spark, root):
@@ -29,7 +38,7 @@ def load_storm_shards(spark, root):
 
 
 def historical_risk_master(spark, root):
-    return _p(spark, root).history
+    return _stage(spark, root, "historical_risk_master", _p(spark, root).history)
 
 
 def calendar_damage_trends(spark, root):
@@ -98,8 +107,8 @@ REPORT_MASTER_VIEW = [
 
 
 def event_reports_master(spark, root):
-    """The report table's main columns (the stored stage keeps every feed column too)."""
-    return _p(spark, root).report_master.select(*REPORT_MASTER_VIEW)
+    """The main columns of the report table; the stored table keeps every feed column too."""
+    return _stage(spark, root, "event_reports_master", _p(spark, root).report_master).select(*REPORT_MASTER_VIEW)
 
 
 def recent_report_summary(spark, root):
@@ -135,7 +144,7 @@ def report_county_match_audit(spark, root):
 # County profile --------------------------------------------------------------
 
 def enriched_location_master(spark, root):
-    return _p(spark, root).profile
+    return _stage(spark, root, "enriched_location_master", _p(spark, root).profile)
 
 
 def county_activity_normalized(spark, root):
@@ -168,19 +177,19 @@ def sample_counties(spark, root, fraction: float = 0.5):
 # Text, rules -----------------------------------------------------------------
 
 def risk_narrative_prep(spark, root):
-    return _p(spark, root).narrative_prep
+    return _stage(spark, root, "risk_narrative_prep", _p(spark, root).narrative_prep)
 
 
 def assessment_prompts(spark, root):
-    return _p(spark, root).prompts
+    return _stage(spark, root, "assessment_prompts", _p(spark, root).prompts)
 
 
 def classification_prompts(spark, root):
-    return _p(spark, root).classification_prompts
+    return _stage(spark, root, "classification_prompts", _p(spark, root).classification_prompts)
 
 
 def alert_conditions(spark, root):
-    return _p(spark, root).alert_conditions
+    return _stage(spark, root, "alert_conditions", _p(spark, root).alert_conditions)
 
 
 def alert_priority_summary(spark, root):
@@ -206,7 +215,7 @@ def territory_evaluation(spark, root):
 def rules_prediction_synthesis(spark, root):
     """Rule-based predictions, with the rule-written territory report as the narrative."""
     p = _p(spark, root)
-    return rules.rules_prediction_synthesis(p.profile, as_of=p.as_of)
+    return _stage(spark, root, "rules_prediction_synthesis", rules.rules_prediction_synthesis(p.profile, as_of=p.as_of))
 
 
 def rule_territory_commentary(spark, root):
@@ -260,7 +269,31 @@ def latest_model_outputs(spark, root):
 
 
 def prediction_synthesis(spark, root):
-    return replies.prediction_synthesis(_p(spark, root).profile, latest_model_outputs(spark, root))
+    return _stage(spark, root, "prediction_synthesis", replies.prediction_synthesis(
+        _p(spark, root).profile, latest_model_outputs(spark, root)))
+
+
+def incremental_model_refresh(spark, root, backend=None, answers: str | None = None, sample: float = 1.0):
+    """The prediction table from stored replies and, where none is usable, new model answers.
+
+    ``answers`` names the folder that keeps new answers from run to run;
+    without it, the run starts from the stored replies alone. Without a
+    backend, the rules answer. ``sample`` is the share of counties to take, for trial runs.
+    """
+    from galecast.operators import answers as on_demand
+
+    p, work = _p(spark, root), StageTables(spark, root, _scratch(spark, "model-refresh"))
+    profile_rows = work.replace("profile", profile.sample_counties(p.profile, sample))
+    typed, alerts = text.classification_prompts(profile_rows), text.alert_conditions(profile_rows, p.as_of)
+    if backend is None:
+        typed, alerts = inference.with_rule_classification(typed), inference.with_rule_alerts(alerts)
+    prompts = on_demand.county_prompts(
+        text.assessment_prompts(text.risk_narrative_prep(profile_rows), p.as_of), typed, alerts)
+    out = on_demand.refresh_predictions(
+        profile_rows, work.replace("prompts", prompts),
+        work.replace("replies", on_demand.settled_replies(reply_texts(spark, root))),
+        on_demand.AnswerStore(spark, answers or f"{work.root}/answers"), backend or inference.ExtractiveTextBackend())
+    return _stage(spark, root, "incremental_model_refresh", out)
 
 
 def prediction_synthesis_with_monitoring(spark, root):
@@ -285,26 +318,29 @@ def vector_quality_summary(spark, root):
     return vectors.vector_quality_summary(Tables(spark, root).profile_vectors())
 
 
+def _searchable(spark, root):
+    return vectors.complete_embeddings(Tables(spark, root).profile_vectors(), _p(spark, root).narrative_prep)
+
+
 def complete_embeddings(spark, root):
-    return vectors.complete_embeddings(Tables(spark, root).profile_vectors(),
-                                       _p(spark, root).narrative_prep)
+    return _stage(spark, root, "complete_embeddings", _searchable(spark, root))
 
 
 def similar_counties(spark, root):
     return vectors.similar_counties(Tables(spark, root).search_requests(),
-                                    complete_embeddings(spark, root))
+                                    _searchable(spark, root))
 
 
 def all_pairs_similar_counties(spark, root):
-    return vectors.all_pairs_similar_counties(complete_embeddings(spark, root))
+    return vectors.all_pairs_similar_counties(_searchable(spark, root))
 
 
 def approx_similar_counties(spark, root):
-    return vectors.approx_similar_counties(complete_embeddings(spark, root))
+    return vectors.approx_similar_counties(_searchable(spark, root))
 
 
 def similarity_groups(spark, root):
-    return vectors.similarity_groups(complete_embeddings(spark, root))
+    return vectors.similarity_groups(_searchable(spark, root))
 
 
 def vector_neighbours(spark, root):
@@ -322,42 +358,62 @@ def hashed_similar_counties(spark, root):
 
 # Model stages with the offline backends --------------------------------------
 
-def risk_narratives_generated(spark, root, backend=None):
-    return inference.risk_narratives_generated(
-        _p(spark, root).prompts, backend or inference.ExtractiveTextBackend())
+def _sampled(p: Pipeline, sample: float) -> Pipeline:
+    """The pipeline with only a repeatable share of its counties in the profile and all that follows from it."""
+    p.profile = profile.sample_counties(p.profile, sample)
+    return p
+
+
+def risk_narratives_generated(spark, root, backend=None, sample: float = 1.0):
+    out = inference.risk_narratives_generated(
+        _sampled(_p(spark, root), sample).prompts, backend or inference.ExtractiveTextBackend())
+    return _stage(spark, root, "risk_narratives_generated", out)
 
 
-def monitoring_alerts_generated(spark, root, backend=None):
-    return inference.monitoring_alerts_generated(
-        _p(spark, root).prompts, backend or inference.ExtractiveTextBackend())
+def monitoring_alerts_generated(spark, root, backend=None, sample: float = 1.0):
+    out = inference.monitoring_alerts_generated(
+        _sampled(_p(spark, root), sample).prompts, backend or inference.ExtractiveTextBackend())
+    return _stage(spark, root, "monitoring_alerts_generated", out)
 
 
-def ai_risk_classifications(spark, root, backend=None):
+def ai_risk_classifications(spark, root, backend=None, sample: float = 1.0):
     """Model classifications; without a backend, the rules' answers, marked so in ``answered_by``."""
-    prompts = _p(spark, root).classification_prompts
+    prompts = _sampled(_p(spark, root), sample).classification_prompts
     if backend is None:
         prompts = inference.with_rule_classification(prompts)
     out = inference.ai_risk_classifications(prompts, backend or inference.ExtractiveTextBackend())
-    return out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES"))
+    return _stage(spark, root, "ai_risk_classifications",
+                  out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES")))
 
 
-def alert_triggers(spark, root, backend=None):
+def alert_triggers(spark, root, backend=None, sample: float = 1.0):
     """Model alert answers; without a backend, the rules' answers, marked so in ``answered_by``."""
-    conditions = _p(spark, root).alert_conditions
+    conditions = _sampled(_p(spark, root), sample).alert_conditions
     if backend is None:
         conditions = inference.with_rule_alerts(conditions)
     out = inference.alert_triggers(conditions, backend or inference.ExtractiveTextBackend())
-    return out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES"))
+    return _stage(spark, root, "alert_triggers", out.withColumn("answered_by", F.lit("MODEL" if backend else "RULES")))
+
+
+def risk_embeddings(spark, root, backend=None, sample: float = 1.0):
+    return _stage(spark, root, "risk_embeddings", inference.risk_embeddings(
+        _sampled(_p(spark, root), sample).narrative_prep, backend or inference.HashingEmbeddingBackend()))
+
+
+def context_embeddings(spark, root, backend=None, sample: float = 1.0):
+    return _stage(spark, root, "context_embeddings", inference.context_embeddings(
+        _sampled(_p(spark, root), sample).narrative_prep, backend or inference.HashingEmbeddingBackend()))
 
 
-def risk_embeddings(spark, root, backend=None):
-    return inference.risk_embeddings(_p(spark, root).narrative_prep,
-                                     backend or inference.HashingEmbeddingBackend())
+# What the offline model can tell about a text.
+TEXT_FACTS = "first_sentence string, words long, has_numbers boolean"
 
 
-def context_embeddings(spark, root, backend=None):
-    return inference.context_embeddings(_p(spark, root).narrative_prep,
-                                        backend or inference.HashingEmbeddingBackend())
+def batch_typed_generation(spark, root, backend=None, schema: str = TEXT_FACTS):
+    """Typed answers about every document, in the columns of ``schema``."""
+    return inference.batch_typed_generation(
+        Tables(spark, root).documents(), backend or inference.TextFactsBackend(), "Answer with a JSON object that "
+        "has these fields of the text below: " + schema + "\n\n{text}", StructType.fromDDL(schema))
 
 
 def batch_document_generation(spark, root, backend=None):

@@ -11,8 +11,13 @@ ever overwritten.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from galecast.session import checkpoint_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -94,6 +99,99 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
+class KeyedTable:
+    """A table split into ``parts`` by a hash of ``keys``; an update rewrites only the parts it touches.
+
+    Each version has a list of the folders that hold its parts, most of them
+    written by earlier versions. The list is written last, so a version shows
+    up whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], parts: int = 32):
+        self.spark, self.root, self.keys, self.parts = spark, root.rstrip("/"), keys, parts
+        self.lists = VersionedTable(spark, f"{self.root}/parts")
+
+    def _part(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/rows/v={version:08d}"
+
+    def _read(self, folders: list, schema: str) -> DataFrame:
+        kind = StructType.fromJson(json.loads(schema))
+        if not folders:
+            return self.spark.createDataFrame([], kind)
+        return self.spark.read.schema(kind).parquet(*[f"{self._folder(v)}/key_part={p}" for p, v in folders])
+
+    def _list(self, before: int | None = None) -> tuple[dict[int, int], str] | None:
+        """({part: version that wrote it}, schema) of the newest version, or the newest below ``before``."""
+        found = self.lists.read(before=before)
+        if found is None:
+            return None
+        rows = found.collect()
+        return {r["part"]: r["version"] for r in rows if r["part"] >= 0}, rows[0]["schema"]
+
+    def current_version(self) -> int | None:
+        return self.lists.current_version()
+
+    def read(self) -> DataFrame | None:
+        """All rows of the newest version, or None before the first."""
+        found = self._list()
+        return None if found is None else self._read(sorted(found[0].items()), found[1])
+
+    def update(self, changes: DataFrame, merge, version: int | None = None) -> DataFrame:
+        """Replace the parts that hold keys of ``changes`` by ``merge(stored rows of these parts, changes)``.
+
+        The stored rows are None before the first version. ``merge`` must
+        return every row of those parts that is to stay. Replaying a version
+        number starts from the versions below it. Returns the replaced parts as read back.
+        """
+        if version is None:
+            current = self.current_version()
+            version = 0 if current is None else current + 1
+        touched = {r[0] for r in changes.select(self._part()).distinct().collect()}
+        before = self._list(version)
+        held = before[0] if before else {}
+        previous = self._read([(p, v) for p, v in sorted(held.items()) if p in touched], before[1]) if before else None
+        new = merge(previous, changes)
+        schema = before[1] if before else new.schema.json()
+        (new.withColumn("key_part", self._part()).repartition("key_part")
+         .write.mode("overwrite").partitionBy("key_part").parquet(self._folder(version)))
+        written = [int(name.partition("=")[2]) for name in list_children(self.spark, self._folder(version))
+                   if name.startswith("key_part=")]
+        held = {p: v for p, v in held.items() if p not in touched} | {p: version for p in written}
+        self.lists.write(self.spark.createDataFrame(
+            [(p, v, schema) for p, v in [(-1, version), *sorted(held.items())]],
+            "part int, version long, schema string").coalesce(1), version)
+        return self._read([(p, version) for p in written], schema)
+
+
+class StageTables:
+    """The named result tables of one data folder, each replaced as a whole by its latest run.
+
+    A new run writes beside the stored table and takes its place only once
+    complete, so readers always find a whole table, also while a run is under
+    way or after one has stopped. Earlier versions stay until they are removed
+    by whoever keeps the storage.
+    """
+
+    def __init__(self, spark: SparkSession, data_folder: str, root: str | None = None):
+        self.spark = spark
+        mark = hashlib.sha256(data_folder.rstrip("/").encode()).hexdigest()[:12]
+        self.root = root or f"{checkpoint_root(spark)}/stages/{mark}"
+
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as table ``name`` in place of its last version, and return it as read back."""
+        return self.table(name).write(df)
+
+    def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None if no run has completed it."""
+        return self.table(name).read()
+
+
 class AppendLog:
     """Append-only rows kept as ``batch=NNNNNNNN`` folders; only committed batches are read."""
 

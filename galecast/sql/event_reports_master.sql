@@ -5,8 +5,8 @@ WITH w AS (
          lag("timestamp") OVER (PARTITION BY state, report_date
                                 ORDER BY "timestamp" NULLS FIRST, report_type NULLS FIRST, location NULLS FIRST,
                                          latitude NULLS FIRST, longitude NULLS FIRST, comments NULLS FIRST,
-                                         county NULLS FIRST, severity_measure NULLS FIRST,
-                                         report_hour_utc NULLS FIRST, report_point NULLS FIRST)
+                                         county NULLS FIRST, report_hour_utc NULLS FIRST,
+                                         report_point NULLS FIRST, severity_measure NULLS FIRST)
            AS previous_event_time,
          CAST(count(*) OVER (PARTITION BY state, report_date, round(latitude), round(longitude)) AS BIGINT)
            AS local_event_density

@@ -3,9 +3,9 @@
 Sources are folders that receive Parquet files over time. Every query keeps
 its progress in a checkpoint folder, so a stopped query restarts where it
 left off. Keyed results are kept current by upserting each micro-batch into a
-versioned table (``galecast.sources.tables``) whose version number is the
-batch id: a batch replayed after a crash rewrites its own version instead of
-adding to it.
+keyed table (``galecast.sources.tables``), which rewrites only the parts that
+the batch touches. Its version number is the batch id: a batch replayed after
+a crash rewrites its own version instead of adding to it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from galecast.functions.columns import cell, utc_date
 from galecast.operators.replies import upsert_latest_outputs
 from galecast.operators.reports import load_report_feeds, storm_system_chains
 from galecast.sources import schemas
-from galecast.sources.tables import VersionedTable
+from galecast.sources.tables import KeyedTable, VersionedTable
 
 
 def stream_source(spark: SparkSession, schema, path: str,
@@ -69,20 +69,18 @@ def stream_standardized_reports(stream: DataFrame, output_dir: str, checkpoint:
     return stream.sparkSession.read.parquet(output_dir)
 
 
-def _keyed_upsert(spark: SparkSession, table_root: str, keys: list[str], merge):
-    """A ``foreachBatch`` function that merges each batch into a versioned keyed table."""
-    table = VersionedTable(spark, table_root)
-
+def _upserted(stream: DataFrame, table: KeyedTable, checkpoint: str, count, merge) -> DataFrame:
+    """Run ``stream`` into ``table``: each batch is summed up by ``count``, then merged with the stored rows."""
     def handle(batch: DataFrame, batch_id: int):
-        previous = table.read(before=batch_id)
-        # A merge reads its batch more than once.
-        batch = batch.persist()
+        # The sums decide which parts are touched and then go into them.
+        fresh = count(batch).persist()
         try:
-            table.write(merge(previous, batch), batch_id)
+            table.update(fresh, merge, batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    return handle
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return table.read()
 
 
 def stream_county_activity_upsert(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
@@ -90,15 +88,17 @@ def stream_county_activity_upsert(stream: DataFrame, table_root: str, checkpoint
     spark = stream.sparkSession
     keys = ["county", "state"]
 
-    def merge(previous, batch):
-        part = batch.groupBy(*keys).agg(
+    def count(batch):
+        return batch.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("reports"),
             F.count_if(F.col("severity_category") == "SEVERE").alias("severe"),
             F.collect_set("report_type").alias("type_set"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_report_time"),
         )
-        both = part if previous is None else previous.select(*part.columns).unionByName(part)
+
+    def merge(previous, fresh):
+        both = fresh if previous is None else previous.unionByName(fresh)
         return both.groupBy(*keys).agg(
             F.sum("reports").cast("long").alias("reports"),
             F.sum("severe").cast("long").alias("severe"),
@@ -107,18 +107,15 @@ def stream_county_activity_upsert(stream: DataFrame, table_root: str, checkpoint
             F.max("last_report_time").alias("last_report_time"),
         )
 
-    w = stream.writeStream.foreachBatch(_keyed_upsert(spark, table_root, keys, merge))
-    _run(w, checkpoint)
-    out = VersionedTable(spark, table_root).read()
+    out = _upserted(stream, KeyedTable(spark, table_root, keys), checkpoint, count, merge)
     return out.select(*keys, "reports", "severe", F.size("type_set").cast("long").alias("report_types"),
                       "first_seen", "last_report_time")
 
 
-def _added_counts(keys: list[str], count):
+def _added_counts(keys: list[str]):
     """A merge that adds a batch's counts to the stored ones, so reports may arrive in any order and at any time."""
-    def merge(previous, batch):
-        fresh = count(batch)
-        both = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh)
+    def merge(previous, fresh):
+        both = fresh if previous is None else previous.unionByName(fresh)
         return both.groupBy(*keys).agg(F.sum("reports").cast("long").alias("reports"),
                                        F.sum("severe").cast("long").alias("severe"))
     return merge
@@ -138,10 +135,9 @@ def stream_daily_grid_density(stream: DataFrame, table_root: str, checkpoint: st
         return batch.groupBy("state", utc_date("timestamp").alias("report_date"), cell("latitude").alias("cell_lat"),
                              cell("longitude").alias("cell_lon")).agg(*_report_counts())
 
-    w = stream.where(F.col("timestamp").isNotNull()).writeStream.foreachBatch(
-        _keyed_upsert(spark, table_root, keys, _added_counts(keys, count)))
-    _run(w, checkpoint)
-    return VersionedTable(spark, table_root).read().select(*keys, "reports", "severe")
+    table = KeyedTable(spark, table_root, ["state", "report_date"])
+    return _upserted(stream.where(F.col("timestamp").isNotNull()), table, checkpoint, count, _added_counts(keys)).select(
+        *keys, "reports", "severe")
 
 
 def stream_county_activity_30d(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
@@ -158,10 +154,9 @@ def stream_county_activity_30d(stream: DataFrame, table_root: str, checkpoint: s
             "county", "state", F.date_add("_day", F.col("_later")).alias("window_end")).agg(
             F.sum("reports").alias("reports"), F.sum("severe").alias("severe"))
 
-    w = stream.where(F.col("timestamp").isNotNull()).writeStream.foreachBatch(
-        _keyed_upsert(spark, table_root, keys, _added_counts(keys, count)))
-    _run(w, checkpoint)
-    return VersionedTable(spark, table_root).read().select(*keys, "reports", "severe")
+    table = KeyedTable(spark, table_root, ["county", "state"])
+    return _upserted(stream.where(F.col("timestamp").isNotNull()), table, checkpoint, count, _added_counts(keys)).select(
+        *keys, "reports", "severe")
 
 
 CHAIN_GAP_MICROS = 7 * 3_600_000_000
@@ -189,26 +184,17 @@ def stream_storm_system_sessions(stream: DataFrame, table_root: str, checkpoint:
     """Storm-system chains per state and day, kept current as reports arrive.
 
     Each micro-batch is chained on its own, then merged with the stored
-    chains of the (state, day) groups it touches; untouched groups keep their
-    rows. No lateness bound applies: a report arriving weeks late still lands
+    chains of the table parts it touches. No lateness bound applies: a report arriving weeks late still lands
     in, or bridges, the right chains.
     """
     spark = stream.sparkSession
     cols = ["state", "report_date", "chain_start", "chain_end", "reports", "severe"]
 
-    def merge(previous, batch):
-        fresh = storm_system_chains(batch).select(*cols)
-        if previous is None:
-            return merge_chains(fresh)
-        groups = fresh.select("state", "report_date").distinct()
-        touched = previous.join(groups, ["state", "report_date"], "left_semi")
-        kept = previous.join(groups, ["state", "report_date"], "left_anti")
-        return kept.unionByName(merge_chains(touched.unionByName(fresh)))
-
-    w = stream.where(F.col("state").isNotNull()).writeStream.foreachBatch(
-        _keyed_upsert(spark, table_root, [], merge))
-    _run(w, checkpoint)
-    return VersionedTable(spark, table_root).read().select(*cols)
+    def merge(previous, fresh):
+        return merge_chains(fresh if previous is None else previous.unionByName(fresh)).select(*cols)
+
+    return _upserted(stream.where(F.col("state").isNotNull()), KeyedTable(spark, table_root, ["state", "report_date"]),
+                     checkpoint, lambda batch: storm_system_chains(batch).select(*cols), merge)
 
 
 # Severe reports less than so long before an instant count towards its alert priority.
@@ -245,24 +231,29 @@ def stream_alert_escalations(stream: DataFrame, table_root: str, checkpoint: str
     later one, so times and counts do not depend on the order of arrival.
     """
     spark = stream.sparkSession
-    instants = VersionedTable(spark, f"{table_root}/instants")
-    escalations = VersionedTable(spark, f"{table_root}/escalations")
     keys = ["county", "state"]
+    instants = KeyedTable(spark, f"{table_root}/instants", keys)
+    escalations = KeyedTable(spark, f"{table_root}/escalations", keys)
 
-    def handle(batch: DataFrame, batch_id: int):
-        fresh = batch.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("severe"))
-        stored = instants.read(before=batch_id)
-        both = fresh if stored is None else stored.unionByName(fresh)
-        merged = instants.write(both.groupBy(*keys, "timestamp").agg(F.sum("severe").alias("severe")), batch_id)
-        found = alert_escalations(merged).withColumn("first_batch", F.lit(batch_id).cast("long"))
-        known = escalations.read(before=batch_id)
-        found = found if known is None else known.unionByName(found)
+    def added(previous, fresh):
+        both = fresh if previous is None else previous.unionByName(fresh)
+        return both.groupBy(*keys, "timestamp").agg(F.sum("severe").alias("severe"))
+
+    def first(previous, found):
         # The earliest instant wins; at the same instant the larger, newer count does.
+        both = found if previous is None else previous.unionByName(found)
         best = F.min(F.struct("escalated_at", (-F.col("severe_reports")).alias("_less")))
-        escalations.write(found.groupBy(*keys, "priority").agg(
+        return both.groupBy(*keys, "priority").agg(
             best.alias("_best"), F.min("first_batch").alias("first_batch")).select(
             *keys, "priority", F.col("_best.escalated_at").alias("escalated_at"),
-            (-F.col("_best._less")).alias("severe_reports"), "first_batch"), batch_id)
+            (-F.col("_best._less")).alias("severe_reports"), "first_batch")
+
+    def handle(batch: DataFrame, batch_id: int):
+        fresh = batch.groupBy(*keys, "timestamp").agg(F.count(F.lit(1)).alias("severe"))
+        # Only counties in the parts that this batch touched can have escalated anew.
+        merged = instants.update(fresh, added, batch_id)
+        escalations.update(alert_escalations(merged).withColumn("first_batch", F.lit(batch_id).cast("long")),
+                           first, batch_id)
 
     severe = stream.where((F.col("severity_category") == "SEVERE") & F.col("county").isNotNull()
                           & F.col("state").isNotNull() & F.col("timestamp").isNotNull())

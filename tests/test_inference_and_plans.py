@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from galecast.operators import inference
 from galecast.operators.inference import wrap_response
 from galecast.plans import jobs
+from galecast.plans.batch import Pipeline
 from galecast.sources.readers import read_storm_shards
 from tests.conftest import rows_of
 
@@ -73,13 +74,13 @@ def _plan(df):
 
 
 def test_profile_plan_has_no_python_and_pushes_filters(spark, root):
-    plan = _plan(jobs.enriched_location_master(spark, root))
+    plan = _plan(Pipeline(spark, root).profile)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
     assert "GreaterThanOrEqual(shard_year,1950)" in plan
 
 
 def test_profile_reads_each_feed_once(spark, root):
-    plan = _plan(jobs.enriched_location_master(spark, root))
+    plan = _plan(Pipeline(spark, root).profile)
     for feed in ("hail_reports", "tornado_reports", "wind_reports"):
         assert sum("FileScan" in line and feed in line for line in plan.splitlines()) == 1
 

@@ -10,7 +10,7 @@ from galecast.operators import history, replies, reports
 from galecast.plans import jobs
 from galecast.plans.nightly import nightly_risk_refresh
 from galecast.sources.readers import Tables
-from galecast.sources.tables import VersionedTable
+from galecast.sources.tables import KeyedTable, VersionedTable
 from galecast.streaming import reports as streams
 from tests.conftest import rows_of
 
@@ -209,3 +209,28 @@ def test_replies_must_be_one_json_value(spark):
     table = spark.createDataFrame([(t,) for t in texts], "text string")
     got = table.select("text", classification_fields()["risk_score"].alias("score")).collect()
     assert {r["text"]: r["score"] for r in got} == texts
+
+
+def test_updates_keep_the_files_of_untouched_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], parts=8)
+    assert table.read() is None
+
+    def add(previous, changes):
+        both = changes if previous is None else previous.unionByName(changes)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def change(*rows):
+        return spark.createDataFrame(rows, "k string, n long")
+
+    table.update(change(*[(str(i), 1) for i in range(50)], (None, 1)), add)
+    before = set(table.read().inputFiles())
+    replaced = table.update(change(("7", 5), (None, 1)), add)
+    after = set(table.read().inputFiles())
+    assert 6 <= len(before & after) < 8 and replaced.count() < 51
+    want = {**{str(i): 1 for i in range(50)}, "7": 6, None: 2}
+    assert {r["k"]: r["n"] for r in table.read().collect()} == want
+    # A replayed version starts from the one before it.
+    table.update(change(("7", 5), (None, 1)), add, version=1)
+    assert {r["k"]: r["n"] for r in table.read().collect()} == want
+    table.update(table.read(), lambda previous, _: previous.limit(0))
+    assert table.read().count() == 0 and table.read().columns == ["k", "n"]

@@ -6,6 +6,8 @@ import re
 import numpy as np
 import pytest
 
+from galecast.functions.blocks import _link_roots, cosine_top_k
+from galecast.functions.cells import VectorCells
 from galecast.operators import vectors
 from galecast.plans import jobs
 
@@ -163,3 +165,39 @@ def test_approx_recall_over_several_blocks(spark):
     nearest = np.argsort(-s, axis=1)[:, :10]
     assert all(len(found[i]) == 10 for i in range(len(m)))
     assert np.mean([len(found[i] & set(nearest[i].tolist())) / 10 for i in range(len(m))]) >= 0.99
+
+
+def test_cells_leave_most_vectors_unread():
+    # Made-up vectors in tight groups.
+    rng = np.random.default_rng(5)
+    m = rng.standard_normal((20, 32))[rng.integers(0, 20, 4000)] + 0.4 * rng.standard_normal((4000, 32))
+    cells = VectorCells.fit(m, len(m), 10, 0.95)
+    near = _unit(m) @ cells.centres.T
+    sizes = np.bincount(near.argmax(axis=1), minlength=len(cells.centres))
+    read = sizes[np.argsort(-near, axis=1)[:, :cells.read]].sum(axis=1).mean()
+    assert read < len(m) / 3
+
+
+def test_blocks_return_k_rows_however_many_are_equal(spark):
+    rows = [(i, [1.0, 0.0] if i < 400 else [1.0, i / 1000]) for i in range(500)]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    other = table.withColumnRenamed("id", "other")
+    out = cosine_top_k(table, other, ["id"], ["other"], "v", "v", 3, exclude=[("id", "other")]).collect()
+    found = {}
+    for r in out:
+        found.setdefault(r["id"], []).append(r["other"])
+    assert sorted(found[399]) == [0, 1, 2] and sorted(found[1]) == [0, 2, 3] and all(len(f) == 3 for f in found.values())
+
+
+def test_links_within_a_block_find_their_groups():
+    rng = np.random.default_rng(9)
+    links = rng.random((60, 300)) < 0.004
+    root = _link_roots(links)
+    for i, j in zip(*np.nonzero(links)):
+        assert root[i] == root[60 + j]
+    # Every node leads to the smallest of its group, and no group is larger than its links make it.
+    groups = list(range(360))
+    for i, j in zip(*np.nonzero(links)):
+        a, b = groups[i], groups[60 + j]
+        groups = [min(a, b) if g in (a, b) else g for g in groups]
+    assert root.tolist() == groups
