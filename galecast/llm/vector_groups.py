@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from galecast.llm.components import connected_components, linked_groups
 from galecast.llm.storage import Scratch
-from galecast.llm.vector_sets import matrix, numbered_vectors, sample_matrix, squared_distances, unit
+from galecast.llm.vector_sets import by_width, matrix, numbered_vectors, sample_matrix, squared_distances, unit
 from galecast.session import ship_library
 
 CELL_VECTORS = 50
@@ -139,27 +140,8 @@ def _compare(visitors: pa.Table, members: pa.Table, band: int, width: int, thres
         "root": pa.array(np.concatenate([counted, roots]).astype(np.int64))})
 
 
-def vector_groups(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.98) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (``vec_id``, ``embedding``).
-
-    Rows link when their cosine similarity, in double precision, is at least
-    ``threshold``. ``component_id`` is the smallest ``vec_id`` reachable by links,
-    ``kept`` marks the rows that have it. Vectors that are null, all zero, not
-    finite or not of the table's most common width have no links. Rows that
-    repeat a ``vec_id`` count as different vectors. No pair below the threshold
-    links; of those at the threshold at least ``recall`` are found, of closer
-    ones more.
-    """
-    spark = embeddings.sparkSession
-    ship_library(spark)
-    scratch = Scratch(spark, "vector-groups")
-    rows = numbered_vectors(embeddings, scratch)
-    vectors = rows.where(F.col("vector").isNotNull())
-    n = vectors.count()
-    alone = rows.select("row", "vec_id")
-    if not n:
-        return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                            F.lit(True).alias("kept"))
+def _links(vectors: DataFrame, n: int, threshold: float, recall: float, scratch: Scratch, name: str) -> DataFrame:
+    """(row, n, root) in parts: numbers of links to add up, and links that hold groups of ``n`` vectors together."""
     index = fit_index(unit(sample_matrix(vectors, n)), n, threshold, recall)
     width = len(index.second)
 
@@ -173,7 +155,7 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.9, recall: float =
                 names=["row", "vector", "home", "cells", "bands"])
 
     placed = scratch.store(vectors.select("row", "vector").mapInArrow(
-        place, "row long, vector array<double>, home int, cells array<int>, bands array<int>"), "placed")
+        place, "row long, vector array<double>, home int, cells array<int>, bands array<int>"), f"placed-{name}")
     members = placed.withColumn("band", F.floor(F.col("home") / width).cast("int")).drop("bands")
     visitors = placed.withColumn("band", F.explode("bands")).drop("bands")
 
@@ -195,9 +177,32 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.9, recall: float =
             return pa.table({c: pa.array([], pa.int64()) for c in ("row", "n", "root")})
         return _compare(left, right, key[0].as_py(), width, threshold)
 
-    found = scratch.store(
+    return scratch.store(
         visitors.select(columns).groupBy("band", "v", "m").cogroup(members.select(columns).groupBy("band", "v", "m"))
-        .applyInArrow(compare, "row long, n long, root long"), "found")
+        .applyInArrow(compare, "row long, n long, root long"), f"found-{name}")
+
+
+def vector_groups(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.98) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (``vec_id``, ``embedding``).
+
+    Rows link when their cosine similarity, in double precision, is at least
+    ``threshold``. ``component_id`` is the smallest ``vec_id`` reachable by links,
+    ``kept`` marks the rows that have it. Vectors that are null, all zero or not
+    finite have no links, and none link across widths. Rows that repeat a ``vec_id`` count as different vectors. No pair below the threshold
+    links; of those at the threshold at least ``recall`` are found, of closer
+    ones more.
+    """
+    spark = embeddings.sparkSession
+    ship_library(spark)
+    scratch = Scratch(spark, "vector-groups")
+    rows = numbered_vectors(embeddings, scratch)
+    widths = by_width(rows)
+    alone = rows.select("row", "vec_id")
+    if not widths:
+        return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                            F.lit(True).alias("kept"))
+    found = reduce(DataFrame.union, [_links(vectors, n, threshold, recall, scratch, str(width))
+                                     for width, n, vectors in widths])
     groups = connected_components(found.select(F.col("row").alias("a"), F.col("root").alias("b")), scratch, "groups")
     counts = found.groupBy("row").agg(F.sum("n").alias("n_links"))
     named = (alone.join(counts, "row", "left").join(groups, F.col("row") == F.col("node"), "left")

@@ -16,18 +16,21 @@ def numbered_vectors(embeddings: DataFrame, scratch: Scratch) -> DataFrame:
     """(row, vec_id, vector) for all rows, stored once.
 
     ``row`` tells rows apart even if they repeat a ``vec_id``. ``vector`` is null
-    unless it has finite components only, is not all zero and has the table's
-    most common width: such rows take no part in a comparison.
+    unless it has finite components only and is not all zero: such rows take
+    no part in a comparison.
     """
     e = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = embeddings.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"),
                              e.alias("vector"))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    rows = scratch.store(rows.withColumn("vector", F.when(usable, F.col("vector"))), "vectors")
-    widths = rows.where(F.col("vector").isNotNull()).groupBy(F.size("vector").alias("w")).count()
-    most = widths.orderBy(F.desc("count"), "w").first()
-    return rows.withColumn("vector", F.when(F.size("vector") == F.lit(most["w"] if most else 0), F.col("vector")))
+    return scratch.store(rows.withColumn("vector", F.when(usable, F.col("vector"))), "vectors")
+
+
+def by_width(rows: DataFrame) -> list[tuple[int, int, DataFrame]]:
+    """(width, number, rows) of the usable vectors of each width; only those of one width can be compared."""
+    widths = rows.where(F.col("vector").isNotNull()).groupBy(F.size("vector").alias("w")).count().collect()
+    return [(r["w"], r["count"], rows.where(F.size("vector") == r["w"])) for r in sorted(widths)]
 
 
 def sample_matrix(vectors: DataFrame, n: int, size: int = SAMPLE_VECTORS) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from galecast.llm.posting_lists import nearest_vectors
+from galecast.llm.posting_lists import CentreGraph, nearest_vectors
 from galecast.llm.shingle_join import (
     Bands, plausible_groups, shingle_sets, signatures, similar_documents, sketch)
 from galecast.llm.vector_groups import nearest_cells, vector_groups
@@ -173,3 +173,32 @@ def test_neighbours_of_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, None)], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_vectors(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_several_hundred_lists_are_pruned():
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(60, 32))[rng.integers(0, 60, 12_000)] + 0.5 * rng.normal(size=(12_000, 32))
+    x[:2000] = x[0] + 0.01 * rng.normal(size=(2000, 32))
+    graph = CentreGraph.over(x, 256)
+    stored = np.zeros((len(x), 256), dtype=bool)
+    for i, lists in enumerate(graph.homes(x, 1.05)):
+        stored[i, lists] = True
+    queries = np.arange(0, len(x), 120)
+    found = touched = 0
+    for q, lists in zip(queries, graph.within(x[queries], graph.ratio_for(x, 10, 0.97, 1.05))):
+        read = stored[:, lists].any(axis=1)
+        d = ((x - x[q]) ** 2).sum(axis=1)
+        d[q] = np.inf
+        found += read[np.argsort(d)[:10]].sum()
+        touched += read.sum()
+    assert found >= 0.9 * 10 * len(queries)
+    assert touched < len(x) * len(queries) / 3
+
+
+def test_vectors_of_rarer_widths_take_part(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(6)] + [(10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 3.0]), (12, [9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("row", F.lit("text"))
+    groups = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_groups(table).collect()}
+    assert groups[10] == groups[11] == (1, 10) and groups[12] == (0, 12)
+    near = {r["query_id"]: r["vec_id"] for r in nearest_vectors(table, F.col("vec_id") >= 10, k=1).collect()}
+    assert near == {10: 11, 11: 10}
