@@ -29,9 +29,9 @@ from galecast.session import ship_library
 ANCHOR_BYTES = 20
 # Text in a block of documents, and text whose anchors share a bucket.
 BLOCK_BYTES = 4_000_000
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 8_000_000
 # Strings hashed or sorted at once, which bounds the work arrays of a task.
-SLICE_STRINGS = 500_000
+SLICE_STRINGS = 250_000
 # Stretches of one anchor that may meet in one bucket.
 ANCHOR_STRETCHES = 20_000
 NO_ID = np.iinfo(np.int64).max
