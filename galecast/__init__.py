@@ -7,6 +7,6 @@ Every job is a DataFrame-to-DataFrame function, so Catalyst plans it and the
 work is spread over the cluster.
 """
 
-from galecast.config import DEFAULT_AS_OF, KEY, RunConfig
+from galecast.config import DEFAULT_AS_OF, KEY
 
-__all__ = ["DEFAULT_AS_OF", "KEY", "RunConfig"]
+__all__ = ["DEFAULT_AS_OF", "KEY"]

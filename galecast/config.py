@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 # A county is identified by this triple; a code alone can belong to several counties.
@@ -20,21 +19,3 @@ RECENT_HOURS = 720
 
 # Width of the similarity vectors.
 EMBEDDING_DIM = 768
-
-
-@dataclass(frozen=True)
-class RunConfig:
-    """Clock and scan range of one run."""
-
-    as_of: datetime = DEFAULT_AS_OF
-    first_year: int = HISTORY_START_YEAR
-    last_year: int = HISTORY_END_YEAR
-    recent_hours: int = RECENT_HOURS
-
-    @property
-    def year(self) -> int:
-        return self.as_of.astimezone(timezone.utc).year
-
-    @property
-    def years_covered(self) -> int:
-        return self.year - HISTORY_START_YEAR

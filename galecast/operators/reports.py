@@ -249,22 +249,31 @@ def daily_report_counts(reports: DataFrame) -> DataFrame:
 
 
 def storm_system_chains(reports: DataFrame) -> DataFrame:
-    """Runs of reports per state and day whose gaps stay at most six whole hours."""
-    r = reports.where(F.col("state").isNotNull())
-    w = Window.partitionBy("state", "report_date").orderBy("timestamp")
+    """Runs of reports per state and day whose gaps stay at most six whole hours.
+
+    Reports of one instant always share a run, so they are added up first and
+    only distinct instants are put in order.
+    """
+    day = ["state", "report_date"]
+    instants = reports.where(F.col("state").isNotNull()).groupBy(*day, "timestamp").agg(
+        F.count(F.lit(1)).alias("reports"), F.collect_set("report_type").alias("_types"),
+        F.count_if(F.col("severity_category") == "SEVERE").alias("severe"))
+    w = Window.partitionBy(*day).orderBy("timestamp")
     prev = F.lag("timestamp").over(w)
-    starts = r.withColumn(
+    starts = instants.withColumn(
         "_new", F.when(prev.isNull() | (whole_hours_between(prev, "timestamp") > CHAIN_GAP_HOURS), 1).otherwise(0)
     )
     chained = starts.withColumn(
         "_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return chained.groupBy("state", "report_date", "_chain").agg(
+    # Three report types at most at each of a day's instants.
+    types = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_types"))))
+    return chained.groupBy(*day, "_chain").agg(
         F.min("timestamp").alias("chain_start"),
         F.max("timestamp").alias("chain_end"),
-        F.count(F.lit(1)).alias("reports"),
-        F.array_join(F.array_sort(F.collect_set("report_type")), ", ").alias("report_types"),
-        F.count_if(F.col("severity_category") == "SEVERE").alias("severe"),
+        F.sum("reports").alias("reports"),
+        F.array_join(types, ", ").alias("report_types"),
+        F.sum("severe").alias("severe"),
     ).drop("_chain")
 
 
@@ -300,8 +309,11 @@ def approx_active_counties_by_state_day(reports: DataFrame, rsd: float = 0.01) -
 
 def report_county_match_audit(master: DataFrame, history: DataFrame,
                               hours: int = RECENT_HOURS) -> DataFrame:
-    """Recent reports per state that find their county in the history, exactly and loosely."""
-    r = recent_reports(master, hours).select("county", "state")
+    """Recent reports per state that find their county in the history, exactly and loosely.
+
+    Reports are counted by county first, so the names are matched once for each county.
+    """
+    r = recent_reports(master, hours).groupBy("county", "state").agg(F.count(F.lit(1)).alias("_n"))
     names = history.select("county_name", "state").distinct()
     exact = names.select(F.col("county_name").alias("_en"), F.col("state").alias("_es"),
                          F.lit(True).alias("_exact"))
@@ -310,8 +322,8 @@ def report_county_match_audit(master: DataFrame, history: DataFrame,
     j = r.join(exact, (F.col("county") == F.col("_en")) & (F.col("state") == F.col("_es")), "left")
     j = j.join(loose, (fold("county") == F.col("_ln")) & (fold("state") == F.col("_ls")), "left")
     return j.groupBy("state").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count_if(F.col("_exact").isNotNull()).alias("exact_matches"),
-        F.count_if(F.col("_loose").isNotNull()).alias("loose_matches"),
-        F.count_if(F.col("county").isNull()).alias("null_county"),
+        F.sum("_n").alias("reports"),
+        *[F.sum(F.when(found, F.col("_n")).otherwise(0)).cast("long").alias(name) for name, found in (
+            ("exact_matches", F.col("_exact").isNotNull()), ("loose_matches", F.col("_loose").isNotNull()),
+            ("null_county", F.col("county").isNull()))],
     ).withColumn("unmatched", F.col("reports") - F.col("loose_matches"))
