@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galecast.config import DEFAULT_AS_OF, KEY
-from galecast.operators import history, inference, profile, replies, reports, rules, text, vectors, verification
+from galecast.operators import history, inference, losses, profile, replies, reports, rules, text, vectors, verification
 from galecast.plans.batch import Pipeline
 from galecast.sources.readers import Tables
 from galecast.sources.tables import StageTables
@@ -89,6 +89,14 @@ def loss_return_periods(spark, root):
     return history.loss_return_periods(_p(spark, root).history)
 
 
+def county_loss_costs(spark, root):
+    return losses.county_loss_costs(_p(spark, root).history)
+
+
+def storm_loss_occurrences(spark, root):
+    return losses.storm_loss_occurrences(corrected_storm_events(spark, root))
+
+
 def corrected_storm_events(spark, root):
     return history.corrected_storm_events(Tables(spark, root).storm_shards(), _scratch(spark, "corrected-events"))
 
