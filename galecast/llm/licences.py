@@ -36,19 +36,11 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-NC-ND-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
-    ("CC-BY-NC-SA-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
-    ("CC-BY-ND-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
     ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2"),
     ("GPL-2.0-or-later", _GNU.format("General Public License", "2")),
     ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3"),
     ("GPL-3.0-or-later", _GNU.format("General Public License", "3")),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted"),
     ("LGPL-2.1-or-later", _GNU.format("Lesser General Public License", "2.1")),
     ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3"),
     ("LGPL-3.0-or-later", _GNU.format("Lesser General Public License", "3")),
