@@ -116,6 +116,44 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     return q.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(score, schema)
 
 
+def term_top_k(queries: DataFrame, base: DataFrame, k: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The best ``k`` texts per query and block pair by the summed weights of shared terms.
+
+    ``queries`` has ``query`` and its distinct ``terms``; ``base`` has ``id``,
+    distinct ``terms`` and their ``weights``. Returns (``query``, ``id``,
+    ``score``, ``points``): ``points`` is the score in whole steps of 1e-6, and
+    equal points go to the smaller id. Texts that share no term are left out.
+    """
+    q, b = _replicated_blocks(queries.select("query", "terms"), base.select("id", "terms", "weights"),
+                              ["query"], ["id"], [], block_rows)
+
+    def postings(terms: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([*terms]), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+
+    def score(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or bdf.empty:
+            return pd.DataFrame({"query": [], "id": [], "score": [], "points": []})
+        bdf = bdf.sort_values("id")
+        (terms, column), (wanted, row) = postings(bdf["terms"]), postings(qdf["terms"])
+        codes, known = pd.factorize(terms)
+        weights = np.concatenate([*bdf["weights"]])
+        columns_of = pd.Series(np.arange(len(codes))).groupby(codes).indices
+        total = np.zeros((len(qdf), len(bdf)))
+        for code, rows in pd.Series(row).groupby(pd.Index(known).get_indexer(wanted)).indices.items():
+            if code >= 0:
+                found = columns_of[code]
+                total[np.ix_(row[rows], column[found])] += weights[found]
+        points = np.floor(total * 1e6 + 0.5)
+        qi, bi = _best_columns(np.where(total > 0, -points, np.inf), k)
+        shared = total[qi, bi] > 0
+        qi, bi = qi[shared], bi[shared]
+        return pd.DataFrame({"query": qdf["query"].to_numpy()[qi], "id": bdf["id"].to_numpy()[bi],
+                             "score": total[qi, bi], "points": points[qi, bi].astype(np.int64)})
+
+    return q.groupBy("_qb", "_bb").cogroup(b.groupBy("_qb", "_bb")).applyInPandas(
+        score, "query string, id long, score double, points long")
+
+
 def _link_roots(links: np.ndarray) -> np.ndarray:
     """For each row, then each column, of a boolean link matrix the smallest row or column it is linked to.
 

@@ -8,12 +8,20 @@ prompt again, and neither does the next one.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.config import KEY
+from galecast.config import HISTORY_START_YEAR, KEY, RECENT_HOURS
+from galecast.functions.columns import utc_date
+from galecast.operators.history import county_history_summary
 from galecast.operators.inference import GenerationOptions, generate_text
 from galecast.operators.replies import CLASSIFICATION, accept_repeated_keys, latest_model_outputs, strict_bool, typed_answer
+from galecast.operators.profile import classify_profile
+from galecast.operators.reports import activity_at
+from galecast.operators.text import risk_context, risk_summary
 from galecast.sources.tables import AppendLog
 
 ALERTS = {"abnormal_activity": "has_abnormal_activity", "customer_alert": "customer_alert_needed"}
@@ -107,3 +115,59 @@ def refresh_predictions(profile: DataFrame, prompts: DataFrame, stored: DataFram
         **{column: F.coalesce(strict_bool(task), F.lit(False)) for task, column in ALERTS.items()},
         "new_answers": F.coalesce("new_answers", F.lit(0)),
     }).select(PREDICTION_COLUMNS)
+
+
+# The facts that each task's prompt states and that change with time.
+PROMPT_FACTS = {
+    "narrative": ["risk_context", "year"],
+    "monitoring": ["activity", "severe", "risk_summary", "year"],
+    "classification": ["activity", "volatility_category"],
+    "abnormal_activity": ["activity", "severe", "annual_event_frequency"],
+    "customer_alert": ["severe"],
+    "increasing_risk": ["recent_5yr_damage"],
+}
+
+
+def county_facts(moments: DataFrame, history: DataFrame, reports: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
+    """(county triple, ``at``, ``facts``): what prompts say about a county, as it stood at each moment."""
+    active = activity_at(reports, moments.select(F.col("county_name").alias("county"), "state", "at"), hours)
+    moments = moments.withColumn("_year", F.year(utc_date("at")))
+    # Lifetime figures change with the calendar year only; answers span few years.
+    years = sorted(r[0] for r in moments.select("_year").distinct().collect()) or [HISTORY_START_YEAR]
+    moments = moments.join(
+        active.withColumnRenamed("county", "county_name"), ["county_name", "state", "at"]).withColumnsRenamed(
+        {"reports": "current_activity_level", "severe_reports": "current_severe_threats"})
+    parts = []
+    for year in years:
+        clock = datetime(year, 1, 1, tzinfo=timezone.utc)
+        seen = classify_profile(
+            county_history_summary(history, clock).join(moments.where(F.col("_year") == year), KEY), clock)
+        parts.append(seen.select(*KEY, "at", F.struct(
+            F.col("current_activity_level").alias("activity"), F.col("current_severe_threats").alias("severe"),
+            F.col("preliminary_risk_classification").alias("zone"), F.col("_year").alias("year"),
+            risk_context().alias("risk_context"), risk_summary().alias("risk_summary"), "volatility_category",
+            "annual_event_frequency", "recent_5yr_damage").alias("facts")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stale_model_answers(latest: DataFrame, history: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
+    """Each stored answer with its county's activity and zone when it was asked and ``now``.
+
+    ``stale`` tells whether a fact that the task's prompt states has changed in
+    between, so that the same question would read differently today.
+    """
+    asked = latest.select(*KEY, "task", "requested_at")
+    moments = asked.select(*KEY, F.col("requested_at").alias("at")).unionByName(
+        asked.select(*KEY, F.lit(now).alias("at"))).distinct()
+    facts = county_facts(moments, history, reports)
+    then = facts.withColumnsRenamed({"at": "requested_at", "facts": "_then"})
+    today = facts.where(F.col("at") == F.lit(now)).select(*KEY, F.col("facts").alias("_now"))
+    stale = F.lit(False)
+    for task, names in PROMPT_FACTS.items():
+        same = F.struct(*[f"_then.{n}" for n in names]).eqNullSafe(F.struct(*[f"_now.{n}" for n in names]))
+        stale = F.when(F.col("task") == task, ~same).otherwise(stale)
+    return asked.join(then, [*KEY, "requested_at"]).join(today, KEY).select(
+        *KEY, "task", "requested_at",
+        *[F.col(f"{side}.{fact}").alias(f"{fact}{side}") for fact in ("activity", "severe", "zone")
+          for side in ("_then", "_now")],
+        stale.alias("stale"))

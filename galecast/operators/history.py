@@ -580,3 +580,24 @@ APPEND_COLUMNS = [
     "event_count", "total_damage", "rolling_3yr_avg_damage", "previous_year_damage",
     "cumulative_historical_damage",
 ]
+
+
+def unusual_hazard_combinations(history: DataFrame) -> DataFrame:
+    """Pairs of hazards that share months in a county, against how often they do in the rest of its state.
+
+    A county's months are its months with events. ``ratio`` above 1 means that
+    the pair strikes together more often here than elsewhere in the state.
+    """
+    by_month = history.groupBy(*KEY, "year_month").agg(F.array_sort(F.collect_set(fold("event_type"))).alias("_hazards"))
+    months = by_month.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_months"))
+    months = months.withColumn("_peer_months", F.sum("_months").over(Window.partitionBy("state")) - F.col("_months"))
+    pairs = by_month.withColumn("hazard_a", F.explode("_hazards")).withColumn("hazard_b", F.explode("_hazards")).where(
+        "hazard_a < hazard_b")
+    pairs = pairs.groupBy(*KEY, "hazard_a", "hazard_b").agg(F.count(F.lit(1)).alias("months_together"))
+    in_state = F.sum("months_together").over(Window.partitionBy("state", "hazard_a", "hazard_b"))
+    out = pairs.withColumn("_peers_together", in_state - F.col("months_together")).join(months, KEY)
+    return out.select(
+        *KEY, "hazard_a", "hazard_b", "months_together",
+        (F.col("months_together") / F.col("_months")).alias("county_share"),
+        F.try_divide("_peers_together", "_peer_months").alias("peer_share"),
+    ).withColumn("ratio", F.try_divide("county_share", "peer_share"))

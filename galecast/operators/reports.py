@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from galecast.config import DEFAULT_AS_OF, RECENT_HOURS
 from galecast.functions.columns import (
+    MICROS_PER_HOUR,
     as_of_lit,
     cell,
     fold,
@@ -202,6 +203,24 @@ def recent_activity(aged_reports: DataFrame, hours: int = RECENT_HOURS) -> DataF
         F.min("hours_since_report").alias("hours_since_last_report"))
 
 
+def activity_at(reports: DataFrame, moments: DataFrame, hours: int = RECENT_HOURS) -> DataFrame:
+    """``recent_activity`` as seen at many clocks: counts for each (``county``, ``state``, ``at``) of ``moments``.
+
+    Reports and clocks are put on one time line per county, which holds
+    distinct instants only, so the work doesn't grow with reports times clocks.
+    """
+    severe = F.count_if(F.col("severity_category") == "SEVERE")
+    counted = reports.groupBy("county", "state", F.unix_micros("timestamp").alias("_time")).agg(
+        F.count(F.lit(1)).alias("_n"), severe.alias("_severe"))
+    # A report counts while its age in whole hours is at most ``hours``.
+    start = F.unix_micros("at") - (hours + 1) * MICROS_PER_HOUR
+    line = counted.unionByName(moments.distinct().withColumn("_time", start), allowMissingColumns=True)
+    later = Window.partitionBy("county", "state").orderBy("_time").rangeBetween(1, Window.unboundedFollowing)
+    return line.select("county", "state", "at", *[
+        F.coalesce(F.sum(c).over(later), F.lit(0)).alias(name) for c, name in (
+            ("_n", "reports"), ("_severe", "severe_reports"))]).where(F.col("at").isNotNull())
+
+
 def _feed_defects(df: DataFrame, feed: str, measure: str, as_of: datetime,
                   unmapped) -> DataFrame:
     cols = df.columns

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galecast.config import DEFAULT_AS_OF, KEY
-from galecast.operators import history, inference, losses, profile, replies, reports, rules, text, vectors, verification
+from galecast.operators import (
+    answers as on_demand, history, inference, losses, places, precedents, profile, replies, reports, rules, text, vectors,
+    verification)
 from galecast.plans.batch import Pipeline
 from galecast.sources.readers import Tables
 from galecast.sources.tables import StageTables
 
 PREVIOUS_AS_OF = datetime(2025, 4, 15, tzinfo=timezone.utc)
 
+# When stored model answers are looked over for a refresh.
+REFRESH_TIME = datetime(2025, 5, 12, tzinfo=timezone.utc)
+
 
 def _p(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> Pipeline:
     return Pipeline(spark, root, as_of)
@@ -101,6 +106,10 @@ def corrected_storm_events(spark, root):
     return history.corrected_storm_events(Tables(spark, root).storm_shards(), _scratch(spark, "corrected-events"))
 
 
+def unusual_hazard_combinations(spark, root):
+    return history.unusual_hazard_combinations(_p(spark, root).history)
+
+
 # Report feeds ----------------------------------------------------------------
 
 def load_report_feeds(spark, root):
@@ -149,6 +158,20 @@ def report_county_match_audit(spark, root):
     return reports.report_county_match_audit(p.report_master, p.history)
 
 
+def report_county_repair(spark, root):
+    p = _p(spark, root)
+    return places.report_county_repair(p.reports, p.history)
+
+
+def storm_clusters(spark, root):
+    return places.storm_clusters(_p(spark, root).reports)
+
+
+def storm_precedents(spark, root):
+    return precedents.storm_precedents(
+        _p(spark, root).aged_reports, corrected_storm_events(spark, root), _scratch(spark, "precedents"))
+
+
 # County profile --------------------------------------------------------------
 
 def enriched_location_master(spark, root):
@@ -258,6 +281,11 @@ def model_answer_audit(spark, root):
     return verification.model_answer_audit(latest_model_outputs(spark, root), _p(spark, root).rule_classifications)
 
 
+def stale_model_answers(spark, root, now: datetime = REFRESH_TIME):
+    p = _p(spark, root)
+    return on_demand.stale_model_answers(latest_model_outputs(spark, root), p.history, p.reports, now)
+
+
 # Model replies ---------------------------------------------------------------
 
 def reply_texts(spark, root):
@@ -288,8 +316,6 @@ def incremental_model_refresh(spark, root, backend=None, answers: str | None = N
     without it, the run starts from the stored replies alone. Without a
     backend, the rules answer. ``sample`` is the share of counties to take, for trial runs.
     """
-    from galecast.operators import answers as on_demand
-
     p, work = _p(spark, root), StageTables(spark, root, _scratch(spark, "model-refresh"))
     profile_rows = work.replace("profile", profile.sample_counties(p.profile, sample))
     typed, alerts = text.classification_prompts(profile_rows), text.alert_conditions(profile_rows, p.as_of)
