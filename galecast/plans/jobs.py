@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from galecast.config import DEFAULT_AS_OF, KEY
 from galecast.operators import (
-    answers as on_demand, history, inference, losses, places, precedents, profile, replies, reports, rules, text, vectors,
-    verification)
+    answers as on_demand, forecasts, history, inference, losses, places, precedents, profile, replies, reports, rules, text,
+    vectors, verification)
 from galecast.plans.batch import Pipeline
 from galecast.sources.readers import Tables
 from galecast.sources.tables import StageTables
@@ -98,6 +98,10 @@ def county_loss_costs(spark, root):
     return losses.county_loss_costs(_p(spark, root).history)
 
 
+def heavy_loss_forecast(spark, root):
+    return forecasts.heavy_loss_forecast(_p(spark, root).history)
+
+
 def storm_loss_occurrences(spark, root):
     return losses.storm_loss_occurrences(corrected_storm_events(spark, root))
 
