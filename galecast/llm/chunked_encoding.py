@@ -11,6 +11,7 @@ the parts and of the whole must agree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ MEAN_CHUNK_BYTES = 1024
 # Chunk ids kept per task, in bytes, and pieces of words; older ones are forgotten beyond it.
 CHUNK_CACHE_BYTES = 8_000_000
 TASK_PIECES = 50_000
+ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
 def _byte_values() -> np.ndarray:
@@ -96,31 +98,37 @@ class ChunkEncoder:
         return b"".join(out)
 
 
+def encoded_batch(encoder: ChunkEncoder, pieces: list[bytes], texts: pa.Array) -> pa.StructArray:
+    """Ids and decoded text of each text; copies that follow each other are encoded once."""
+    parts = []
+    for part in utf8_slices(texts):
+        ids, decoded = [], []
+        for text, copies in groupby(part):
+            packed = encoder.encode(text or b"")
+            whole = b"".join(map(pieces.__getitem__, memoryview(packed).cast("I"))).decode("utf-8", errors="replace")
+            for _ in copies:
+                ids.append(packed)
+                decoded.append(whole)
+        parts.append(pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.string())], ["ids", "decoded"]))
+    return pa.concat_arrays(parts) if parts else pa.array([], ENCODED)
+
+
 def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``documents`` with ``ids`` (array of int) and ``decoded`` (the text those ids stand for).
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file; no special
     ids are added. A null text counts as empty: no ids, empty decoded text.
+    Copies of a text that follow each other, as in a mix, are encoded once.
     Columns of these names are replaced, all others kept; repeated rows stay.
     """
     ship_library(documents.sparkSession)
     spec = tokenizer_text(tokenizer)
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-
-    def encoded(encoder: ChunkEncoder, pieces: list[bytes], texts: pa.Array) -> pa.StructArray:
-        parts = []
-        for part in utf8_slices(texts):
-            ids = [encoder.encode(text or b"") for text in part]
-            decoded = [b"".join(map(pieces.__getitem__, memoryview(packed).cast("I"))).decode("utf-8", errors="replace")
-                       for packed in ids]
-            parts.append(pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.string())], ["ids", "decoded"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(Encoder(spec, BYTE_SPLIT, lower=False, limit=TASK_PIECES))
         pieces = token_bytes(encoder.encoder.tokenizer)
         for texts in batches:
-            yield encoded(encoder, pieces, texts)
+            yield encoded_batch(encoder, pieces, texts)
         del encoder, pieces
         release_memory()
 

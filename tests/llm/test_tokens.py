@@ -4,15 +4,16 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from galecast.llm.chunked_encoding import ChunkEncoder, encode_and_decode
+from galecast.llm.chunked_encoding import ChunkEncoder, encode_and_decode, encoded_batch
 from galecast.llm.rans import FrequencyTable, decode_block, decode_part, encode_block
 from galecast.llm.storage import Scratch
 from galecast.llm.token_counts import length_histogram, limit_totals
 from galecast.llm.token_files import read_token_file, write_token_file
-from galecast.llm.tokens import byte_encoder, default_tokenizer, tokenizer_text, word_encoder
+from galecast.llm.tokens import byte_encoder, default_tokenizer, token_bytes, tokenizer_text, word_encoder
 
 BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
 PARTS = [" ", "  ", "\n", "'s", "don't", "DON'T", "É", "é", "İ", "ß", "Σ", "\xa0", "\x1c", "\x85", "漢字", "🙂",
@@ -44,6 +45,17 @@ def test_chunk_joins_agree_with_whole_text():
     assert chunked.reused > 1000
 
 
+def test_copies_in_a_row_are_encoded_once(monkeypatch):
+    encoder, asked = byte_encoder(tokenizer_text(default_tokenizer(BYTE))), []
+    chunked = ChunkEncoder(encoder)
+    monkeypatch.setattr(chunked, "encode", lambda text: asked.append(text) or encoder.encode(text))
+    texts = ["hail", "hail", None, None, "", "wind", "hail"]
+    found = encoded_batch(chunked, token_bytes(encoder.tokenizer), pa.array(texts)).to_pylist()
+    assert [r["decoded"] for r in found] == [t or "" for t in texts]
+    assert [r["ids"] for r in found] == [library_ids(BYTE, t or "") for t in texts]
+    assert asked == [b"hail", b"", b"", b"wind", b"hail"]
+
+
 def test_coder_round_trip_and_checkpoints():
     ids = (np.random.default_rng(1).zipf(1.3, 600_000) % 5000).astype(np.uint32)
     table = FrequencyTable(np.bincount(ids, minlength=5000))
