@@ -252,34 +252,69 @@ def smallest_owners(text: np.ndarray, places: np.ndarray, group: np.ndarray, ids
     return out
 
 
+def _texts(text: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of a text one after another, and where each begins."""
+    to = np.cumsum(size) - size
+    return text[np.repeat(begin - to, size) + np.arange(size.sum())], to
+
+
+def first_equals(text: np.ndarray, begin: np.ndarray, size: np.ndarray, *names: np.ndarray) -> np.ndarray:
+    """For each stretch, the number of the first one with its ``names`` and bytes, or its own.
+
+    Stretches with the same names stand together and have one size.
+    """
+    first = np.flatnonzero(_runs(*names))
+    same = np.repeat(first, np.diff(first, append=len(begin)))
+    later = np.flatnonzero(same != np.arange(len(begin)))
+    if len(later):
+        own, starts = _texts(text, begin[later], size[later])
+        other, _ = _texts(text, begin[same[later]], size[later])
+        differs = np.logical_or.reduceat(own != other, starts)
+        same[later[differs]] = later[differs]
+    return same
+
+
 def stretch_sources(table: pa.Table, length: int) -> pa.Table:
-    """For each block, the strings of its stretches that a smaller id also has, and that id."""
+    """For each block, the strings of its stretches that a smaller id also has, and that id.
+
+    A stretch that many blocks have is sorted once, for the smallest id among them.
+    """
     anchors, offset, strings, low, high, hashes, text = [_unpacked(table[name], kind) for name, kind in (
         ("anchors", "u4"), ("offset", "u1"), ("strings", "u1"), ("low", "i8"), ("high", "i8"), ("hash", "u8"),
         ("text", "u1"))]
     block = np.repeat(table["block"].to_numpy(), [len(a) // 4 for a in table["anchors"].to_pylist()])
     n = np.maximum(strings, 1).astype(np.int64)
     begin = np.cumsum(n + length - 1) - (n + length - 1)
-    order = np.argsort(anchors, kind="stable")
+    order = np.lexsort((hashes, strings, offset, anchors))
     anchor_starts = np.flatnonzero(_runs(anchors[order]))
     done = np.cumsum(n[order]) - n[order]
     # Cut between anchors, after about SLICE_STRINGS strings each.
     cuts = anchor_starts[np.flatnonzero(_runs(done[anchor_starts] // SLICE_STRINGS))]
     found: list[tuple[np.ndarray, ...]] = []
     for chosen in np.split(order, cuts[1:]):
-        m, size = n[chosen], n[chosen] + length - 1
-        to = np.cumsum(size) - size
-        part = text[np.repeat(begin[chosen] - to, size) + np.arange(size.sum())]
-        owner = np.repeat(np.arange(len(chosen)), m)
+        same = first_equals(text, begin[chosen], n[chosen] + length - 1,
+                            *[c[chosen] for c in (anchors, offset, strings, hashes)])
+        least = low[chosen]
+        np.minimum.at(least, same, low[chosen])
+        kept = np.flatnonzero(same == np.arange(len(same)))
+        distinct = chosen[kept]
+        m = n[distinct]
+        part, to = _texts(text, begin[distinct], m + length - 1)
+        owner = np.repeat(np.arange(len(distinct)), m)
         step = np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m)
         # Equal strings lie equally far before their anchor.
-        group = anchors[chosen].astype(np.int64)[owner] * 64 + offset[chosen].astype(np.int64)[owner] - step
-        source = smallest_owners(part, to[owner] + step, group, low[chosen][owner], length)
-        copied = source < high[chosen][owner]
+        group = anchors[distinct].astype(np.int64)[owner] * 64 + offset[distinct].astype(np.int64)[owner] - step
+        source = smallest_owners(part, to[owner] + step, group, least[kept][owner], length)
         new = np.flatnonzero(_runs(owner, source))
         last = step[np.append(new[1:], len(step)) - 1]
-        new, last = new[copied[new]], last[copied[new]]
-        found.append((chosen[owner[new]], step[new], last, source[new]))
+        # Each stretch takes over the runs of its first equal.
+        begins, ends = [np.searchsorted(kept[owner[new]], same, side=side) for side in ("left", "right")]
+        many = ends - begins
+        stretch = np.repeat(np.arange(len(same)), many)
+        run = np.repeat(begins - np.cumsum(many) + many, many) + np.arange(many.sum())
+        copied = source[new[run]] < high[chosen[stretch]]
+        stretch, run = stretch[copied], run[copied]
+        found.append((chosen[stretch], step[new[run]], last[run], source[new[run]]))
     row, first, last, source = map(np.concatenate, zip(*found))
     return _packed([{"block": b, "strings": s, "hash": h, "first": f.astype(np.uint8), "last": z.astype(np.uint8),
                      "source": i} for b, s, h, f, z, i in _pieces(

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from galecast.llm import repeated_passages, suffix_sort
@@ -82,3 +84,27 @@ def test_collisions_are_noticed():
     sorter.hashes.prefix[:] = 0
     with pytest.raises(suffix_sort.HashCollision):
         sorter.equal(np.array([0]), np.array([3]))
+
+
+def test_a_stretch_of_many_blocks_is_sorted_once(monkeypatch):
+    rng = random.Random(3)
+    passage = " ".join(rng.choice(["hail", "wind", "roof", "river"]) for _ in range(60))
+    blocks = [pa.table({"doc_id": [10 - i], "text": [passage], "block": [i]}) for i in range(10)]
+    anchors = pa.concat_tables([repeated_passages.block_anchors(b, 50, 1) for b in blocks])
+    shared = repeated_passages.shared_anchors(anchors, 20_000)
+    stretches = pa.concat_tables([repeated_passages.shared_stretches(
+        b, shared.filter(pc.equal(shared["block"], i)), 50, 1) for i, b in enumerate(blocks)])
+    sorted_strings, search = [], repeated_passages.smallest_owners
+    monkeypatch.setattr(repeated_passages, "smallest_owners", lambda text, places, *rest: (
+        sorted_strings.append(len(places)) or search(text, places, *rest)))
+    sources = repeated_passages.stretch_sources(stretches, 50)
+    assert sum(sorted_strings) == len(passage) - 49
+    # Document 1, in the last block, is the first to have the passage.
+    assert sorted(sources["block"].to_pylist()) == list(range(9))
+    assert {i for s in sources["source"].to_pylist() for i in np.frombuffer(s, dtype=np.int64)} == {1}
+
+
+def test_stretches_with_one_hash_but_other_bytes_stay_apart():
+    text = np.frombuffer(b"hailhailwindhail", dtype=np.uint8)
+    begin, size, name = np.arange(0, 16, 4), np.full(4, 4), np.zeros(4, dtype=np.int64)
+    assert repeated_passages.first_equals(text, begin, size, name).tolist() == [0, 0, 2, 0]
