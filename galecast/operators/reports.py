@@ -215,7 +215,8 @@ def activity_at(reports: DataFrame, moments: DataFrame, hours: int = RECENT_HOUR
     # A report counts while its age in whole hours is at most ``hours``.
     start = F.unix_micros("at") - (hours + 1) * MICROS_PER_HOUR
     line = counted.unionByName(moments.distinct().withColumn("_time", start), allowMissingColumns=True)
-    later = Window.partitionBy("county", "state").orderBy("_time").rangeBetween(1, Window.unboundedFollowing)
+    # Latest first, so that Spark keeps a running total; a frame up to the last row is added up anew for every row.
+    later = Window.partitionBy("county", "state").orderBy(F.desc("_time")).rangeBetween(Window.unboundedPreceding, -1)
     return line.select("county", "state", "at", *[
         F.coalesce(F.sum(c).over(later), F.lit(0)).alias(name) for c, name in (
             ("_n", "reports"), ("_severe", "severe_reports"))]).where(F.col("at").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from galecast.config import KEY
 from galecast.operators import inference, replies
 from galecast.operators.answers import AnswerStore
+from galecast.operators.reports import activity_at
 from galecast.plans import jobs
 from galecast.sources.tables import StageTables
 from tests.conftest import rows_of
@@ -164,3 +165,14 @@ def test_jobs_replace_their_stage_tables(spark, root):
     now = stages.table("enriched_location_master").current_version()
     assert now == (0 if before is None else before + 1)
     assert "preliminary_risk_classification" in stages.read("enriched_location_master").columns
+
+
+def test_activity_keeps_running_totals(spark):
+    """A frame that reaches to a county's last report would be added up anew for every report."""
+    reports = spark.sql("SELECT 'ASH' AS county, 'OHIO' AS state, timestamp'2025-05-01 00:00:00' AS timestamp, "
+                        "'SEVERE' AS severity_category")
+    moments = spark.sql("SELECT 'ASH' AS county, 'OHIO' AS state, explode(array(timestamp'2025-05-02 00:00:00', "
+                        "timestamp'2025-07-01 00:00:00')) AS at")
+    out = activity_at(reports, moments)
+    assert [r[3:] for r in out.orderBy("at").collect()] == [(1, 1), (0, 0)]
+    assert "unboundedfollowing" not in out._jdf.queryExecution().toString().lower()
