@@ -5,7 +5,7 @@ partition key (vector width, hash bucket, ...), every query block meets every
 base block of the same key once, and a pandas function multiplies the two
 blocks with NumPy. Only a bounded result per query leaves a task (its local
 top k, or the links of a spanning forest), so no quadratic pair list is ever
-materialised and no block grows with the data beyond ``block_rows``.
+materialised and blocks stay small enough for a task's memory.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_BLOCK_ROWS = 2048
+# Blocks that a side of a nearest-neighbour search is cut into, as long as none holds more than BLOCK_VALUES numbers
+# (64 MB). Every row travels once for each block of the other side.
+MOST_BLOCKS = 12
+BLOCK_VALUES = 8_000_000
+# Pairs scored at once.
+TILE_PAIRS = 4_000_000
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -30,11 +36,17 @@ def unit_rows(vectors) -> np.ndarray:
 
 
 def _replicated_blocks(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[str],
-                       pkey: list[str], block_rows: int):
-    """Attach block numbers and copy rows so each query block meets each base block of its key."""
+                       pkey: list[str], block_rows: int, vectors: tuple[str, str] | None = None):
+    """Attach block numbers and copy rows so each query block meets each base block of its key.
+
+    With ``vectors``, the two sides' vector columns, blocks grow with the data up to ``BLOCK_VALUES`` numbers.
+    """
     def blocks(df, name, tag):
-        counted = df.groupBy(*pkey).agg(
-            F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)), F.lit(1)).cast("int").alias(name))
+        number = F.ceil(F.count(F.lit(1)) / F.lit(block_rows))
+        if vectors:
+            values = F.sum(F.size(vectors[0] if df is queries else vectors[1]))
+            number = F.greatest(F.least(number, F.lit(MOST_BLOCKS)), F.ceil(values / F.lit(BLOCK_VALUES)))
+        counted = df.groupBy(*pkey).agg(F.greatest(number, F.lit(1)).cast("int").alias(name))
         return counted.select(*[F.col(c).alias(f"{tag}{i}") for i, c in enumerate(pkey)], name)
 
     def on(left_names, right_names):
@@ -87,7 +99,7 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     # Fresh aliases keep the two sides distinct when both come from one DataFrame.
     q = queries.select(*[F.col(c).alias(c) for c in pkey + qid], F.col(qvec).alias("_qv"))
     b = base.select(*[F.col(c).alias(c) for c in pkey + bid], F.col(bvec).alias("_bv"))
-    q, b = _replicated_blocks(q, b, qid, bid, pkey, block_rows)
+    q, b = _replicated_blocks(q, b, qid, bid, pkey, block_rows, ("_qv", "_bv"))
     out_fields = (
         [queries.schema[c] for c in qid] + [base.schema[c] for c in bid]
         + [StructField("similarity", DoubleType()), StructField("distance", LongType())]
@@ -98,7 +110,12 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
         if qdf.empty or bdf.empty:
             return pd.DataFrame({f.name: [] for f in schema.fields})
         bdf = bdf.sort_values(ties or bid, kind="stable")
-        s = unit_rows(qdf["_qv"]) @ unit_rows(bdf["_bv"]).T
+        columns = unit_rows(bdf["_bv"]).T
+        step = max(1, TILE_PAIRS // len(bdf))
+        return pd.concat([best(qdf.iloc[i:i + step], bdf, columns) for i in range(0, len(qdf), step)])
+
+    def best(qdf: pd.DataFrame, bdf: pd.DataFrame, columns: np.ndarray) -> pd.DataFrame:
+        s = unit_rows(qdf["_qv"]) @ columns
         distance = np.floor((1 - s) * 1e9 + 0.5)
         if exclude:
             same = np.ones(s.shape, dtype=bool)

@@ -240,8 +240,7 @@ def similarity_groups(complete: DataFrame, threshold: float = 0.7) -> DataFrame:
 def vector_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every stored vector among all the others."""
     v = vectors.select(
-        F.monotonically_increasing_id().alias("_row"), "vec_id", "label",
-        F.col("embedding").cast("array<double>").alias("v"))
+        F.monotonically_increasing_id().alias("_row"), "vec_id", "label", F.col("embedding").alias("v"))
     v = v.where(F.col("v").isNotNull() & (F.size("v") > 0) & F.exists("v", lambda x: x != 0))
     # Both sides of the search must see the same row numbers, so the rows are stored once.
     v = _stored(v.withColumn("_dim", F.size("v")))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from galecast.functions.blocks import _link_roots, cosine_top_k
+from galecast.functions.blocks import MOST_BLOCKS, _link_roots, _replicated_blocks, cosine_top_k
 from galecast.functions.cells import VectorCells
 from galecast.operators import vectors
 from galecast.plans import jobs
@@ -201,3 +201,10 @@ def test_links_within_a_block_find_their_groups():
         a, b = groups[i], groups[60 + j]
         groups = [min(a, b) if g in (a, b) else g for g in groups]
     assert root.tolist() == groups
+
+
+def test_rows_travel_to_few_blocks(spark):
+    side = spark.range(600).selectExpr("id", "array(1D, cast(id AS double)) AS v")
+    q, b = _replicated_blocks(side.withColumnRenamed("v", "_qv"), side.withColumnRenamed("v", "_bv"), ["id"], ["id"], [],
+                              10, ("_qv", "_bv"))
+    assert q.count() == b.count() == 600 * MOST_BLOCKS
