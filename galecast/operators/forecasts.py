@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galecast.config import KEY
+from galecast.session import scratch_path
+from galecast.sources.tables import VersionedTable
 
 PAST_FACTS = ["events", "events_5", "events_15", "damage", "heavy_years"]
 
@@ -23,7 +25,9 @@ def heavy_loss_forecast(history: DataFrame, cutoff: int = 2020, heavy: int = 10_
     fill ``later_damage``. If no past county had, or every one had, heavy losses,
     or there is no past to learn from, that share (0 without a past) is forecast.
     """
-    yearly = history.groupBy(*KEY, "event_year").agg(
+    # Dealt by county once, for both groupings.
+    yearly = history.select(*KEY, "event_year", "total_damage", "event_count").repartition(*KEY).groupBy(
+        *KEY, "event_year").agg(
         F.sum("total_damage").alias("_damage"), F.sum("event_count").alias("_events"))
     year, start = F.col("event_year"), F.col("_start")
     starts = [*range(cutoff - horizon - lessons + 1, cutoff - horizon + 1), cutoff]
@@ -39,6 +43,9 @@ def heavy_loss_forecast(history: DataFrame, cutoff: int = 2020, heavy: int = 10_
         F.log1p(total(F.lit(1), past & (F.col("_damage") > heavy))).alias("heavy_years"),
         total("_damage", (year >= start) & (year < start + horizon)).cast("long").alias("later_damage"),
     ).where(F.col("events") > 0)
+    # Learning reads these few rows a county many times.
+    spark = history.sparkSession
+    seen = VersionedTable(spark, scratch_path(spark, "loss-forecast")).write(seen)
     seen = VectorAssembler(inputCols=PAST_FACTS, outputCol="_facts").transform(seen)
     known = seen.where(start < cutoff).withColumn("_heavy", (F.col("later_damage") > heavy).cast("double"))
     asked = seen.where(start == cutoff)

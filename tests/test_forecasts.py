@@ -41,3 +41,18 @@ def test_forecast_without_a_lesson(spark):
         "county_fips string, county_name string, state string, event_year int, total_damage long, event_count long")
     assert rows_of(heavy_loss_forecast(history)) == [("001", "ASH", "OHIO", 0.0, 7)]
     assert heavy_loss_forecast(history.limit(0)).isEmpty()
+
+
+def test_history_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "county_fips string, county_name string, state string, event_year int, total_damage long, event_count long"
+    rows = [(str(i), "ASH", "OHIO", year, i % 2 * 20_000_000, 1) for i in range(10) for year in range(2000, 2025)]
+    history = spark.createDataFrame(rows, schema).mapInPandas(count, schema)
+    assert heavy_loss_forecast(history).count() == 10
+    assert read.value == len(rows)
