@@ -132,6 +132,10 @@ def with_rule_alerts(conditions: DataFrame) -> DataFrame:
         prompt: _with_last_paragraph(prompt, F.upper(answer.cast("string"))) for prompt, answer in answers.items()})
 
 
+# Rows whose answers a task holds at once.
+HELD_ROWS = 256
+
+
 def _call_in_batches(fn, values, batch_size, retries):
     results = [None] * len(values)
     errors = [None] * len(values)
@@ -162,15 +166,17 @@ def _map_backend(df: DataFrame, input_col: str, out_fields, call, batch_size: in
     schema = StructType(df.schema.fields + out_fields)
     names = df.columns
     out_names = [f.name for f in out_fields]
+    # Whole batches, so that the model is called as if all rows were held.
+    step = batch_size * max(1, HELD_ROWS // batch_size)
 
     def run(batches):
         for pdf in batches:
-            values = pdf[input_col].tolist()
-            results, errors = _call_in_batches(call, values, batch_size, retries)
-            out = pdf[names].copy()
-            out[out_names[0]] = results
-            out[out_names[1]] = errors
-            yield out
+            for start in range(0, len(pdf), step):
+                out = pdf[names].iloc[start:start + step].copy()
+                results, errors = _call_in_batches(call, out[input_col].tolist(), batch_size, retries)
+                out[out_names[0]] = results
+                out[out_names[1]] = errors
+                yield out
 
     return df.mapInPandas(run, schema)
 

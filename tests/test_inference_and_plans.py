@@ -2,7 +2,9 @@
 
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from galecast.operators import inference
 from galecast.operators.inference import wrap_response
@@ -116,3 +118,21 @@ def test_offline_answers_are_those_of_the_rules(spark, root):
 def test_report_closes_with_commentary(spark, root):
     texts = [r.risk_assessment_text for r in jobs.territory_assessment_text(spark, root).collect()]
     assert texts and all("\nCommentary: County: " in t for t in texts)
+
+
+class _Task:
+    """Stands in for a DataFrame and hands back the function that its tasks would run."""
+
+    schema, columns = StructType().add("text", "string"), ["text"]
+
+    def mapInPandas(self, run, schema):
+        return run
+
+
+def test_a_task_holds_few_answers_at_once():
+    texts = pd.DataFrame({"text": [f"hail {i}" for i in range(1000)]})
+    fields = [StructField("v", ArrayType(DoubleType())), StructField("_error", StringType())]
+    run = inference._map_backend(_Task(), "text", fields, inference.HashingEmbeddingBackend().embed, 64, 0)
+    parts = list(run([texts]))
+    assert max(map(len, parts)) == inference.HELD_ROWS
+    assert pd.concat(parts)["text"].tolist() == texts["text"].tolist()
