@@ -136,3 +136,12 @@ def test_a_task_holds_few_answers_at_once():
     parts = list(run([texts]))
     assert max(map(len, parts)) == inference.HELD_ROWS
     assert pd.concat(parts)["text"].tolist() == texts["text"].tolist()
+
+
+def test_text_answers_are_handed_on_in_parts():
+    texts = pd.DataFrame({"text": [f"Summarise.\n\nhail {i}" for i in range(600)]})
+    fields = [StructField("answer", StringType()), StructField("_error", StringType())]
+    run = inference._map_backend(_Task(), "text", fields, inference.ExtractiveTextBackend().generate, 16, 0)
+    parts = list(run([texts]))
+    assert [len(p) for p in parts] == [256, 256, 88]
+    assert pd.concat(parts)["answer"].tolist() == [wrap_response(f"hail {i}") for i in range(600)]
