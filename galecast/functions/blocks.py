@@ -24,6 +24,8 @@ DEFAULT_BLOCK_ROWS = 2048
 # (64 MB). Every row travels once for each block of the other side.
 MOST_BLOCKS = 12
 BLOCK_VALUES = 8_000_000
+# Texts in a block: larger blocks send each text to fewer places and hand on fewer candidates.
+TEXT_BLOCK_ROWS = 8192
 # Pairs scored at once.
 TILE_PAIRS = 4_000_000
 
@@ -133,39 +135,58 @@ def cosine_top_k(queries: DataFrame, base: DataFrame, qid: list[str], bid: list[
     return q.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(score, schema)
 
 
-def term_top_k(queries: DataFrame, base: DataFrame, k: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The best ``k`` texts per query and block pair by the summed weights of shared terms.
+def bm25_top_k(queries: DataFrame, base: DataFrame, k: int, mean_length: float, saturation: float,
+               length_weight: float, block_rows: int = TEXT_BLOCK_ROWS) -> DataFrame:
+    """The best ``k`` texts per query and block pair by BM25.
 
-    ``queries`` has ``query`` and its distinct ``terms``; ``base`` has ``id``,
-    distinct ``terms`` and their ``weights``. Returns (``query``, ``id``,
-    ``score``, ``points``): ``points`` is the score in whole steps of 1e-6, and
-    equal points go to the smaller id. Texts that share no term are left out.
+    ``queries`` has ``query``, its distinct ``terms`` and their ``rarities``;
+    ``base`` has ``id`` and all ``words`` of the text. Returns (``query``,
+    ``id``, ``score``, ``points``): ``points`` is the score in whole steps of
+    1e-6, and equal points go to the smaller id. Texts that share no term are left out.
     """
-    q, b = _replicated_blocks(queries.select("query", "terms"), base.select("id", "terms", "weights"),
+    q, b = _replicated_blocks(queries.select("query", "terms", "rarities"), base.select("id", "words"),
                               ["query"], ["id"], [], block_rows)
 
-    def postings(terms: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        return np.concatenate([*terms]), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-
     def score(qdf: pd.DataFrame, bdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or bdf.empty:
             return pd.DataFrame({"query": [], "id": [], "score": [], "points": []})
         bdf = bdf.sort_values("id")
-        (terms, column), (wanted, row) = postings(bdf["terms"]), postings(qdf["terms"])
-        codes, known = pd.factorize(terms)
-        weights = np.concatenate([*bdf["weights"]])
-        columns_of = pd.Series(np.arange(len(codes))).groupby(codes).indices
-        total = np.zeros((len(qdf), len(bdf)))
-        for code, rows in pd.Series(row).groupby(pd.Index(known).get_indexer(wanted)).indices.items():
-            if code >= 0:
-                found = columns_of[code]
-                total[np.ix_(row[rows], column[found])] += weights[found]
+        lengths = bdf["words"].str.len().to_numpy()
+        wanted, terms = pd.factorize(np.concatenate([*qdf["terms"]]))
+        rarity = np.zeros(len(terms))
+        rarity[wanted] = np.concatenate([*qdf["rarities"]])
+        # How often each text has each wanted term, ordered by term.
+        found = pd.Index(terms).get_indexer(np.concatenate([*bdf["words"]]))
+        places = found * len(bdf) + np.repeat(np.arange(len(bdf)), lengths)
+        places, times = np.unique(places[found >= 0], return_counts=True)
+        term, column = np.divmod(places, len(bdf))
+        length = 1 - length_weight + length_weight * lengths[column] / mean_length
+        weights = rarity[term] * (saturation + 1) * times / (times + saturation * length)
+        start = np.searchsorted(term, np.arange(len(terms) + 1))
+        # Terms that many texts have are added to all texts at once.
+        spread = {t: np.bincount(column[start[t]:start[t + 1]], weights[start[t]:start[t + 1]], len(bdf))
+                  for t in np.flatnonzero(np.diff(start) > len(bdf) / 8)}
+        ends = np.cumsum(qdf["terms"].str.len().to_numpy())
+        step = max(1, TILE_PAIRS // len(bdf))
+        parts = []
+        for first in range(0, len(qdf), step):
+            total = np.zeros((min(step, len(qdf) - first), len(bdf)))
+            for row, points in enumerate(total, first):
+                for t in wanted[ends[row - 1] if row else 0:ends[row]]:
+                    if t in spread:
+                        points += spread[t]
+                    else:
+                        points[column[start[t]:start[t + 1]]] += weights[start[t]:start[t + 1]]
+            parts.append(best(qdf["query"].to_numpy()[first:first + step], bdf["id"].to_numpy(), total))
+        return pd.concat(parts)
+
+    def best(asked: np.ndarray, ids: np.ndarray, total: np.ndarray) -> pd.DataFrame:
         points = np.floor(total * 1e6 + 0.5)
         qi, bi = _best_columns(np.where(total > 0, -points, np.inf), k)
         shared = total[qi, bi] > 0
         qi, bi = qi[shared], bi[shared]
-        return pd.DataFrame({"query": qdf["query"].to_numpy()[qi], "id": bdf["id"].to_numpy()[bi],
-                             "score": total[qi, bi], "points": points[qi, bi].astype(np.int64)})
+        return pd.DataFrame({"query": asked[qi], "id": ids[bi], "score": total[qi, bi],
+                             "points": points[qi, bi].astype(np.int64)})
 
     return q.groupBy("_qb", "_bb").cogroup(b.groupBy("_qb", "_bb")).applyInPandas(
         score, "query string, id long, score double, points long")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.config import RECENT_HOURS
-from galecast.functions.blocks import term_top_k
+from galecast.functions.blocks import bm25_top_k
 from galecast.operators.history import event_impact
 from galecast.operators.reports import recent_reports
 from galecast.sources.tables import VersionedTable
@@ -25,35 +25,31 @@ def storm_precedents(aged_reports: DataFrame, events: DataFrame, folder: str, ho
     """For every comment of a recent severe report, the ``k`` best matching narratives of past events by BM25.
 
     ``events`` has one row per event. Distinct narratives are kept under
-    ``folder``, numbered in text order, which settles equal scores. Only words
-    that occur in a comment are weighed, and comments meet narratives in blocks
-    that return ``k`` rows per comment each.
+    ``folder`` with their words, numbered in text order, which settles equal
+    scores. Only words that occur in a comment are weighed, and comments meet
+    narratives in blocks that return ``k`` rows per comment each.
     """
     spark = events.sparkSession
     told = event_impact(events.where(F.col("event_narrative").isNotNull())).groupBy("event_narrative").agg(
         F.count(F.lit(1)).alias("events"), F.avg("damage").alias("average_damage"))
     told = VersionedTable(spark, f"{folder}/narratives").write(
-        told.orderBy("event_narrative").select(F.monotonically_increasing_id().alias("id"), "*"))
+        told.orderBy("event_narrative").select(F.monotonically_increasing_id().alias("id"), "*", text_words("event_narrative").alias("words")))
     comments = recent_reports(aged_reports, hours).where(
         (F.col("severity_category") == "SEVERE") & F.col("comments").isNotNull()).select(
         F.col("comments").alias("query")).distinct().withColumn("terms", F.array_distinct(text_words("query")))
-    asked = comments.select(F.explode("terms").alias("term")).distinct()
+    asked = comments.select("query", F.explode("terms").alias("term"))
 
-    texts = told.select("id", text_words("event_narrative").alias("_words"))
-    total, mean_length = texts.agg(F.count(F.lit(1)), F.avg(F.size("_words"))).first()
-    counts = texts.select("id", F.size("_words").alias("_length"), F.explode("_words").alias("term")).join(
-        asked, "term", "left_semi").groupBy("id", "_length", "term").agg(F.count(F.lit(1)).alias("_times"))
-    holding = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
+    total, mean_length = told.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    holding = told.select(F.explode(F.array_distinct("words")).alias("term")).join(
+        asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
     rarity = F.log1p((total - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
-    # No text has words if the mean length is 0, and then none is weighed.
-    length = F.lit(1 - LENGTH_WEIGHT) + LENGTH_WEIGHT * F.col("_length") / F.lit(mean_length or 1.0)
-    weight = rarity * (SATURATION + 1) * F.col("_times") / (F.col("_times") + SATURATION * length)
-    weighed = counts.join(holding, "term").groupBy("id").agg(
-        F.collect_list(F.struct("term", weight.alias("weight"))).alias("_terms")).select(
-        "id", F.col("_terms.term").alias("terms"), F.col("_terms.weight").alias("weights"))
+    weighed = asked.join(holding.select("term", rarity.alias("rarity")), "term").groupBy("query").agg(
+        F.collect_list(F.struct("term", "rarity")).alias("_terms")).select(
+        "query", F.col("_terms.term").alias("terms"), F.col("_terms.rarity").alias("rarities"))
 
     best = Window.partitionBy("query").orderBy(F.desc("points"), "id")
-    ranked = term_top_k(comments.where(F.size("terms") > 0), weighed, k).withColumn("rank", F.row_number().over(best))
+    found = bm25_top_k(weighed, told.where(F.size("words") > 0), k, mean_length, SATURATION, LENGTH_WEIGHT)
+    ranked = found.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).join(told, "id").select(
         F.col("query").alias("comment"), "rank", F.col("event_narrative").alias("narrative"), "score", "events",
         "average_damage")

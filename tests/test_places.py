@@ -1,12 +1,14 @@
 """Storms, repaired counties, precedents and stale answers on small rows made up for the tests."""
 
 import math
+import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from galecast.functions.links import smallest_linked
-from galecast.operators import answers, places
+from galecast.functions.blocks import bm25_top_k
+from galecast.operators import answers, places, precedents
 from galecast.plans import jobs
 from tests.conftest import data_root, norm, rows_of
 
@@ -100,3 +102,34 @@ def test_answers_asked_now_are_never_stale(spark, root):
     old = answers.stale_model_answers(latest, p.history, p.reports, now.replace(year=2026))
     assert old.where("task = 'narrative' AND NOT stale").isEmpty() and not old.isEmpty()
     assert answers.stale_model_answers(latest.limit(0), p.history, p.reports, now).isEmpty()
+
+
+def test_texts_match_a_plain_search_over_several_blocks(spark):
+    words = [[f"w{i % 7}", f"w{i % 3}", f"w{i % 7}", *["long"] * (i % 5)] for i in range(60)]
+    asked = {f"q{i}": {f"w{i % 7}": 0.5 + i % 7, "long": 0.25, "unknown": 9.0} for i in range(20)}
+    queries = spark.createDataFrame([(q, [*r], [*r.values()]) for q, r in asked.items()],
+                                    "query string, terms array<string>, rarities array<double>")
+    texts = spark.createDataFrame([*enumerate(words)], "id long, words array<string>")
+    found = {(r["query"], r["id"]): r["score"] for r in bm25_top_k(queries, texts, 60, 4.0, 1.2, 0.75, 16).collect()}
+    plain = {}
+    for q, rarities in asked.items():
+        for i, text in enumerate(words):
+            score = sum(r * 2.2 * text.count(t) / (text.count(t) + 1.2 * (0.25 + 0.75 * len(text) / 4.0))
+                        for t, r in rarities.items())
+            if score > 0:
+                plain[q, i] = score
+    assert found == pytest.approx(plain)
+
+
+def test_narratives_are_split_into_words_once(spark):
+    reports = spark.createDataFrame([("HAIL broke windows", 5, "SEVERE"), ("Nothing alike", 5, "SEVERE")],
+                                    "comments string, hours_since_report long, severity_category string")
+    kinds = "damage_property long, damage_crops long, deaths_direct long, deaths_indirect long, " \
+            "injuries_direct long, injuries_indirect long"
+    events = spark.createDataFrame([("Hail fell.", 10, None, 0, 0, 0, 0), ("Hail fell.", 20, 4, 0, 0, 0, 0),
+                                    ("Windows broke", 1, 1, 0, 0, 0, 0), ("...", 1, 1, 0, 0, 0, 0)],
+                                   f"event_narrative string, {kinds}")
+    out = precedents.storm_precedents(reports, events, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert "regexp_extract_all(event_narrative" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r["comment"], r["rank"], r["narrative"], r["events"], r["average_damage"]) for r in out.collect())
+    assert got == [("HAIL broke windows", 1, "Windows broke", 1, 2.0), ("HAIL broke windows", 2, "Hail fell.", 2, 17.0)]
