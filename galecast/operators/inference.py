@@ -22,7 +22,7 @@ from datetime import datetime
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -134,6 +134,16 @@ def with_rule_alerts(conditions: DataFrame) -> DataFrame:
 
 # Rows whose answers a task holds at once.
 HELD_ROWS = 256
+# Size of the parts in which Spark hands texts to Python.
+HELD_BYTES = "4m"
+
+
+def _hand_over_in_small_parts(spark: SparkSession) -> None:
+    """Bound what a Python process holds by size: Spark's own limits let through 10,000 texts or 64 MB at a time.
+
+    Spark reads this setting of the session when the rows are computed.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HELD_BYTES)
 
 
 def _call_in_batches(fn, values, batch_size, retries):
@@ -185,6 +195,7 @@ def generate_text(df: DataFrame, prompt_col: str, backend, options: GenerationOp
                   batch_size: int = 16, retries: int = 2, output_col: str = "generated_text") -> DataFrame:
     """Add the model's text answer for each prompt, plus the raw response and an error status."""
     accept_repeated_keys(df.sparkSession)
+    _hand_over_in_small_parts(df.sparkSession)
     opts = options or GenerationOptions()
     raw = _map_backend(
         df, prompt_col,
@@ -222,6 +233,7 @@ def generate_embedding(df: DataFrame, content_col: str, backend, dim: int = EMBE
                        task_type: str = "SEMANTIC_SIMILARITY", batch_size: int = 64,
                        retries: int = 2, output_col: str = "embedding") -> DataFrame:
     """Add a ``dim``-wide vector per text and its status (FAILED, INVALID_DIMENSION, SUCCESS)."""
+    _hand_over_in_small_parts(df.sparkSession)
     raw = _map_backend(
         df, content_col,
         [StructField(output_col, ArrayType(DoubleType())), StructField("_error", StringType())],

@@ -145,3 +145,20 @@ def test_text_answers_are_handed_on_in_parts():
     parts = list(run([texts]))
     assert [len(p) for p in parts] == [256, 256, 88]
     assert pd.concat(parts)["answer"].tolist() == [wrap_response(f"hail {i}") for i in range(600)]
+
+
+def test_long_texts_reach_python_in_small_parts(spark):
+    # Made-up texts of 5,000 characters.
+    texts = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 5000).alias("text"))
+
+    def sizes(parts):
+        for part in parts:
+            yield pd.DataFrame({"size": [part["text"].str.len().sum()]})
+
+    facts = StructType.fromDDL("words long")
+    for job in (lambda: inference.batch_typed_generation(texts, inference.TextFactsBackend(), "{text}", facts),
+                lambda: inference.batch_document_embedding(texts, inference.HashingEmbeddingBackend(), 8)):
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        job()
+        held = [r["size"] for r in texts.mapInPandas(sizes, "size long").collect()]
+        assert sum(held) == 4000 * 5000 and max(held) < 5_000_000
