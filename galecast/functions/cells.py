@@ -15,7 +15,8 @@ from galecast.functions.blocks import unit_rows
 # Vectors that the cells are laid out by, and those of them whose neighbours are looked up.
 SAMPLE_VECTORS = 8192
 SAMPLE_QUERIES = 512
-MOST_CELLS = 1024
+# A query travels to every cell that it reads, so cells are few and large.
+MOST_CELLS = 128
 
 
 @dataclass

@@ -178,6 +178,14 @@ def test_cells_leave_most_vectors_unread():
     assert read < len(m) / 3
 
 
+def test_queries_travel_to_few_cells_of_a_large_table():
+    # Made-up vectors in loose groups, standing for a table of 200,000.
+    rng = np.random.default_rng(5)
+    m = rng.standard_normal((60, 32))[rng.integers(0, 60, 4000)] + 0.7 * rng.standard_normal((4000, 32))
+    cells = VectorCells.fit(m, 200_000, 10, 0.995)
+    assert cells.read <= 8
+
+
 def test_blocks_return_k_rows_however_many_are_equal(spark):
     rows = [(i, [1.0, 0.0] if i < 400 else [1.0, i / 1000]) for i in range(500)]
     table = spark.createDataFrame(rows, "id long, v array<double>")
