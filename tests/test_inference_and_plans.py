@@ -157,6 +157,7 @@ def test_long_texts_reach_python_in_small_parts(spark):
 
     facts = StructType.fromDDL("words long")
     for job in (lambda: inference.batch_typed_generation(texts, inference.TextFactsBackend(), "{text}", facts),
+                lambda: inference.batch_document_generation(texts, inference.ExtractiveTextBackend(), "{text}"),
                 lambda: inference.batch_document_embedding(texts, inference.HashingEmbeddingBackend(), 8)):
         spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
         job()
