@@ -519,12 +519,19 @@ def approx_damage_quantiles_by_type(shards: DataFrame, accuracy: int = 10_000) -
 
 
 
-def _affected(events: DataFrame) -> DataFrame:
+def _months_with_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("cz_fips_code").isNotNull()).select(
-        F.col("cz_fips_code").alias("county_fips"), F.col("cz_name").alias("county_name"), "state"
+        F.col("cz_fips_code").alias("county_fips"), F.col("cz_name").alias("county_name"), "state",
+        civil_year_month("event_begin_time").alias("year_month"),
+        F.make_date(F.year("event_begin_time"), F.month("event_begin_time"), F.lit(1)).alias("month_start"),
     ).distinct()
 
 
+def _history_table(spark, store_root: str) -> KeyedTable:
+    """The stored history, split by year: a delivery changes no row before its first month."""
+    return KeyedTable(spark, f"{store_root}/history_by_year", ["event_year"], parts=128)
+
+
 def build_history_store(spark, store_root: str, events: DataFrame,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Start a history store: raw events split by ``shard_year`` plus the history table."""
@@ -532,46 +539,64 @@ def build_history_store(spark, store_root: str, events: DataFrame,
     events.write.mode("overwrite").partitionBy("shard_year").parquet(f"{store_root}/events")
     raw = spark.read.parquet(f"{store_root}/events")
     first = historical_risk_master(raw.where(F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR)), as_of)
-    return KeyedTable(spark, f"{store_root}/history", KEY).update(first, lambda _, rows: rows, 0)
+    return _history_table(spark, store_root).update(first, lambda _, rows: rows, 0)
 
 
 def append_storm_shard(spark, store_root: str, shard: DataFrame, shard_year: int,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fold one delivered yearly shard into the stored history, replacing any earlier delivery.
 
-    Only counties with rows in the old or the new delivery are recomputed
-    (from the stored raw events, so late rows that fall into earlier months
-    also refresh the trend columns of later months); every other county keeps
-    its stored rows, and table parts without such a county keep their files. Applying the same shard again yields the same table, and an
-    empty delivery clears its year.
+    Only the months of a county with rows in the old or the new delivery are
+    aggregated again, from the stored raw events. Trend columns look back
+    only, so they are computed again from a county's first such month on (late
+    rows may fall in earlier years); every other row stays as stored, and years
+    before the first changed month keep their files. Applying the same shard
+    again yields the same table, and an empty delivery clears its year.
 
-    The affected counties are stored before any event is replaced, under the
+    The affected months are stored before any event is replaced, under the
     number of the history version they lead to. A run that stopped part-way
-    never finished that version, so the next run finds its counties there and
-    recomputes them too.
+    never finished that version, so the next run finds its months there and
+    computes them again too.
     """
     from galecast.sources.tables import AppendLog
 
     events_dir = f"{store_root}/events"
-    table = KeyedTable(spark, f"{store_root}/history", KEY)
+    table = _history_table(spark, store_root)
     shard = shard.where(F.col("shard_year") == shard_year)
     raw = spark.read.schema(shard.schema).parquet(events_dir)
     old_rows = raw.where(F.col("shard_year") == shard_year)
     version = table.current_version() + 1
     pending = AppendLog(spark, f"{store_root}/affected/v={version:08d}")
-    pending.append(_affected(old_rows).unionByName(_affected(shard)).distinct())
+    pending.append(_months_with_events(old_rows).unionByName(_months_with_events(shard)).distinct())
     affected = pending.read().distinct()
     shard.drop("shard_year").write.mode("overwrite").parquet(f"{events_dir}/shard_year={shard_year}")
-    raw = spark.read.schema(shard.schema).parquet(events_dir).where(
-        F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR))
-    keys = affected.select(F.col("county_fips").alias("cz_fips_code"),
-                           F.col("county_name").alias("cz_name"), "state")
-    fresh = historical_risk_master(raw.join(keys, ["cz_fips_code", "cz_name", "state"], "left_semi"), as_of)
-
-    def merge(stored: DataFrame, counties: DataFrame) -> DataFrame:
-        return stored.join(counties, KEY, "left_anti").unionByName(fresh.select(*stored.columns))
 
-    table.update(affected, merge, version)
+    start = affected.agg(F.min("month_start").alias("day"), F.min("year_month").alias("year_month")).first()
+    raw = spark.read.schema(shard.schema).parquet(events_dir).where(
+        F.col("shard_year").between(HISTORY_START_YEAR, HISTORY_END_YEAR)
+        & (F.col("event_begin_time") >= F.lit(start["day"]).cast("date")))
+    months = affected.select(F.col("county_fips").alias("cz_fips_code"), F.col("county_name").alias("cz_name"),
+                             "state", "year_month")
+    fresh = monthly_aggregates(raw.withColumn("year_month", civil_year_month("event_begin_time")).join(
+        months, months.columns, "left_semi"))
+
+    history = table.read()
+    counties = affected.groupBy(*KEY).agg(F.min("year_month").alias("_first"))
+    # Earlier months only feed the trend columns of later ones.
+    earlier = history.join(counties, KEY).where(F.col("year_month") < F.col("_first")).select(
+        *HISTORY_KEY, "total_damage")
+
+    def merge(stored: DataFrame, _) -> DataFrame:
+        marked = stored.join(counties, KEY, "left")
+        later = F.coalesce(F.col("year_month") >= F.col("_first"), F.lit(False))
+        other_months = marked.where(later).join(affected, [*KEY, "year_month"], "left_anti")
+        monthly = fresh.unionByName(other_months.select(*fresh.columns)).unionByName(earlier, allowMissingColumns=True)
+        changed = add_trend_columns(monthly, as_of).where(F.col("event_count").isNotNull())
+        return marked.where(~later).select(*stored.columns).unionByName(changed.select(*stored.columns))
+
+    years = history.where(F.col("year_month") >= F.lit(start["year_month"])).select("event_year").unionByName(
+        affected.select(F.year("month_start").alias("event_year")))
+    table.update(years.distinct(), merge, version)
     return table.read()
 
 

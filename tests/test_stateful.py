@@ -102,6 +102,24 @@ def test_append_shard_equals_full_rebuild_and_is_idempotent(spark, root):
     assert rows_of(twice, cols) == rows_of(full, cols)
 
 
+def test_append_shard_changes_only_the_years_from_its_first_month_on(spark, root):
+    events = Tables(spark, root).storm_events().where(F.col("shard_year") >= 2021)
+    others = events.where(F.col("shard_year") != 2025)
+    year = events.where((F.col("shard_year") == 2025) & (F.year("event_begin_time") == 2025))
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    before = history.build_history_store(spark, store, others).inputFiles()
+    after = history.append_storm_shard(spark, store, year, 2025).inputFiles()
+    assert len(set(before) & set(after)) >= 3
+    # Made up: one event of the delivery began in 2022 and was never told before.
+    late = year.where(F.col("cz_fips_code").isNotNull()).orderBy("event_id").limit(1).withColumn(
+        "event_begin_time", F.lit("2022-03-05 10:00:00").cast(year.schema["event_begin_time"].dataType)).withColumn(
+        "damage_property", F.lit(7_000_000).cast(year.schema["damage_property"].dataType))
+    delivery = year.unionByName(late)
+    got = history.append_storm_shard(spark, store, delivery, 2025)
+    full = history.historical_risk_master(others.unionByName(delivery))
+    assert rows_of(got, full.columns) == rows_of(full)
+
+
 class Stopped(Exception):
     """Stands for a job that is ended between two of its writes."""
 
