corrected_storm_events: write both event tables in one pass

Symptom: The job kept its whole result on disk between and then read it twice, once for each of its two tables.
Evidence: The events were scanned once, but the plans had two scans of the kept result and ran 8 aggregations; building and reading it took a quarter of the CPU time.
Fix: One write now sends each row to its table. A task keeps a file open for each table, so it needs no sort by table; a table's new version appears only when whole.
Effect: at 1 GB of input CPU 1040 -> 795 s, shuffle 6.22 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 1.64 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 4580 -> 3608 s, shuffle 37.57 -> 37.57 GB, spill 14.04 -> 14.04 GB, read 26.94 -> 10.37 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1071 -> 786 s, shuffle 6.23 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 1.64 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from galecast.functions.columns import (
     zero_if_null,
 )
 from galecast.sources.schemas import STORM_EVENTS
-from galecast.sources.tables import KeyedTable, VersionedTable
+from galecast.sources.tables import KeyedTable, VersionedTable, write_apart
 
 EVENT_COLUMNS = STORM_EVENTS.fieldNames()
 
@@ -250,13 +249,10 @@ def corrected_storm_events(shards: DataFrame, root: str) -> DataFrame:
     Returns the clean table, re-read from ``root/events``; the others are in
     ``root/without_county``. A later run replaces both.
     """
-    spark = shards.sparkSession
-    resolved = resolved_storm_events(shards).persist(StorageLevel.DISK_ONLY)
-    try:
-        VersionedTable(spark, f"{root}/without_county").write(resolved.where(F.col("versions") == 0))
-        return VersionedTable(spark, f"{root}/events").write(resolved.where(F.col("versions") > 0))
-    finally:
-        resolved.unpersist()
+    tables = {name: VersionedTable(shards.sparkSession, f"{root}/{name}") for name in ("events", "without_county")}
+    place = F.when(F.col("versions") > 0, "events").otherwise("without_county")
+    write_apart(resolved_storm_events(shards).withColumn("_table", place), "_table", tables)
+    return tables["events"].read()
 
 
 def calendar_damage_trends(history: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,38 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
+def write_apart(df: DataFrame, column: str, tables: dict[str, VersionedTable]) -> None:
+    """Write ``df`` in one pass, each row to the table whose name is in ``column``, as a new version of all ``tables``.
+
+    ``column`` itself is not stored. A version shows up whole or not at all,
+    and a table without rows gets an empty one.
+    """
+    spark = df.sparkSession
+    staging = f"{next(iter(tables.values())).root}-{uuid.uuid4().hex[:12]}"
+    # A task keeps a file open for each table. Otherwise it would have to hold and sort its rows by table first.
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, len(tables))
+    try:
+        df.write.partitionBy(column).parquet(staging)
+    finally:
+        spark.conf.set(setting, before)
+    fs, top, jvm = _fs(spark, staging)
+    for name, table in tables.items():
+        part = jvm.org.apache.hadoop.fs.Path(top, f"{column}={name}")
+        if not fs.exists(part):
+            table.write(spark.createDataFrame([], df.drop(column).schema))
+            continue
+        fs.create(jvm.org.apache.hadoop.fs.Path(part, "_SUCCESS")).close()
+        # Folders of unfinished versions stay as they are.
+        numbers = [int(v[2:]) for v in list_children(spark, table.root) if v.startswith("v=")]
+        final = jvm.org.apache.hadoop.fs.Path(table._dir(max(numbers, default=-1) + 1))
+        fs.mkdirs(final.getParent())
+        if not fs.rename(part, final):
+            raise RuntimeError(f"could not publish {final}")
+    fs.delete(top, True)
+
+
 class KeyedTable:
     """A table split into ``parts`` by a hash of ``keys``; an update rewrites only the parts it touches.
 
@@ -234,8 +267,6 @@ def publish(spark: SparkSession, df: DataFrame, final_dir: str, staging_root: st
     Readers see either no table or the whole table: the rename happens only
     after Spark committed every task. Returns the published table re-read.
     """
-    import uuid
-
     fs, final, jvm = _fs(spark, final_dir)
     staging = f"{staging_root.rstrip('/')}/{final.getName()}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from galecast.operators import history, verification
 from galecast.sources import schemas
-from galecast.sources.tables import VersionedTable
+from galecast.sources.tables import VersionedTable, write_apart
 from galecast.streaming import reports as streams
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -56,6 +56,33 @@ def test_corrections_and_events_set_aside(spark, tmp_path):
     assert [(r.event_id, r.deliveries) for r in aside] == [(3, 1)]
 
 
+def test_event_tables_without_ids_or_rows(spark, tmp_path):
+    def tables(rows):
+        shards = spark.createDataFrame(rows, schemas.STORM_EVENTS)
+        clean = history.corrected_storm_events(shards, str(tmp_path))
+        aside = VersionedTable(spark, f"{tmp_path}/without_county").read()
+        assert clean.columns == aside.columns == [*schemas.STORM_EVENTS.names, "versions", "deliveries"]
+        return [sorted((r.event_id, r.versions, r.deliveries) for r in t.collect()) for t in (clean, aside)]
+
+    # Events without an id count as one; each run replaces both tables.
+    assert tables([_event(None), _event(None), _event(None, damage=3)]) == [[(None, 2, 3)], []]
+    assert tables([_event(1, county=None), _event(1, county=None)]) == [[], [(1, 0, 2)]]
+    assert tables([]) == [[], []]
+
+
+def test_rows_written_apart_in_one_pass(spark, tmp_path):
+    tables = {name: VersionedTable(spark, f"{tmp_path}/{name}") for name in ("even", "odd")}
+    # A version that was never finished is neither read nor written to.
+    (tmp_path / "odd" / "v=00000000").mkdir(parents=True)
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS place")
+    write_apart(rows, "place", tables)
+    assert [sorted(r.id for r in t.read().collect()) for t in tables.values()] == [[*range(0, 1000, 2)], [*range(1, 1000, 2)]]
+    assert tables["odd"].versions() == [1]
+    # One file of each table for each task, and nothing left besides the tables.
+    assert [len([*tmp_path.glob(f"{name}/v=*/*.parquet")]) for name in tables] == [4, 4]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["even", "odd"]
+
+
 def test_links_at_the_edges(spark):
     hour = timedelta(hours=1)
     shards = spark.createDataFrame(
