storm_precedents: weigh the words of the comments once

Symptom: The words of all narratives were counted twice for one search.
Evidence: The search first counts its queries and then deals them out, and each time their weights were worked out anew. On 2.2 million events with 8 local cores, two stages of 15 and 11 CPU seconds read the same 405,999 narratives.
Fix: The weighted comments, one row each, are stored beside the narratives before the search.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1534 -> 1130 s, shuffle 8.63 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 1.38 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 9054 -> 6776 s, shuffle 52.22 -> 51.43 GB, spill 14.11 -> 14.06 GB, read 24.84 -> 8.02 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 1301 -> 1335 MB; with hot keys, at 1 GB of input CPU 1362 -> 1294 s, shuffle 8.63 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.37 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -26,8 +26,9 @@ def storm_precedents(aged_reports: DataFrame, events: DataFrame, folder: str, ho
 
     ``events`` has one row per event. Distinct narratives are kept under
     ``folder`` with their words, numbered in text order, which settles equal
-    scores. Only words that occur in a comment are weighed, and comments meet
-    narratives in blocks that return ``k`` rows per comment each.
+    scores. Only words that occur in a comment are weighed; the comments are
+    kept there too, with these weights, and meet narratives in blocks that
+    return ``k`` rows per comment each.
     """
     spark = events.sparkSession
     told = event_impact(events.where(F.col("event_narrative").isNotNull())).groupBy("event_narrative").agg(
@@ -46,6 +47,8 @@ def storm_precedents(aged_reports: DataFrame, events: DataFrame, folder: str, ho
     weighed = asked.join(holding.select("term", rarity.alias("rarity")), "term").groupBy("query").agg(
         F.collect_list(F.struct("term", "rarity")).alias("_terms")).select(
         "query", F.col("_terms.term").alias("terms"), F.col("_terms.rarity").alias("rarities"))
+    # The search counts its queries before it deals them out. Stored, they don't need the narratives' words for each.
+    weighed = VersionedTable(spark, f"{folder}/comments").write(weighed)
 
     best = Window.partitionBy("query").orderBy(F.desc("points"), "id")
     found = bm25_top_k(weighed, told.where(F.size("words") > 0), k, mean_length, SATURATION, LENGTH_WEIGHT)

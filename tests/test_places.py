@@ -130,6 +130,9 @@ def test_narratives_are_split_into_words_once(spark):
                                     ("Windows broke", 1, 1, 0, 0, 0, 0), ("...", 1, 1, 0, 0, 0, 0)],
                                    f"event_narrative string, {kinds}")
     out = precedents.storm_precedents(reports, events, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert "regexp_extract_all(event_narrative" not in out._jdf.queryExecution().optimizedPlan().toString()
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(event_narrative" not in plan
+    # Words are weighed once too, before the search.
+    assert "explode(array_distinct(words" not in plan
     got = sorted((r["comment"], r["rank"], r["narrative"], r["events"], r["average_damage"]) for r in out.collect())
     assert got == [("HAIL broke windows", 1, "Windows broke", 1, 2.0), ("HAIL broke windows", 2, "Hail fell.", 2, 17.0)]
