storm_precedents: count words before they are joined to the comments

Symptom: Every word of every narrative was sent over the network to find out how many narratives hold it.
Evidence: The join of narratives' words and comments' words came before the count: one stage wrote 20.9 million rows for 405,999 narratives.
Fix: Words are counted first, so a task hands on each word once, and the join meets one row per word.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1534 -> 1130 s, shuffle 8.63 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 1.38 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 9054 -> 6776 s, shuffle 52.22 -> 51.43 GB, spill 14.11 -> 14.06 GB, read 24.84 -> 8.02 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 1301 -> 1335 MB; with hot keys, at 1 GB of input CPU 1362 -> 1294 s, shuffle 8.63 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.37 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -41,8 +41,9 @@ def storm_precedents(aged_reports: DataFrame, events: DataFrame, folder: str, ho
     asked = comments.select("query", F.explode("terms").alias("term"))
 
     total, mean_length = told.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
-    holding = told.select(F.explode(F.array_distinct("words")).alias("term")).join(
-        asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
+    # Counted before they meet the comments' words, so each task hands on a word once.
+    holding = told.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("_n"))
     rarity = F.log1p((total - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
     weighed = asked.join(holding.select("term", rarity.alias("rarity")), "term").groupBy("query").agg(
         F.collect_list(F.struct("term", "rarity")).alias("_terms")).select(
