storm_precedents: take text counts while the narratives are written

Symptom: All stored narratives were read again only for their number and mean length.
Evidence: One of the scans of the 405,999 narratives fed nothing but these two figures.
Fix: Both are observed during the write. Without events they are 0 and missing, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1534 -> 1130 s, shuffle 8.63 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 1.38 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 9054 -> 6776 s, shuffle 52.22 -> 51.43 GB, spill 14.11 -> 14.06 GB, read 24.84 -> 8.02 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 1301 -> 1335 MB; with hot keys, at 1 GB of input CPU 1362 -> 1294 s, shuffle 8.63 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.37 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from galecast.config import RECENT_HOURS
@@ -33,14 +33,18 @@ def storm_precedents(aged_reports: DataFrame, events: DataFrame, folder: str, ho
     spark = events.sparkSession
     told = event_impact(events.where(F.col("event_narrative").isNotNull())).groupBy("event_narrative").agg(
         F.count(F.lit(1)).alias("events"), F.avg("damage").alias("average_damage"))
+    told = told.orderBy("event_narrative").select(
+        F.monotonically_increasing_id().alias("id"), "*", text_words("event_narrative").alias("words"))
+    # Number and mean length are taken while the narratives are written.
+    seen = Observation()
     told = VersionedTable(spark, f"{folder}/narratives").write(
-        told.orderBy("event_narrative").select(F.monotonically_increasing_id().alias("id"), "*", text_words("event_narrative").alias("words")))
+        told.observe(seen, F.count(F.lit(1)).alias("total"), F.avg(F.size("words")).alias("mean_length")))
     comments = recent_reports(aged_reports, hours).where(
         (F.col("severity_category") == "SEVERE") & F.col("comments").isNotNull()).select(
         F.col("comments").alias("query")).distinct().withColumn("terms", F.array_distinct(text_words("query")))
     asked = comments.select("query", F.explode("terms").alias("term"))
 
-    total, mean_length = told.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    total, mean_length = seen.get["total"], seen.get["mean_length"]
     # Counted before they meet the comments' words, so each task hands on a word once.
     holding = told.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("_n"))

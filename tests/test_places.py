@@ -136,3 +136,5 @@ def test_narratives_are_split_into_words_once(spark):
     assert "explode(array_distinct(words" not in plan
     got = sorted((r["comment"], r["rank"], r["narrative"], r["events"], r["average_damage"]) for r in out.collect())
     assert got == [("HAIL broke windows", 1, "Windows broke", 1, 2.0), ("HAIL broke windows", 2, "Hail fell.", 2, 17.0)]
+    # Without events nothing is found.
+    assert precedents.storm_precedents(reports, events.limit(0), tempfile.mkdtemp(prefix="run-", dir="/tmp")).isEmpty()
